@@ -88,3 +88,105 @@ def cell_kernel(
         return pa.Table.from_arrays(cols, schema=out_schema)
 
     return kernel
+
+
+def _best_cells(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sims = points @ centroids.T
+    cell = np.argmax(sims, axis=1)
+    return cell, sims[np.arange(len(cell)), cell]
+
+
+def cell_partial_sums(centroids: np.ndarray, dim: int):
+    """``mapInArrow`` function: per partition, each cell's member count and
+    vector sum under the nearest-centroid assignment (one row per cell)."""
+    c = centroids.shape[0]
+
+    def run(batches):
+        counts = np.zeros(c, dtype=np.int64)
+        sums = np.zeros((c, dim))
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            pts = to_matrix(batch.column("unit_embedding"), dim)
+            cell, _ = _best_cells(pts, centroids)
+            counts += np.bincount(cell, minlength=c)
+            np.add.at(sums, cell, pts)
+        live = np.nonzero(counts)[0]
+        if len(live):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(live.astype(np.int32)),
+                    pa.array(counts[live]),
+                    pa.array(list(sums[live]), pa.list_(pa.float64())),
+                ],
+                names=["cell", "n", "s"],
+            )
+
+    return run
+
+
+def add_cell_sums(dim: int):
+    """Grouped ``applyInArrow`` function: total count and vector sum of a cell."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sums = to_matrix(table.column("s"), dim).sum(axis=0)
+        return pa.Table.from_arrays(
+            [
+                pa.array([table.column("cell")[0].as_py()], pa.int32()),
+                pa.array([int(pc_sum(table.column("n")))], pa.int64()),
+                pa.array([sums], pa.list_(pa.float64())),
+            ],
+            names=["cell", "n", "s"],
+        )
+
+    return run
+
+
+def pc_sum(column) -> int:
+    return int(np.asarray(column.to_numpy()).sum())
+
+
+def assign_cells(centroids: np.ndarray, dim: int):
+    """``mapInArrow`` function: each point's cell and its similarity to it."""
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            pts = to_matrix(batch.column("unit_embedding"), dim)
+            cell, sim = _best_cells(pts, centroids)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id"), pa.array(cell.astype(np.int32)), pa.array(sim)],
+                names=["row_id", "cell", "centroid_similarity"],
+            )
+
+    return run
+
+
+def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int, key: str, dim: int):
+    """``mapInArrow`` function: the cells each query probes.
+
+    Cells are taken in order of centroid similarity until their members
+    reach ``budget`` candidates (and at least ``min_probe`` cells).
+    """
+    c = centroids.shape[0]
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            q = to_matrix(batch.column("query_embedding"), dim)
+            order = np.argsort(-(q @ centroids.T), axis=1, kind="stable")
+            reach = np.cumsum(members[order], axis=1)
+            # cells needed: first position where the running total reaches the budget
+            need = np.minimum(np.argmax(reach >= budget, axis=1) + 1, c)
+            need = np.where(reach[:, -1] < budget, c, need)
+            need = np.maximum(need, min(min_probe, c))
+            rows = np.repeat(np.arange(len(need)), need)
+            cells = np.concatenate([order[i, : need[i]] for i in range(len(need))])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(key).take(pa.array(rows)), pa.array(cells.astype(np.int32))],
+                names=[key, "cell"],
+            )
+
+    return run

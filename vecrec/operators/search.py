@@ -86,22 +86,43 @@ def score_cells(
     prods = products.select("row_id", "embedding", *payload).withColumn(
         "_slc", F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")
     )
-    prods = prods.withColumn(
-        "_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))) if blocks > 1 else F.lit(0)
-    )
+    prods = prods.withColumn("_blk", _spread(blocks))
     qs = query_vecs.select(*key_cols, "query_embedding").withColumn(
         "_blk", F.pmod(F.xxhash64(*key_cols), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0)
     )
-    qs = qs.withColumn(
-        "_slc", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))) if slices > 1 else F.lit(0)
-    )
-    schema = _out_schema(query_vecs, products, key_cols, payload)
+    qs = qs.withColumn("_slc", _spread(slices))
+    return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim)
+
+
+def _spread(n: int):
+    """Copy a row into parts 0..n-1 (one part needs no copy)."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
+
+
+def cogroup_score(
+    queries: DataFrame,
+    products: DataFrame,
+    group_cols: Sequence[str],
+    k: int | None,
+    key_cols: Sequence[str],
+    payload: Sequence[str] = (),
+    dim: int = DEFAULT_DIM,
+) -> DataFrame:
+    """Score each group's queries against the same group's products.
+
+    Both inputs carry ``group_cols``; the caller decides which products a
+    query meets by the groups it places them in.  Each group is one task
+    holding one product slice and one query block.
+    """
+    key_cols, payload, group_cols = list(key_cols), list(payload), list(group_cols)
+    schema = _out_schema(queries, products, key_cols, payload)
     kernel = cell_kernel(k, dim, key_cols, payload, pa.schema([
         pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
     ]))
     return (
-        prods.groupBy("_blk", "_slc")
-        .cogroup(qs.groupBy("_blk", "_slc"))
+        products.select(*group_cols, "row_id", "embedding", *payload)
+        .groupBy(*group_cols)
+        .cogroup(queries.select(*group_cols, *key_cols, "query_embedding").groupBy(*group_cols))
         .applyInArrow(kernel, schema)
     )
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,10 +38,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local paths can be listed by Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it is missing)."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

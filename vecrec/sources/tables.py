@@ -17,13 +17,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a folder of arriving Parquet files of table ``name`` as a stream."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(path)
-    )
+def read_stream(
+    spark: SparkSession, folder: str, name: str, max_files: int = 1, file_glob: str | None = None
+) -> DataFrame:
+    """Read Parquet files of table ``name`` arriving in ``folder`` as a stream.
+
+    ``file_glob`` restricts the stream to matching file names, for folders
+    that hold several tables.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
