@@ -83,3 +83,24 @@ def text_vector_numpy(text: str, dim: int = DEFAULT_DIM) -> np.ndarray:
         u2 = (int(h[8:16], 16) + 0.5) / _TWO_POW_32
         out[j] = math.sqrt(-2.0 * math.log(u1)) * math.cos(2.0 * math.pi * u2)
     return out / np.linalg.norm(out)
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+
+# Unit query vector of every distinct non-null text, by the MD5 recipe above.
+QUERY_VECTORS_SQL = """
+WITH texts AS (SELECT DISTINCT query FROM search_queries WHERE query IS NOT NULL),
+parts AS (
+    SELECT query, j, md5(query || ':' || j::VARCHAR) AS h
+    FROM texts CROSS JOIN range(384) AS t(j)
+),
+comps AS (
+    SELECT query, j,
+           sqrt(-2 * ln((('0x' || substr(h, 1, 8))::BIGINT + 0.5) / 4294967296.0))
+           * cos(2 * pi() * (('0x' || substr(h, 9, 8))::BIGINT + 0.5) / 4294967296.0) AS x
+    FROM parts
+),
+raw AS (SELECT query, list(x ORDER BY j) AS v FROM comps GROUP BY query)
+SELECT query, list_transform(v, lambda x: x / sqrt(list_sum(list_transform(v, lambda y: y * y)))) AS query_embedding
+FROM raw
+"""

@@ -7,7 +7,9 @@ partitioning, so a large group spreads over many tasks:
 
 1. range-partition and sort on ``(keys, value)``;
 2. inside each partition, a row's position is read off its monotonically
-   increasing id; per ``(partition, group)`` we keep the first id and count;
+   increasing id; the numbered rows are checkpointed so that every later
+   step sees the same partition bounds; per ``(partition, group)`` we keep
+   the first id and count;
 3. a running sum of those counts over partitions (at most one row per
    partition and group) gives each partition's offset within the group;
 4. ``pos`` = offset + local position, 1-based within the group.
@@ -39,6 +41,10 @@ def positioned(df: DataFrame, keys: Sequence[str], value: str, partitions: int |
         .sortWithinPartitions(*keys, value)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        # Both branches below must see the same partition bounds and ids; a
+        # reliable checkpoint (in the shared checkpoint folder) pins them and
+        # survives the loss of executors.
+        .checkpoint(eager=True)
     )
     spans = ordered.groupBy("_pid", *keys).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")

@@ -45,6 +45,12 @@ MAX_ITER = 100
 TOL = 1e-12
 CANDIDATE_FACTOR = 10
 MIN_CANDIDATES = 200
+# Share of the indexed catalog a query's probed cells must hold.  Query
+# vectors here are hash-derived random directions, which sit far from every
+# cell; on the sample catalogs recall@20 reaches 0.9 only once about a third
+# of the catalog is scored (0.93 at 0.34, 0.96 at 0.42 with 64 cells).
+# Tune it per catalog with the recall report.
+PROBE_FRACTION = 0.4
 
 
 @dataclass
@@ -193,13 +199,21 @@ def search_cells(
     key_cols: tuple[str, ...] = ("query",),
     payload: tuple[str, ...] = (),
     candidates: int | None = None,
+    probe_fraction: float = PROBE_FRACTION,
     min_probe: int = 1,
     slice_rows: int = SLICE_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """About the ``n`` nearest products per query: ``keys, rank, row_id, similarity, payload``."""
+    """About the ``n`` nearest products per query: ``keys, rank, row_id, similarity, payload``.
+
+    Each query probes cells, best centroid first, until they hold at least
+    ``candidates`` products (default: the largest of ``10 n``, 200 and
+    ``probe_fraction`` of the indexed catalog).
+    """
     key = key_cols[0]
-    budget = candidates or max(CANDIDATE_FACTOR * n, MIN_CANDIDATES)
+    budget = candidates or max(
+        CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(probe_fraction * int(index.members.sum()))
+    )
     probes = query_vecs.select(key, "query_embedding").mapInArrow(
         probe_cells(index.centroids, index.members, budget, min_probe, key, index.dim),
         f"{key} string, cell int",

@@ -85,3 +85,44 @@ def category_index(catalog: DataFrame) -> DataFrame:
 def category_members(catalog: DataFrame) -> DataFrame:
     """``category, row_id`` once per distinct product (long form of the index)."""
     return catalog.select("row_id", "category").dropDuplicates(["row_id"])
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+
+CATALOG_QUALITY_REPORT_SQL = """
+WITH flags AS (
+    SELECT row_id,
+           count(*) > 1 AS repeated_row,
+           bool_or(embedding IS NULL) AS null_embedding,
+           bool_or(embedding IS NOT NULL AND len(embedding) <> 384) AS wrong_length,
+           bool_or(len(embedding) = 384
+                   AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) > 0) AS non_finite_component,
+           bool_or(len(embedding) = 384 AND len(list_filter(embedding, lambda x: x <> 0)) = 0) AS zero_vector,
+           bool_or(price IS NULL) AS null_price,
+           bool_or(isnan(price)) AS nan_price,
+           bool_or(category IS NULL) AS null_category,
+           bool_or(category NOT IN ('electronics', 'books', 'clothing', 'home')) AS unknown_category
+    FROM product_catalog GROUP BY row_id
+)
+SELECT problem, count(*) FILTER (WHERE flag) AS products
+FROM flags
+UNPIVOT (flag FOR problem IN (repeated_row, null_embedding, wrong_length, non_finite_component,
+                              zero_vector, null_price, nan_price, null_category, unknown_category))
+GROUP BY problem
+"""
+
+CATALOG_STATS_SQL = """
+WITH p AS (SELECT DISTINCT ON (row_id) row_id, len(embedding) AS dim FROM product_catalog)
+SELECT (SELECT count(*) FROM product_catalog) AS total_rows,
+       count(*) AS products,
+       min(dim)::INTEGER AS min_dim,
+       max(dim)::INTEGER AS max_dim,
+       coalesce(sum(dim), 0) * 8 / 1048576.0 AS vector_mib
+FROM p
+"""
+
+CATEGORY_INDEX_SQL = """
+SELECT category, list(row_id ORDER BY row_id) AS row_ids
+FROM (SELECT DISTINCT ON (row_id) row_id, category FROM product_catalog)
+GROUP BY category
+"""

@@ -346,3 +346,211 @@ def latency_quantiles_approx(
         F.col("_q")[1].alias("p95_latency"),
         F.col("_q")[2].alias("p99_latency"),
     )
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+# Independent statements of what the reports above return; the tests run
+# them in DuckDB and compare.
+
+_REQUESTS_SQL = """
+requests AS (
+    SELECT *, isfinite(latency_s) AS valid
+    FROM (SELECT DISTINCT ON (request_id) * FROM request_log)
+)"""
+
+
+def _exclusive_sql(alias: str, pct: int, keys: str, n: str) -> tuple[str, str]:
+    """Column expression and joins for an exclusive-method percentile."""
+    j = f"greatest(least(({pct} * ({n} + 1)) // 100, {n} - 1), 1)"
+    joins = (
+        f" LEFT JOIN ranked {alias}_lo ON {keys.format(t=alias + '_lo')} AND {alias}_lo.i = {j}"
+        f" LEFT JOIN ranked {alias}_hi ON {keys.format(t=alias + '_hi')} AND {alias}_hi.i = least({j} + 1, {n})"
+    )
+    expr = (
+        f"CASE WHEN {n} = 1 THEN {alias}_lo.x ELSE {alias}_lo.x + "
+        f"(({pct} * ({n} + 1) - {j} * 100) / 100.0) * ({alias}_hi.x - {alias}_lo.x) END"
+    )
+    return expr, joins
+
+
+def _quantile_sql(group: list[str], select_extra: str = "", with_error: bool = False) -> str:
+    keys = " AND ".join(f"{{t}}.{k} = g.{k}" for k in group)
+    cols = ", ".join(group)
+    e95, j95 = _exclusive_sql("q95", 95, keys, "g.n")
+    e99, j99 = _exclusive_sql("q99", 99, keys, "g.n")
+    return f"""
+WITH {_REQUESTS_SQL.strip()},
+ranked AS (
+    SELECT {cols}, latency_s AS x,
+           row_number() OVER (PARTITION BY {cols} ORDER BY latency_s) AS i
+    FROM requests WHERE valid
+),
+g AS (
+    SELECT {cols}, count(*) FILTER (WHERE valid) AS n {select_extra}
+    FROM requests GROUP BY {cols}
+)
+SELECT g.*, {e95} AS p95_latency, {e99} AS p99_latency
+FROM g {j95} {j99}
+"""
+
+
+LATENCY_SUMMARY_SQL = f"""
+WITH {_REQUESTS_SQL.strip()}
+SELECT endpoint, concurrent_requests,
+       count(*) FILTER (WHERE valid) AS total_requests,
+       avg(latency_s) FILTER (WHERE valid) AS mean_latency,
+       median(latency_s) FILTER (WHERE valid) AS median_latency,
+       min(latency_s) FILTER (WHERE valid) AS min_latency,
+       max(latency_s) FILTER (WHERE valid) AS max_latency,
+       count(*) FILTER (WHERE valid) / sum(latency_s) FILTER (WHERE valid) AS throughput
+FROM requests
+GROUP BY endpoint, concurrent_requests
+"""
+
+LATENCY_QUANTILES_SQL = (
+    "SELECT endpoint, concurrent_requests, p95_latency, p99_latency FROM ("
+    + _quantile_sql(["endpoint", "concurrent_requests"])
+    + ")"
+)
+
+BENCHMARK_REPORT_SQL = f"""
+WITH q AS ({_quantile_sql(["run_id", "endpoint"])}),
+{_REQUESTS_SQL.strip()},
+s AS (
+    SELECT run_id, endpoint,
+           max(concurrent_requests) AS concurrent_requests,
+           count(*) FILTER (WHERE valid) AS total_requests,
+           avg(latency_s) FILTER (WHERE valid) AS mean_latency,
+           median(latency_s) FILTER (WHERE valid) AS median_latency,
+           min(latency_s) FILTER (WHERE valid) AS min_latency,
+           max(latency_s) FILTER (WHERE valid) AS max_latency,
+           count(*) FILTER (WHERE valid) / sum(latency_s) FILTER (WHERE valid) AS throughput
+    FROM requests GROUP BY run_id, endpoint
+)
+SELECT s.run_id, s.endpoint, concurrent_requests, total_requests, mean_latency, median_latency,
+       q.p95_latency, q.p99_latency, min_latency, max_latency, throughput,
+       CASE WHEN total_requests = 0 THEN 'All requests failed' END AS error
+FROM s JOIN q ON q.run_id = s.run_id AND q.endpoint = s.endpoint
+"""
+
+SPEEDUP_REPORT_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+r AS (SELECT *, regexp_extract(endpoint, '^http://[^/:]+:[0-9]+(/.*)$', 1) AS route FROM requests),
+m AS (
+    SELECT run_id,
+           avg(latency_s) FILTER (WHERE valid AND route = '/recommendations/slow') AS baseline_mean,
+           avg(latency_s) FILTER (WHERE valid AND route = '/recommendations/optimized-v2') AS candidate_mean
+    FROM r GROUP BY run_id
+)
+SELECT run_id, baseline_mean, candidate_mean,
+       (baseline_mean - candidate_mean) / baseline_mean * 100 AS reduction_pct,
+       baseline_mean / candidate_mean AS speedup
+FROM m
+"""
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH {_REQUESTS_SQL.strip()}
+SELECT run_id, endpoint, count(*) AS requests,
+       count(*) FILTER (WHERE valid) AS completed,
+       count(*) FILTER (WHERE NOT valid) AS failed,
+       count(*) FILTER (WHERE valid AND NOT coalesce(status BETWEEN 200 AND 299, false)) AS non_2xx
+FROM requests GROUP BY run_id, endpoint
+"""
+
+LATENCY_SERVED_WITHIN_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+ranked AS (
+    SELECT run_id, endpoint, latency_s,
+           row_number() OVER (PARTITION BY run_id, endpoint ORDER BY latency_s) AS i,
+           count(*) OVER (PARTITION BY run_id, endpoint) AS n
+    FROM requests WHERE valid
+),
+pcts AS (SELECT unnest([50, 66, 75, 80, 90, 95, 98, 99, 100]) AS percent)
+SELECT run_id, endpoint, percent, latency_s * 1000 AS latency_ms
+FROM ranked JOIN pcts ON i = ceil(percent * n / 100.0)
+"""
+
+CONNECTION_TIMES_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+phases AS (
+    SELECT run_id, endpoint, 'connect' AS phase, connect_s * 1000 AS ms FROM requests WHERE valid
+    UNION ALL SELECT run_id, endpoint, 'processing', (latency_s - connect_s) * 1000 FROM requests WHERE valid
+    UNION ALL SELECT run_id, endpoint, 'waiting', (first_byte_s - connect_s) * 1000 FROM requests WHERE valid
+    UNION ALL SELECT run_id, endpoint, 'total', latency_s * 1000 FROM requests WHERE valid
+)
+SELECT run_id, endpoint, phase, min(ms) AS min_ms, avg(ms) AS mean_ms, stddev_samp(ms) AS sd_ms,
+       median(ms) AS median_ms, max(ms) AS max_ms
+FROM phases WHERE ms IS NOT NULL
+GROUP BY run_id, endpoint, phase
+"""
+
+_ELAPSED_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+e AS (
+    SELECT run_id, endpoint,
+           max(concurrent_requests) AS concurrent_requests,
+           count(*) FILTER (WHERE valid) AS completed,
+           (max(epoch_us(started_at) + latency_s * 1e6) FILTER (WHERE valid) - min(epoch_us(started_at))) / 1e6 AS t,
+           sum(response_bytes) FILTER (WHERE valid) AS body,
+           avg(response_bytes) FILTER (WHERE valid) AS mean_body_bytes
+    FROM requests GROUP BY run_id, endpoint
+)"""
+
+WALL_CLOCK_THROUGHPUT_SQL = f"""
+{_ELAPSED_SQL}
+SELECT run_id, endpoint, concurrent_requests, completed,
+       CASE WHEN completed > 0 THEN t END AS time_taken_s,
+       CASE WHEN completed > 0 THEN completed / t END AS requests_per_s,
+       CASE WHEN completed > 0 THEN concurrent_requests * t * 1000 / completed END AS time_per_request_ms,
+       CASE WHEN completed > 0 THEN t * 1000 / completed END AS time_per_request_across_ms
+FROM e
+"""
+
+TRANSFER_REPORT_SQL = f"""
+{_ELAPSED_SQL}
+SELECT run_id, endpoint, coalesce(body, 0) AS body_bytes, mean_body_bytes,
+       CASE WHEN body IS NOT NULL THEN body / 1024.0 / t END AS transfer_kb_per_s
+FROM e
+"""
+
+MISROUTED_REQUESTS_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+r AS (
+    SELECT *, regexp_extract(endpoint, '^http://[^/:]+:([0-9]+)/', 1)::INTEGER AS called_port,
+           regexp_extract(endpoint, '^http://[^/:]+:[0-9]+(/.*)$', 1) AS route
+    FROM requests
+)
+SELECT run_id, endpoint, r.route, called_port, s.port AS service_port,
+       count(*) AS requests,
+       count(*) FILTER (WHERE valid) AS completed,
+       count(*) FILTER (WHERE status = 404) AS not_found
+FROM r JOIN services s ON s.route = r.route
+WHERE called_port <> s.port
+GROUP BY run_id, endpoint, r.route, called_port, s.port
+"""
+
+FAILURE_REASONS_SQL = f"""
+WITH {_REQUESTS_SQL.strip()}
+SELECT endpoint, error, count(*) AS failed
+FROM requests WHERE latency_s = 'infinity'::DOUBLE
+GROUP BY endpoint, error
+"""
+
+LATENCY_SAMPLES_SQL = f"""
+WITH {_REQUESTS_SQL.strip()}
+SELECT run_id, endpoint,
+       coalesce(list(latency_s ORDER BY started_at, request_id) FILTER (WHERE valid), []) AS samples
+FROM requests GROUP BY run_id, endpoint
+"""
+
+CONCURRENCY_SCALING_SQL = f"""
+WITH {_REQUESTS_SQL.strip()},
+r AS (SELECT *, regexp_extract(endpoint, '^http://[^/:]+:[0-9]+(/.*)$', 1) AS route FROM requests),
+g AS (
+    SELECT route, concurrent_requests, count(*) FILTER (WHERE valid) AS total_requests,
+           avg(latency_s) FILTER (WHERE valid) AS mean_latency
+    FROM r GROUP BY route, concurrent_requests
+)
+SELECT g.*, g.mean_latency / b.mean_latency AS slowdown
+FROM g LEFT JOIN g b ON b.route = g.route AND b.concurrent_requests = 1
+"""

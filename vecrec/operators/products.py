@@ -69,3 +69,28 @@ def unit_vectors(catalog: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """``row_id, unit_embedding`` for every valid product; zero vectors stay zero."""
     vecs = valid_products(project_vectors(catalog), dim)
     return with_unit_vector(vecs, "embedding", "unit_embedding").select("row_id", "unit_embedding")
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+
+VALID_PRODUCTS_SQL = """
+SELECT DISTINCT ON (row_id) *
+FROM product_catalog
+WHERE embedding IS NOT NULL AND len(embedding) = 384
+  AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+"""
+
+PRODUCTS_ABOVE_PRICE_SQL = """
+SELECT DISTINCT ON (row_id) row_id, product_id, name, category, price
+FROM product_catalog
+WHERE price > 20.0 AND NOT isnan(price)
+"""
+
+UNIT_VECTOR_STORE_SQL = f"""
+WITH v AS ({VALID_PRODUCTS_SQL}),
+n AS (SELECT row_id, embedding, sqrt(list_sum(list_transform(embedding, lambda x: x * x))) AS norm FROM v)
+SELECT row_id,
+       CASE WHEN norm > 0 THEN list_transform(embedding, lambda x: x / norm)
+            ELSE list_transform(embedding, lambda x: 0.0) END AS unit_embedding
+FROM n
+"""

@@ -105,3 +105,30 @@ def write_ingested(ingested: Ingested, path: str, quarantine_path: str) -> DataF
     """Write the quarantine and the clean table; return the clean table as stored."""
     write_parquet(ingested.quarantine, quarantine_path)
     return write_and_read_back(ingested.clean.sparkSession, ingested.clean, path)
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+
+CLEAN_CATALOG_SQL = """
+SELECT DISTINCT ON (row_id) row_id, product_id, name, category, price, embedding
+FROM product_catalog
+WHERE embedding IS NOT NULL AND len(embedding) = 384
+  AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+"""
+
+CLEAN_QUERIES_SQL = """
+SELECT DISTINCT ON (query_id) query_id, query, submitted_at
+FROM search_queries WHERE query IS NOT NULL
+"""
+
+CLEAN_REQUEST_LOG_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM request_log),
+p AS (
+    SELECT *, regexp_extract(endpoint, '^http://([^/:]+):([0-9]{1,5})/(.*)$', ['host', 'port', 'path']) AS u
+    FROM r WHERE regexp_full_match(endpoint, '^http://([^/:]+):([0-9]{1,5})/(.*)$')
+)
+SELECT request_id, run_id, endpoint, u.host AS host, u.port::INTEGER AS port, '/' || u.path AS route,
+       query, concurrent_requests, iteration, batch, started_at, connect_s, first_byte_s, latency_s,
+       isfinite(latency_s) AS valid, status, response_bytes, error, logged_at
+FROM p
+"""
