@@ -72,9 +72,18 @@ def distance_to_similarity(d: Column) -> Column:
 
 
 def all_finite(v: Column) -> Column:
-    """True when every component is a finite number (no NULL, NaN or infinity)."""
-    return F.forall(
-        v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(INF)), F.lit(False))
+    """True when every component is a finite number (no NULL, NaN or infinity).
+
+    Uses native array functions rather than a lambda, which keeps the check
+    in generated code: Spark orders NaN above every number, so ``array_max``
+    is NaN or infinite whenever any component is; ``array_compact`` drops
+    NULLs, so a size change reveals them.
+    """
+    return F.coalesce(
+        (F.array_max(v) < F.lit(INF))
+        & (F.array_min(v) > F.lit(-INF))
+        & (F.size(F.array_compact(v)) == F.size(v)),
+        F.lit(False),
     )
 
 
@@ -93,7 +102,8 @@ def vector_problem(v: Column, dim: int) -> Column:
 
 
 def is_zero_vector(v: Column) -> Column:
-    return F.forall(v, lambda x: x == 0.0)
+    """All components zero (for a vector already known to be finite)."""
+    return (F.array_max(v) == 0.0) & (F.array_min(v) == 0.0)
 
 
 def sign_bits(v: Column, words: int, bits_per_word: int = 63) -> Column:

@@ -57,7 +57,9 @@ def plan_blocks(
     hundred products) so small catalogs still use every core.
     """
     slices = max(1, math.ceil(n_products / slice_rows))
-    slices = max(slices, min(parallelism, max(1, n_products // 256)))
+    # Several slices per task slot keep every core busy when cells hash
+    # unevenly onto shuffle partitions; each slice keeps >= 256 products.
+    slices = max(slices, min(4 * parallelism, max(1, n_products // 256)))
     blocks = max(1, math.ceil(n_queries / block_rows))
     return slices, blocks
 
@@ -71,6 +73,7 @@ def score_cells(
     dim: int = DEFAULT_DIM,
     slices: int | None = None,
     blocks: int | None = None,
+    n_products: int | None = None,
 ) -> DataFrame:
     """Per-cell candidates: ``key_cols, row_id, similarity, payload...``.
 
@@ -78,10 +81,13 @@ def score_cells(
     ``products`` holds ``row_id``, ``embedding`` (any norm, ``dim`` finite
     components) and the ``payload`` columns to carry along with each hit.
     With ``k`` None the result is every (query, product) pair.
+    ``n_products`` is an upper bound on the product rows (for example the
+    raw catalog's row count, which Parquet answers from metadata).
     """
     key_cols, payload = list(key_cols), list(payload)
     if slices is None or blocks is None:
-        s, b = plan_blocks(products.count(), query_vecs.count(), default_parallelism(products.sparkSession))
+        n_prod = n_products if n_products is not None else products.count()
+        s, b = plan_blocks(n_prod, query_vecs.count(), default_parallelism(products.sparkSession))
         slices, blocks = slices or s, blocks or b
     prods = products.select("row_id", "embedding", *payload).withColumn(
         "_slc", F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")
@@ -154,11 +160,12 @@ def exact_top_k(
     dim: int = DEFAULT_DIM,
     slices: int | None = None,
     blocks: int | None = None,
+    n_products: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` most similar products, ranked 1..min(k, products)."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    cands = score_cells(query_vecs, products, k, key_cols, payload, dim, slices, blocks)
+    cands = score_cells(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products)
     return top_k(cands, k, key_cols)
 
 
@@ -169,9 +176,10 @@ def score_all(
     dim: int = DEFAULT_DIM,
     slices: int | None = None,
     blocks: int | None = None,
+    n_products: int | None = None,
 ) -> DataFrame:
     """Similarity of every (query, product) pair: the full score matrix."""
-    return score_cells(query_vecs, products, None, key_cols, (), dim, slices, blocks)
+    return score_cells(query_vecs, products, None, key_cols, (), dim, slices, blocks, n_products)
 
 
 def first_k_passing(ranked: DataFrame, passes, k: int, key_cols: Sequence[str] = ("query",)) -> DataFrame:
