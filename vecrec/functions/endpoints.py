@@ -39,7 +39,7 @@ def is_failed(latency: Column) -> Column:
     return F.coalesce(latency == F.lit(INF), F.lit(False))
 
 
-def seconds_since_epoch(column: str) -> Column:
-    """Seconds of a time-zone-free timestamp column, independent of the session zone."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")
-    return micros / F.lit(1e6)
+def micros_since_epoch(column: str) -> Column:
+    """Microseconds of a time-zone-free timestamp column (exact, as a long),
+    independent of the session time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{column}`)")

@@ -106,8 +106,10 @@ def spherical_kmeans(
 
     Starts from the ``c`` points with the smallest seeded hash of row_id and
     alternates assignment and re-centring until the centroids stop moving.
-    An empty cell is re-seeded with the point that fits its own cell worst.
-    ``c`` is reduced to the number of points when there are fewer.
+    An empty cell is re-seeded with the point that fits its own cell worst;
+    when every point already coincides with a centroid (repeated directions)
+    the empty cell is dropped.  ``c`` is therefore at most the number of
+    distinct directions.
     """
     n_points = points.count()
     c = max(1, min(c, n_points))
@@ -118,7 +120,6 @@ def spherical_kmeans(
         .collect()
     )
     centroids = np.array([r[0] for r in seeds], dtype=np.float64)
-    counts = np.zeros(c, dtype=np.int64)
     for _ in range(max_iter):
         counts, sums = _cell_sums(points, centroids, dim)
         empty = np.nonzero(counts == 0)[0]
@@ -128,11 +129,19 @@ def spherical_kmeans(
                 .orderBy("centroid_similarity", "row_id")
                 .limit(len(empty))
                 .join(points, "row_id")
-                .select("unit_embedding")
+                .select("centroid_similarity", "unit_embedding")
                 .collect()
             )
-            for cell, row in zip(empty, worst):
-                centroids[cell] = np.asarray(row[0])
+            retire = []
+            for cell, row in zip(empty, worst + [None] * len(empty)):
+                if row is not None and row[0] < 1.0 - 1e-9:
+                    centroids[cell] = np.asarray(row[1])
+                else:
+                    # Every point already sits on a centroid (repeated
+                    # directions): fewer distinct cells exist than asked for.
+                    retire.append(cell)
+            if retire:
+                centroids = np.delete(centroids, retire, axis=0)
             continue
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         new = np.where(norms > 0, sums / np.where(norms > 0, norms, 1.0), centroids)

@@ -28,7 +28,7 @@ from vecrec.functions.endpoints import (
     endpoint_route,
     is_failed,
     is_valid_latency,
-    seconds_since_epoch,
+    micros_since_epoch,
 )
 from vecrec.functions.quantiles import (
     SERVED_WITHIN_PERCENTS,
@@ -232,13 +232,17 @@ def connection_times(log: DataFrame) -> DataFrame:
 
 
 def _elapsed(reqs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Latest valid finish minus earliest start, per group, in seconds."""
-    start = seconds_since_epoch("started_at")
-    finish = F.when(F.col("valid"), start + F.col("latency_s"))
+    """Latest valid finish minus earliest start, per group, in seconds.
+
+    Times are kept in microseconds until the difference is taken, so the
+    start times' size does not cost precision in the result.
+    """
+    start = micros_since_epoch("started_at")
+    finish = F.when(F.col("valid"), start + F.col("latency_s") * F.lit(1e6))
     return reqs.groupBy(*keys).agg(
         F.count(F.when(F.col("valid"), 1)).alias("completed"),
         F.max("concurrent_requests").alias("concurrent_requests"),
-        (F.max(finish) - F.min(start)).alias("_elapsed"),
+        ((F.max(finish) - F.min(start)) / F.lit(1e6)).alias("_elapsed"),
         F.sum(F.when(F.col("valid"), F.col("response_bytes"))).alias("_bytes"),
         F.avg(F.when(F.col("valid"), F.col("response_bytes"))).alias("mean_body_bytes"),
     )
