@@ -87,6 +87,18 @@ def category_members(catalog: DataFrame) -> DataFrame:
     return catalog.select("row_id", "category").dropDuplicates(["row_id"])
 
 
+def write_category_index(catalog: DataFrame, path: str) -> None:
+    """Store the long form partitioned by category, sorted by row_id within.
+
+    Readers filtering on a category read only its folder (partition
+    pruning), and no category is ever gathered into one row or task.
+    """
+    members = category_members(catalog).withColumn("_cat", F.coalesce(F.col("category"), F.lit("__null__")))
+    members.repartitionByRange("_cat", "row_id").sortWithinPartitions("_cat", "row_id").drop(
+        "_cat"
+    ).write.mode("overwrite").partitionBy("category").parquet(path)
+
+
 # --- Reference SQL (DuckDB, raw tables registered as views) ------------------
 
 CATALOG_QUALITY_REPORT_SQL = """

@@ -47,9 +47,14 @@ def project_attributes(catalog: DataFrame) -> DataFrame:
 
 
 def price_passes(price: Column, min_price: float = MIN_PRICE) -> Column:
-    """Strictly above ``min_price``.  NULL and NaN fail (Spark orders NaN above
-    every number, so ``NaN > 20`` alone would be true)."""
-    return F.coalesce((price > F.lit(min_price)) & ~F.isnan(price), F.lit(False))
+    """Strictly above ``min_price``; NaN fails (Spark orders NaN above every
+    number, so ``NaN > 20`` alone would be true).
+
+    NULL prices give NULL, which ``where`` treats as failing; the predicate is
+    left un-wrapped so that Parquet scans can push it down.  Coalesce it when
+    counting.
+    """
+    return (price > F.lit(min_price)) & ~F.isnan(price)
 
 
 def filter_price(df: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:

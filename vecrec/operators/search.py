@@ -189,7 +189,7 @@ def first_k_passing(ranked: DataFrame, passes, k: int, key_cols: Sequence[str] =
     the ranking window's partitioning, so it adds no shuffle.
     """
     w = rank_window(key_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = ranked.withColumn("_pass", passes).withColumn(
+    kept = ranked.withColumn("_pass", F.coalesce(passes, F.lit(False))).withColumn(
         "_kept", F.sum(F.col("_pass").cast("int")).over(w)
     )
     return (

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vecrec.sources.schemas import TABLES
+from vecrec.sources.schemas import PRODUCT_CATALOG, TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -47,3 +48,25 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
     """
     write_parquet(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read a product catalog with its declared schema.
+
+    Files written without ``row_id`` (the position was implicit) get it from
+    the digits of ``product_id`` (``prod_000123`` is row 123).
+    """
+    df = spark.read.schema(PRODUCT_CATALOG).parquet(path)
+    derived = F.regexp_extract(F.col("product_id"), r"^prod_(\d+)$", 1)
+    return df.withColumn(
+        "row_id", F.coalesce(F.col("row_id"), F.when(derived != "", derived.cast("long")))
+    )
+
+
+def write_unit_vectors(df: DataFrame, path: str) -> None:
+    """Store ``row_id, unit_embedding`` rows for reuse by later searches."""
+    write_parquet(df.select("row_id", "unit_embedding"), path)
+
+
+def read_unit_vectors(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("row_id long, unit_embedding array<double>").parquet(path)
