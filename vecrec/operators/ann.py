@@ -192,6 +192,16 @@ def save_cell_index(index: CellIndex, path: str) -> CellIndex:
     return load_cell_index(spark, path, index.dim)
 
 
+def cell_index_for(catalog: DataFrame, path: str, c: int = CELLS, dim: int = DEFAULT_DIM, seed: int = 42) -> CellIndex:
+    """Load the index stored at ``path``, building and storing it first if absent."""
+    spark = catalog.sparkSession
+    from vecrec.session import exists
+
+    if exists(spark, f"{path}/cells/_SUCCESS"):
+        return load_cell_index(spark, path, dim)
+    return save_cell_index(build_cell_index(catalog, c, dim, seed=seed), path)
+
+
 def load_cell_index(spark, path: str, dim: int = DEFAULT_DIM) -> CellIndex:
     cells = spark.read.parquet(f"{path}/cells").orderBy("cell").collect()
     centroids = np.array([r["centroid"] for r in cells], dtype=np.float64)

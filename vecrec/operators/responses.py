@@ -126,6 +126,13 @@ def response_documents(responses: DataFrame) -> DataFrame:
 
 
 def write_documents(responses: DataFrame, path: str) -> DataFrame:
-    """Write the JSON documents as text under ``path``; return the responses."""
-    response_documents(responses).write.mode("overwrite").partitionBy("route").json(path)
-    return responses
+    """Store the responses, then their JSON documents; return the stored responses.
+
+    The responses are computed once: the documents are derived from the
+    stored table rather than by running the search a second time.
+    """
+    from vecrec.sources.tables import write_and_read_back
+
+    stored = write_and_read_back(responses.sparkSession, responses, f"{path}/responses")
+    response_documents(stored).write.mode("overwrite").partitionBy("route").json(f"{path}/documents")
+    return stored

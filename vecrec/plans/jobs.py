@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vecrec.functions.embedding import embed_distinct_queries
+from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries
 from vecrec.operators import ann, catalog_reports, latency, recommend, responses
 from vecrec.operators.products import products_above_price, unit_vectors
-from vecrec.session import new_table_path
+from vecrec.session import files_fingerprint, new_table_path, shared_dir
 from vecrec.sources import ingest
-from vecrec.sources.tables import read_table, write_and_read_back, write_parquet
+from vecrec.sources.tables import read_table, table_path, write_and_read_back, write_parquet
 from vecrec.streaming import latency_stream, recommend_stream
 
 
@@ -134,13 +134,20 @@ def train_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _index(spark: SparkSession, data_dir: str) -> ann.CellIndex:
-    idx = ann.build_cell_index(_catalog(spark, data_dir))
-    return ann.save_cell_index(idx, new_table_path(spark, "cell-index"))
+    """The catalog's cell index, built once per catalog version and reused.
+
+    It is stored below the shared folder under a fingerprint of the catalog
+    files and the index settings, so every job over the same catalog loads
+    the same index and a rewritten catalog gets a fresh one.
+    """
+    key = files_fingerprint(spark, table_path(data_dir, "product_catalog"))
+    path = f"{shared_dir(spark)}/vecrec/cell-index/{key}-c{ann.CELLS}-d{DEFAULT_DIM}"
+    return ann.cell_index_for(_catalog(spark, data_dir), path)
 
 
 def build_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the cell index; returns each indexed product's cell."""
-    idx = _index(spark, data_dir)
+    """Build and store a fresh cell index; returns each indexed product's cell."""
+    idx = ann.save_cell_index(ann.build_cell_index(_catalog(spark, data_dir)), new_table_path(spark, "cell-index"))
     return idx.products.select("row_id", "cell")
 
 

@@ -55,3 +55,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of the files under ``path``: names, sizes, modification times.
+
+    Changes whenever the data at ``path`` is rewritten, so derived tables
+    stored under it are rebuilt exactly when their input changes.
+    """
+    import hashlib
+
+    fs, jpath = _filesystem(spark, path)
+    digest = hashlib.sha256()
+    it = fs.listFiles(jpath, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:16]
