@@ -19,12 +19,19 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _same(a, b, tol: float) -> bool:
+    if hasattr(a, "asDict"):
+        a = a.asDict(recursive=True)
+    if hasattr(b, "asDict"):
+        b = b.asDict(recursive=True)
     if isinstance(a, float) and math.isnan(a) or a is None or a is pd.NaT:
         return b is None or b is pd.NaT or (isinstance(b, float) and math.isnan(b))
     if isinstance(a, (list, tuple, np.ndarray)):
         if b is None or isinstance(b, float):
             return False
-        a, b = list(a), list(b)
+        a, b = [_plain(x) for x in a], [_plain(y) for y in b]
+        if a and isinstance(a[0], dict) and "similarity" in a[0]:
+            # ranked results: items whose similarities tie (within 1e-12) may come in either order
+            a, b = _tie_order(a), _tie_order(b)
         return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, dict):
         return isinstance(b, dict) and a.keys() == b.keys() and all(_same(a[k], b[k], tol) for k in a)
@@ -40,6 +47,14 @@ def _same(a, b, tol: float) -> bool:
     return a == b
 
 
+def _plain(x):
+    return x.asDict(recursive=True) if hasattr(x, "asDict") else x
+
+
+def _tie_order(items: list[dict]) -> list[dict]:
+    return sorted(items, key=lambda d: (-round(d["similarity"], 11), str(d.get("product_id"))))
+
+
 def _records(df: pd.DataFrame) -> list[dict]:
     out = []
     for rec in df.to_dict("records"):

@@ -136,3 +136,32 @@ def write_documents(responses: DataFrame, path: str) -> DataFrame:
     stored = write_and_read_back(responses.sparkSession, responses, f"{path}/responses")
     response_documents(stored).write.mode("overwrite").partitionBy("route").json(f"{path}/documents")
     return stored
+
+
+# --- Reference SQL (DuckDB, raw tables registered as views) ------------------
+
+
+def _responses_sql() -> str:
+    from vecrec.operators.recommend import _ALL_QUERIES, _ALL_TEXTS, _scored_sql
+
+    return _scored_sql(_ALL_TEXTS, _ALL_QUERIES) + """
+, svc AS (SELECT route, optimization, top_k, min_price FROM services WHERE index_params IS NULL),
+kept AS (
+    SELECT ranked.query_id, svc.route, ranked.r, product_id, name, category, price, similarity,
+           row_number() OVER (PARTITION BY ranked.query_id, svc.route ORDER BY ranked.r) AS k
+    FROM ranked JOIN svc ON ranked.r <= svc.top_k
+    WHERE price > svc.min_price AND NOT isnan(price)
+),
+agg AS (
+    SELECT query_id, route,
+           list({'product_id': product_id, 'name': name, 'category': category,
+                 'price': price, 'similarity': similarity} ORDER BY r) AS results
+    FROM kept GROUP BY query_id, route
+)
+SELECT q.query_id, svc.route, q.query, coalesce(len(agg.results), 0)::INTEGER AS num_results,
+       svc.optimization, coalesce(agg.results, []) AS results
+FROM q CROSS JOIN svc LEFT JOIN agg ON agg.query_id = q.query_id AND agg.route = svc.route
+"""
+
+
+EXACT_RESPONSES_SQL = _responses_sql()

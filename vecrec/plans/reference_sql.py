@@ -5,7 +5,7 @@ table names.  The SQL itself lives beside the code of each job.
 """
 
 from vecrec.functions.embedding import QUERY_VECTORS_SQL
-from vecrec.operators import catalog_reports, latency, products, recommend
+from vecrec.operators import catalog_reports, latency, products, recommend, responses
 from vecrec.sources import ingest
 
 REFERENCE_SQL: dict[str, str] = {
@@ -24,6 +24,7 @@ REFERENCE_SQL: dict[str, str] = {
     "recommend_default_query": recommend.RECOMMEND_DEFAULT_QUERY_SQL,
     "recommend_exact_overfetch": recommend.RECOMMEND_EXACT_OVERFETCH_SQL,
     "short_result_report": recommend.SHORT_RESULT_REPORT_SQL,
+    "build_responses": responses.EXACT_RESPONSES_SQL,
     "recommend_stream": recommend.RECOMMEND_EXACT_SQL,
     "latency_summary": latency.LATENCY_SUMMARY_SQL,
     "latency_summary_stream": latency.LATENCY_SUMMARY_SQL,
@@ -58,6 +59,7 @@ KEYS: dict[str, tuple[str, ...]] = {
     "recommend_default_query": ("rank",),
     "recommend_exact_overfetch": ("query_id", "rank"),
     "short_result_report": ("query_id",),
+    "build_responses": ("query_id", "route"),
     "recommend_stream": ("query_id", "rank"),
     "latency_summary": ("endpoint", "concurrent_requests"),
     "latency_summary_stream": ("endpoint", "concurrent_requests"),
