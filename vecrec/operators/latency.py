@@ -47,8 +47,16 @@ APPROX_ACCURACY = 10_000
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id, with ``valid`` marking finite latency."""
-    return log.dropDuplicates(["request_id"]).withColumn("valid", is_valid_latency(F.col("latency_s")))
+    """One row per request_id, with ``valid`` marking finite latency.
+
+    Re-shipped lines are exact copies, so a hash ``distinct`` collapses them
+    (its map-side partial aggregate drops nearby copies before the shuffle).
+    The ingested request table (which already carries ``valid`` and is
+    unique per request) is used as it is, without another shuffle.
+    """
+    if "valid" in log.columns and "route" in log.columns:
+        return log
+    return log.distinct().withColumn("valid", is_valid_latency(F.col("latency_s")))
 
 
 def _valid_latency() -> Column:

@@ -87,7 +87,8 @@ def score_cells(
     key_cols, payload = list(key_cols), list(payload)
     if slices is None or blocks is None:
         n_prod = n_products if n_products is not None else products.count()
-        s, b = plan_blocks(n_prod, query_vecs.count(), default_parallelism(products.sparkSession))
+        n_query = 1 if blocks is not None else query_vecs.count()
+        s, b = plan_blocks(n_prod, n_query, default_parallelism(products.sparkSession))
         slices, blocks = slices or s, blocks or b
     prods = products.select("row_id", "embedding", *payload).withColumn(
         "_slc", F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")
