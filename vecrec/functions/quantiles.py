@@ -15,7 +15,9 @@ partitioning, so a large group spreads over many tasks:
 4. ``pos`` = offset + local position, 1-based within the group.
 
 Only the rows at the positions a statistic needs are then picked out, by a
-join against a small table of wanted positions.
+join against a small table of wanted positions.  The checkpointed table also
+serves every algebraic statistic of the same values, so the input is
+de-duplicated and sorted only once per report.
 """
 
 from __future__ import annotations
@@ -31,52 +33,66 @@ from vecrec.session import shuffle_partitions
 SERVED_WITHIN_PERCENTS = (50, 66, 75, 80, 90, 95, 98, 99, 100)
 
 
+class RankedValues:
+    """Values sorted within their groups, stored once, with 1-based positions.
+
+    ``table`` holds ``keys, value, _pid, _mid`` as checkpointed; algebraic
+    statistics (count, mean, min, max, standard deviation) aggregate it
+    directly, and :meth:`pick` fetches values at chosen positions.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None):
+        self.keys, self.value = list(keys), value
+        n_parts = partitions or shuffle_partitions(df.sparkSession)
+        self.table = (
+            df.select(*self.keys, value)
+            .repartitionByRange(n_parts, *self.keys, value)
+            .sortWithinPartitions(*self.keys, value)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_mid", F.monotonically_increasing_id())
+            # Later steps must all see the same partition bounds and ids; a
+            # reliable checkpoint (in the shared checkpoint folder) pins them
+            # and survives the loss of executors.
+            .checkpoint(eager=True)
+        )
+
+    def counts(self) -> DataFrame:
+        return self.table.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n"))
+
+    def positions(self) -> DataFrame:
+        """``keys, value, pos``: each value's 1-based position within its group."""
+        spans = self.table.groupBy("_pid", *self.keys).agg(
+            F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
+        )
+        before = Window.partitionBy(*self.keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+        spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+        return self.table.join(spans.drop("_cnt"), ["_pid", *self.keys]).select(
+            *self.keys, self.value, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("pos")
+        )
+
+    def pick(self, wanted: Column, counts: DataFrame | None = None) -> DataFrame:
+        """Values at wanted positions: ``keys, name, value``.
+
+        ``wanted`` is an expression over the group size ``n`` giving
+        ``array<struct<name string, pos long>>``.  The wanted table has a
+        handful of rows per group and is joined to the positions on
+        ``(keys, pos)``.
+        """
+        counts = counts if counts is not None else self.counts()
+        want = counts.where(F.col("n") > 0).select(*self.keys, F.explode(wanted).alias("_w")).select(
+            *self.keys, F.col("_w.name").alias("name"), F.col("_w.pos").cast("long").alias("pos")
+        )
+        return self.positions().join(want, [*self.keys, "pos"]).select(*self.keys, "name", self.value)
+
+    def pick_wide(self, wanted: Column, names: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+        """``keys`` plus one column per wanted name."""
+        picked = self.pick(wanted, counts)
+        return picked.groupBy(*self.keys).pivot("name", list(names)).agg(F.first(self.value))
+
+
 def positioned(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
     """``keys, value, pos``: each value's 1-based position within its group."""
-    keys = list(keys)
-    n_parts = partitions or shuffle_partitions(df.sparkSession)
-    ordered = (
-        df.select(*keys, value)
-        .repartitionByRange(n_parts, *keys, value)
-        .sortWithinPartitions(*keys, value)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        # Both branches below must see the same partition bounds and ids; a
-        # reliable checkpoint (in the shared checkpoint folder) pins them and
-        # survives the loss of executors.
-        .checkpoint(eager=True)
-    )
-    spans = ordered.groupBy("_pid", *keys).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return ordered.join(spans.drop("_cnt"), ["_pid", *keys]).select(
-        *keys, value, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("pos")
-    )
-
-
-def pick(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    counts: DataFrame,
-    wanted: Column,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Values at wanted positions: ``keys, name, value``.
-
-    ``counts`` holds ``keys`` and ``n`` (group size, n >= 1).  ``wanted`` is
-    an expression over ``n`` giving ``array<struct<name string, pos long>>``.
-    The wanted table has a handful of rows per group and is joined to the
-    positioned values on ``(keys, pos)``.
-    """
-    keys = list(keys)
-    want = counts.where(F.col("n") > 0).select(*keys, F.explode(wanted).alias("_w")).select(
-        *keys, F.col("_w.name").alias("name"), F.col("_w.pos").cast("long").alias("pos")
-    )
-    pos = positioned(df, keys, value, partitions)
-    return pos.join(want, [*keys, "pos"]).select(*keys, "name", value)
+    return RankedValues(df, keys, value, partitions).positions()
 
 
 def _w(name: str, pos: Column) -> Column:

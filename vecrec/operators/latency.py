@@ -32,11 +32,11 @@ from vecrec.functions.endpoints import (
 )
 from vecrec.functions.quantiles import (
     SERVED_WITHIN_PERCENTS,
+    RankedValues,
     exclusive_positions,
     exclusive_value,
     median_positions,
     median_value,
-    pick,
     served_within_positions,
 )
 
@@ -46,116 +46,123 @@ ALL_FAILED = "All requests failed"
 APPROX_ACCURACY = 10_000
 
 
-def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request_id, with ``valid`` marking finite latency.
+def distinct_requests(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per request_id with ``columns``, plus ``valid`` (finite latency).
 
-    Re-shipped lines are exact copies, so a hash ``distinct`` collapses them
-    (its map-side partial aggregate drops nearby copies before the shuffle).
-    The ingested request table (which already carries ``valid`` and is
-    unique per request) is used as it is, without another shuffle.
+    Re-shipped lines are exact copies, so a hash ``distinct`` over the
+    request id and the columns a report needs collapses them; projecting
+    first keeps column pruning (the scan reads only those columns) and the
+    map-side partial aggregate drops nearby copies before the shuffle.  The
+    ingested request table (which already carries ``valid`` and is unique
+    per request) is used as it is, without another shuffle.
     """
+    cols = ["request_id"] + [c for c in (columns or log.columns) if c not in ("request_id", "valid")]
+    if "latency_s" not in cols:
+        cols.append("latency_s")
     if "valid" in log.columns and "route" in log.columns:
-        return log
-    return log.distinct().withColumn("valid", is_valid_latency(F.col("latency_s")))
+        return log.select(*cols, "valid")
+    return log.select(*cols).distinct().withColumn("valid", is_valid_latency(F.col("latency_s")))
 
 
 def _valid_latency() -> Column:
     return F.when(F.col("valid"), F.col("latency_s"))
 
 
-def _basic_stats(reqs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lat = _valid_latency()
-    return reqs.groupBy(*keys).agg(
-        F.count(lat).alias("total_requests"),
-        F.avg(lat).alias("mean_latency"),
-        F.min(lat).alias("min_latency"),
-        F.max(lat).alias("max_latency"),
-        F.sum(lat).alias("_sum"),
-    )
+def _valid_stats(log: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Per group with a valid request: n, mean, min, max, sum, median and percentiles.
 
-
-def _order_stats(reqs: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Median and exclusive percentiles of valid latencies per group."""
+    The valid latencies are de-duplicated and range-sorted once into a
+    checkpointed table; every statistic below is read from it.
+    """
     keys = list(keys)
-    valid = reqs.where("valid").select(*keys, "latency_s")
-    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    wanted = median_positions(F.col("n"))
+    valid = distinct_requests(log, keys).where("valid").select(*keys, "latency_s")
+    ranked = RankedValues(valid, keys, "latency_s")
+    agg = ranked.table.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("latency_s").alias("mean_latency"),
+        F.min("latency_s").alias("min_latency"),
+        F.max("latency_s").alias("max_latency"),
+        F.sum("latency_s").alias("_sum"),
+    )
+    n = F.col("n")
+    wanted = median_positions(n)
     for p in percents:
-        wanted += exclusive_positions(F.col("n"), p)
-    picked = pick(valid, keys, "latency_s", counts, F.array(*wanted))
+        wanted += exclusive_positions(n, p)
     names = ["med_lo", "med_hi"] + [f"p{p}_{s}" for p in percents for s in ("lo", "hi")]
-    wide = picked.groupBy(*keys).pivot("name", names).agg(F.first("latency_s"))
-    out = wide.join(counts, keys).select(
+    wide = ranked.pick_wide(F.array(*wanted), names, agg.select(*keys, "n"))
+    return agg.join(wide, keys).select(
         *keys,
+        "n",
+        "mean_latency",
+        "min_latency",
+        "max_latency",
+        "_sum",
         median_value(F.col("med_lo"), F.col("med_hi")).alias("median_latency"),
-        *[
-            exclusive_value(F.col("n"), p, F.col(f"p{p}_lo"), F.col(f"p{p}_hi")).alias(f"p{p}_latency")
-            for p in percents
-        ],
+        *[exclusive_value(n, p, F.col(f"p{p}_lo"), F.col(f"p{p}_hi")).alias(f"p{p}_latency") for p in percents],
+    )
+
+
+def _groups(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Groups present in the log (copies do not change which groups exist,
+    so no de-duplication is needed), with the run's client concurrency."""
+    return log.groupBy(*keys).agg(F.max("concurrent_requests").alias("_concurrency"))
+
+
+def _report(log: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    keys = list(keys)
+    stats = _valid_stats(log, keys, percents)
+    return _groups(log, keys).join(stats, keys, "left").select(
+        "*",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("total_requests"),
+        F.try_divide(F.col("n").cast("double"), F.col("_sum")).alias("throughput"),
+        F.when(F.col("n").isNull(), F.lit(ALL_FAILED)).alias("error"),
     )
-    return out
 
 
 def latency_summary(log: DataFrame, keys: Sequence[str] = ("endpoint", "concurrent_requests")) -> DataFrame:
     """Per group: count, mean, median, min, max and throughput of valid latencies."""
-    keys = list(keys)
-    reqs = distinct_requests(log)
-    basic = _basic_stats(reqs, keys)
-    med = _order_stats(reqs, keys, ())
-    return basic.join(med, keys, "left").select(
-        *keys,
-        "total_requests",
-        "mean_latency",
-        "median_latency",
-        "min_latency",
-        "max_latency",
-        F.try_divide(F.col("total_requests").cast("double"), F.col("_sum")).alias("throughput"),
+    return _report(log, keys, ()).select(
+        *keys, "total_requests", "mean_latency", "median_latency", "min_latency", "max_latency", "throughput"
     )
 
 
 def latency_quantiles(log: DataFrame, keys: Sequence[str] = ("endpoint", "concurrent_requests")) -> DataFrame:
     """Per group: exclusive-method p95 and p99 of valid latencies."""
-    keys = list(keys)
-    reqs = distinct_requests(log)
-    groups = reqs.select(*keys).distinct()
-    q = _order_stats(reqs, keys, (95, 99))
-    return groups.join(q, keys, "left").select(*keys, "p95_latency", "p99_latency")
+    return _report(log, keys, (95, 99)).select(*keys, "p95_latency", "p99_latency")
 
 
 def benchmark_report(log: DataFrame) -> DataFrame:
     """The load tester's report: one row per run and endpoint."""
     keys = ["run_id", "endpoint"]
-    reqs = distinct_requests(log)
-    basic = _basic_stats(reqs, keys)
-    conc = reqs.groupBy(*keys).agg(F.max("concurrent_requests").alias("concurrent_requests"))
-    q = _order_stats(reqs, keys, (95, 99))
-    failed = F.col("total_requests") == 0
-    return (
-        basic.join(conc, keys)
-        .join(q, keys, "left")
-        .select(
-            *keys,
-            "concurrent_requests",
-            "total_requests",
-            "mean_latency",
-            "median_latency",
-            "p95_latency",
-            "p99_latency",
-            "min_latency",
-            "max_latency",
-            F.try_divide(F.col("total_requests").cast("double"), F.col("_sum")).alias("throughput"),
-            F.when(failed, F.lit(ALL_FAILED)).alias("error"),
-        )
+    return _report(log, keys, (95, 99)).select(
+        *keys,
+        F.col("_concurrency").alias("concurrent_requests"),
+        "total_requests",
+        "mean_latency",
+        "median_latency",
+        "p95_latency",
+        "p99_latency",
+        "min_latency",
+        "max_latency",
+        "throughput",
+        "error",
     )
 
 
 def compare_endpoints(log: DataFrame) -> DataFrame:
     """Per endpoint and concurrency across runs: summary plus percentiles and error."""
     keys = ["endpoint", "concurrent_requests"]
-    summary = latency_summary(log, keys)
-    q = latency_quantiles(log, keys)
-    return summary.join(q, keys).withColumn(
-        "error", F.when(F.col("total_requests") == 0, F.lit(ALL_FAILED))
+    return _report(log, keys, (95, 99)).select(
+        *keys,
+        "total_requests",
+        "mean_latency",
+        "median_latency",
+        "min_latency",
+        "max_latency",
+        "throughput",
+        "p95_latency",
+        "p99_latency",
+        "error",
     )
 
 
@@ -163,7 +170,7 @@ def speedup_report(
     log: DataFrame, baseline: str = BASELINE_ROUTE, candidate: str = CANDIDATE_ROUTE
 ) -> DataFrame:
     """Per run: baseline and candidate mean latency, percent reduction, speedup."""
-    reqs = distinct_requests(log).withColumn("route", endpoint_route(F.col("endpoint")))
+    reqs = distinct_requests(log, ["run_id", "endpoint"]).withColumn("route", endpoint_route(F.col("endpoint")))
     lat = _valid_latency()
     per_run = reqs.groupBy("run_id").agg(
         F.avg(F.when(F.col("route") == baseline, lat)).alias("baseline_mean"),
@@ -181,7 +188,7 @@ def speedup_report(
 
 def request_outcomes(log: DataFrame) -> DataFrame:
     """Per run and endpoint: requests, completed, failed and completed non-2xx."""
-    reqs = distinct_requests(log)
+    reqs = distinct_requests(log, ["run_id", "endpoint", "status"])
     completed = F.col("valid")
     non_2xx = completed & ~F.coalesce(F.col("status").between(200, 299), F.lit(False))
     return reqs.groupBy("run_id", "endpoint").agg(
@@ -195,9 +202,9 @@ def request_outcomes(log: DataFrame) -> DataFrame:
 def latency_served_within(log: DataFrame, percents: Sequence[int] = SERVED_WITHIN_PERCENTS) -> DataFrame:
     """Per run and endpoint: latency (ms) within which each percent was served."""
     keys = ["run_id", "endpoint"]
-    valid = distinct_requests(log).where("valid").select(*keys, "latency_s")
-    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    picked = pick(valid, keys, "latency_s", counts, F.array(*served_within_positions(F.col("n"), percents)))
+    valid = distinct_requests(log, keys).where("valid").select(*keys, "latency_s")
+    ranked = RankedValues(valid, keys, "latency_s")
+    picked = ranked.pick(F.array(*served_within_positions(F.col("n"), percents)))
     return picked.select(
         *keys,
         F.substring("name", 2, 3).cast("int").alias("percent"),
@@ -211,7 +218,7 @@ PHASES = ("connect", "processing", "waiting", "total")
 def connection_times(log: DataFrame) -> DataFrame:
     """Per run, endpoint and phase: min, mean, sd, median and max in milliseconds."""
     keys = ["run_id", "endpoint"]
-    valid = distinct_requests(log).where("valid")
+    valid = distinct_requests(log, [*keys, "connect_s", "first_byte_s"]).where("valid")
     ms = F.lit(1000.0)
     phases = F.array(
         F.struct(F.lit("connect").alias("phase"), (F.col("connect_s") * ms).alias("ms")),
@@ -225,18 +232,21 @@ def connection_times(log: DataFrame) -> DataFrame:
         .where(F.col("ms").isNotNull())
     )
     gk = [*keys, "phase"]
-    basic = long.groupBy(*gk).agg(
+    ranked = RankedValues(long, gk, "ms")
+    basic = ranked.table.groupBy(*gk).agg(
+        F.count(F.lit(1)).alias("n"),
         F.min("ms").alias("min_ms"),
         F.avg("ms").alias("mean_ms"),
         F.stddev_samp("ms").alias("sd_ms"),
         F.max("ms").alias("max_ms"),
     )
-    counts = long.groupBy(*gk).agg(F.count(F.lit(1)).alias("n"))
-    picked = pick(long, gk, "ms", counts, F.array(*median_positions(F.col("n"))))
-    med = picked.groupBy(*gk).pivot("name", ["med_lo", "med_hi"]).agg(F.first("ms")).select(
-        *gk, median_value(F.col("med_lo"), F.col("med_hi")).alias("median_ms")
+    med = ranked.pick_wide(F.array(*median_positions(F.col("n"))), ["med_lo", "med_hi"], basic.select(*gk, "n"))
+    return basic.join(med, gk).select(
+        *gk, "min_ms", "mean_ms", "sd_ms", median_value(F.col("med_lo"), F.col("med_hi")).alias("median_ms"), "max_ms"
     )
-    return basic.join(med, gk).select(*gk, "min_ms", "mean_ms", "sd_ms", "median_ms", "max_ms")
+
+
+ELAPSED_COLUMNS = ("run_id", "endpoint", "started_at", "concurrent_requests", "response_bytes")
 
 
 def _elapsed(reqs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -259,7 +269,7 @@ def _elapsed(reqs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def wall_clock_throughput(log: DataFrame) -> DataFrame:
     """Per run and endpoint: elapsed time, requests per second, time per request."""
     keys = ["run_id", "endpoint"]
-    g = _elapsed(distinct_requests(log), keys)
+    g = _elapsed(distinct_requests(log, ELAPSED_COLUMNS), keys)
     done = F.col("completed") > 0
     t = F.when(done, F.col("_elapsed"))
     return g.select(
@@ -276,7 +286,7 @@ def wall_clock_throughput(log: DataFrame) -> DataFrame:
 def transfer_report(log: DataFrame) -> DataFrame:
     """Per run and endpoint: body bytes received and transfer rate in KB/s."""
     keys = ["run_id", "endpoint"]
-    g = _elapsed(distinct_requests(log), keys)
+    g = _elapsed(distinct_requests(log, ELAPSED_COLUMNS), keys)
     has = F.col("_bytes").isNotNull()
     return g.select(
         *keys,
@@ -292,7 +302,7 @@ def misrouted_requests(log: DataFrame, services: DataFrame) -> DataFrame:
     The log is aggregated to one row per run and endpoint before the URL is
     parsed and matched to the services, so the join sees only small inputs.
     """
-    per = distinct_requests(log).groupBy("run_id", "endpoint").agg(
+    per = distinct_requests(log, ["run_id", "endpoint", "status"]).groupBy("run_id", "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("valid"), 1)).alias("completed"),
         F.count(F.when(F.col("status") == 404, 1)).alias("not_found"),
@@ -308,7 +318,7 @@ def misrouted_requests(log: DataFrame, services: DataFrame) -> DataFrame:
 
 def failure_reasons(log: DataFrame) -> DataFrame:
     """Per endpoint and exact error text: number of failed requests."""
-    reqs = distinct_requests(log).where(is_failed(F.col("latency_s")))
+    reqs = distinct_requests(log, ["endpoint", "error"]).where(is_failed(F.col("latency_s")))
     return reqs.groupBy("endpoint", "error").agg(F.count(F.lit(1)).alias("failed"))
 
 
@@ -318,7 +328,7 @@ def latency_samples(log: DataFrame) -> DataFrame:
     One array per load-test run and endpoint; a run's size is fixed by its
     design (concurrency x iterations x queries), which bounds the array.
     """
-    reqs = distinct_requests(log)
+    reqs = distinct_requests(log, ["run_id", "endpoint", "started_at"])
     item = F.when(F.col("valid"), F.struct("started_at", "request_id", "latency_s"))
     return reqs.groupBy("run_id", "endpoint").agg(
         F.transform(F.array_sort(F.collect_list(item)), lambda s: s["latency_s"]).alias("samples")
@@ -327,7 +337,9 @@ def latency_samples(log: DataFrame) -> DataFrame:
 
 def concurrency_scaling(log: DataFrame) -> DataFrame:
     """Per route and concurrency: mean valid latency and slowdown against concurrency 1."""
-    reqs = distinct_requests(log).withColumn("route", endpoint_route(F.col("endpoint")))
+    reqs = distinct_requests(log, ["endpoint", "concurrent_requests"]).withColumn(
+        "route", endpoint_route(F.col("endpoint"))
+    )
     lat = _valid_latency()
     g = reqs.groupBy("route", "concurrent_requests").agg(
         F.count(lat).alias("total_requests"), F.avg(lat).alias("mean_latency")
@@ -350,7 +362,7 @@ def latency_quantiles_approx(
     tasks, so it scales to logs too large to sort.
     """
     keys = list(keys)
-    reqs = distinct_requests(log)
+    reqs = distinct_requests(log, keys)
     pct = F.percentile_approx(_valid_latency(), [0.5, 0.95, 0.99], accuracy)
     return reqs.groupBy(*keys).agg(pct.alias("_q")).select(
         *keys,
