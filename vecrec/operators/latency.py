@@ -64,6 +64,15 @@ def distinct_requests(log: DataFrame, columns: Sequence[str] | None = None) -> D
     return log.select(*cols).distinct().withColumn("valid", is_valid_latency(F.col("latency_s")))
 
 
+def valid_requests(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct requests that succeeded (finite latency); failures are ``+Infinity``.
+
+    Statistics that must still report all-failed groups use
+    ``when(valid, latency_s)`` inside their aggregates instead.
+    """
+    return distinct_requests(log, columns).where("valid")
+
+
 def _valid_latency() -> Column:
     return F.when(F.col("valid"), F.col("latency_s"))
 
@@ -186,6 +195,26 @@ def speedup_report(
     ).toDF("run_id", "baseline_mean", "candidate_mean", "reduction_pct", "speedup")
 
 
+def speedup_between(summary: DataFrame, baseline: str, candidate: str, key: str = "endpoint") -> DataFrame:
+    """Reduction and speedup of ``candidate`` over ``baseline`` in a summary table.
+
+    ``summary`` holds ``key`` and ``mean_latency`` (for example the
+    endpoint comparison).  One row per baseline/candidate pairing of equal
+    remaining keys; NULL when either side had no successful request.
+    """
+    other = [c for c in summary.columns if c not in (key, "mean_latency")]
+    base = summary.where(F.col(key) == baseline).select(*other, F.col("mean_latency").alias("baseline_mean"))
+    cand = summary.where(F.col(key) == candidate).select(*other, F.col("mean_latency").alias("candidate_mean"))
+    b, c = F.col("baseline_mean"), F.col("candidate_mean")
+    return base.join(cand, other, "full").select(
+        *other,
+        "baseline_mean",
+        "candidate_mean",
+        (F.try_divide(b - c, b) * F.lit(100.0)).alias("reduction_pct"),
+        F.try_divide(b, c).alias("speedup"),
+    )
+
+
 def request_outcomes(log: DataFrame) -> DataFrame:
     """Per run and endpoint: requests, completed, failed and completed non-2xx."""
     reqs = distinct_requests(log, ["run_id", "endpoint", "status"])
