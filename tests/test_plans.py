@@ -25,7 +25,8 @@ def test_vectors_never_broadcast(spark, sf001):
     for sec in sections:
         if "BroadcastExchange" in sec.split("\n")[0]:
             assert "embedding" not in sec, sec
-    assert "FlatMapCoGroupsInArrow" in plan
+    # scored in place (bounded query block broadcast) or in cogrouped blocks
+    assert "MapInArrow" in plan or "FlatMapCoGroupsInArrow" in plan
 
 
 def test_price_filter_follows_ranking(spark, sf001):

@@ -102,3 +102,29 @@ def test_price_rule(spark):
     )
     kept = [r["price"] for r in df.where(price_passes(F.col("price"))).collect()]
     assert kept == [20.01, 999.0]
+
+
+def test_broadcast_block_path_matches_blocked_path(spark, one_query):
+    # copies of every product spread over several partitions
+    products = spark.createDataFrame(TINY * 3, SCHEMA).repartition(4)
+    scan = exact_top_k(one_query, products, 5, ["query"], ["price"], dim=2).orderBy("rank").collect()
+    blocked = exact_top_k(one_query, products, 5, ["query"], ["price"], dim=2, slices=3, blocks=2)
+    assert [r["row_id"] for r in scan] == [0, 1, 3, 2, 5]
+    assert [(r["row_id"], r["rank"]) for r in scan] == [
+        (r["row_id"], r["rank"]) for r in blocked.orderBy("rank").collect()
+    ]
+
+
+def test_broadcast_block_path_many_queries(spark):
+    import math
+
+    queries = spark.createDataFrame(
+        [(f"q{i}", [math.cos(i / 10), math.sin(i / 10)]) for i in range(30)],
+        "query string, query_embedding array<double>",
+    )
+    products = spark.createDataFrame(TINY, SCHEMA).repartition(3)
+    scan = exact_top_k(queries, products, 3, ["query"], dim=2)
+    blocked = exact_top_k(queries, products, 3, ["query"], dim=2, slices=2, blocks=3)
+    a = sorted((r["query"], r["rank"], r["row_id"]) for r in scan.collect())
+    b = sorted((r["query"], r["rank"], r["row_id"]) for r in blocked.collect())
+    assert a == b and len(a) == 90

@@ -190,3 +190,93 @@ def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_pro
             )
 
     return run
+
+
+class RunningTopK:
+    """Best ``k`` products per query over product chunks seen so far.
+
+    Order: similarity descending, then row_id descending.
+    """
+
+    def __init__(self, queries: np.ndarray, k: int):
+        self.q, self.k = queries, k
+        m = queries.shape[0]
+        self.sims = np.empty((m, 0))
+        self.rids = np.empty((m, 0), dtype=np.int64)
+        self.rows: list[pa.Table] = []
+        self.offset = 0
+        self.idx = np.empty((m, 0), dtype=np.int64)
+
+    def add(self, vecs: np.ndarray, rid: np.ndarray, payload: pa.Table, chunk: int = PRODUCT_CHUNK) -> None:
+        norms = np.sqrt(np.einsum("ij,ij->i", vecs, vecs))
+        inv = np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0)
+        m = self.q.shape[0]
+        for start in range(0, len(rid), chunk):
+            stop = min(len(rid), start + chunk)
+            sims = (self.q @ vecs[start:stop].T) * inv[start:stop]
+            width = stop - start
+            kk = min(self.k, width)
+            if width > kk:
+                pick = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
+            else:
+                pick = np.broadcast_to(np.arange(width), (m, width))
+            cand_s = np.take_along_axis(sims, pick, axis=1)
+            cand_i = pick + start + self.offset
+            cand_r = rid[pick + start]
+            all_s = np.hstack([self.sims, cand_s])
+            all_r = np.hstack([self.rids, cand_r])
+            all_i = np.hstack([self.idx, cand_i])
+            order = np.lexsort((-all_r, -all_s), axis=1)[:, : self.k]
+            self.sims = np.take_along_axis(all_s, order, axis=1)
+            self.rids = np.take_along_axis(all_r, order, axis=1)
+            self.idx = np.take_along_axis(all_i, order, axis=1)
+        self.rows.append(payload)
+        self.offset += len(rid)
+
+    def result(self, keys: pa.Table, out_schema: pa.Schema) -> pa.Table:
+        m, kk = self.idx.shape
+        if m == 0 or kk == 0:
+            return out_schema.empty_table()
+        payload = pa.concat_tables(self.rows) if len(self.rows) > 1 else self.rows[0]
+        qi = pa.array(np.repeat(np.arange(m), kk))
+        pi = pa.array(self.idx.ravel())
+        cols = [keys.column(i).take(qi) for i in range(keys.num_columns)]
+        cols += [pa.array(self.rids.ravel(), pa.int64()), pa.array(self.sims.ravel(), pa.float64())]
+        cols += [payload.column(i).take(pi) for i in range(payload.num_columns)]
+        return pa.Table.from_arrays(cols, schema=out_schema)
+
+
+def scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa.Schema):
+    """``mapInArrow`` function: each partition's best ``k`` products per query.
+
+    ``shared`` is a broadcast of ``(keys, vectors)`` for one bounded block of
+    queries: an Arrow table of the query keys and their unit vectors.
+    """
+
+    def run(batches):
+        keys, qv = shared.value
+        top = RunningTopK(qv, k)
+        seen = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            # copies of a product inside this partition are scored once
+            rid = batch.column("row_id").to_numpy()
+            _, first = np.unique(rid, return_index=True)
+            keep = np.zeros(len(rid), dtype=bool)
+            keep[first] = True
+            keep &= ~np.isin(rid, seen)
+            if not keep.any():
+                continue
+            table = pa.Table.from_batches([batch])
+            if not keep.all():
+                table = table.filter(pa.array(keep))
+                rid = rid[keep]
+            seen = np.concatenate([seen, rid])
+            vecs = to_matrix(table.column("embedding"), dim)
+            top.add(vecs, rid, table.select(list(payload)))
+        if top.offset:
+            for b in top.result(keys, out_schema).to_batches():
+                yield b
+
+    return run

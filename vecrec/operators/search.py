@@ -24,13 +24,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from vecrec.functions.embedding import DEFAULT_DIM
-from vecrec.operators.kernels import cell_kernel
+from vecrec.operators.kernels import cell_kernel, scan_kernel, to_matrix
 from vecrec.session import default_parallelism
 
 SLICE_ROWS = 20_000
@@ -85,6 +86,10 @@ def score_cells(
     raw catalog's row count, which Parquet answers from metadata).
     """
     key_cols, payload = list(key_cols), list(payload)
+    if k is not None and slices is None and blocks is None:
+        n_query = query_vecs.count()
+        if n_query <= BLOCK_ROWS:
+            return broadcast_score(query_vecs, products, k, key_cols, payload, dim)
     if slices is None or blocks is None:
         n_prod = n_products if n_products is not None else products.count()
         n_query = 1 if blocks is not None else query_vecs.count()
@@ -101,6 +106,38 @@ def score_cells(
     return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim)
 
 
+def broadcast_score(
+    query_vecs: DataFrame,
+    products: DataFrame,
+    k: int,
+    key_cols: Sequence[str],
+    payload: Sequence[str] = (),
+    dim: int = DEFAULT_DIM,
+) -> DataFrame:
+    """Candidates when all queries fit one block: the block is broadcast and
+    the products are scored where they are stored, without moving them.
+
+    Only call with at most ``BLOCK_ROWS`` queries (callers check the count);
+    the broadcast is then at most ``BLOCK_ROWS * dim * 8`` bytes.  Each
+    partition returns its best ``k`` per query.  Copies of a product in
+    different partitions give identical candidates, which :func:`top_k`
+    collapses.
+    """
+    key_cols, payload = list(key_cols), list(payload)
+    spark = products.sparkSession
+    block = query_vecs.select(*key_cols, "query_embedding").toArrow()
+    if block.num_rows > BLOCK_ROWS:
+        raise ValueError(f"{block.num_rows} queries exceed one broadcast block of {BLOCK_ROWS}")
+    keys = block.select(key_cols)
+    vectors = to_matrix(block.column("query_embedding"), dim) if block.num_rows else np.empty((0, dim))
+    shared = spark.sparkContext.broadcast((keys, vectors))
+    schema = _out_schema(query_vecs, products, key_cols, payload)
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    return products.select("row_id", "embedding", *payload).mapInArrow(
+        scan_kernel(k, dim, shared, payload, arrow_schema), schema
+    )
+
+
 def _spread(n: int):
     """Copy a row into parts 0..n-1 (one part needs no copy)."""
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1))) if n > 1 else F.lit(0)
@@ -146,9 +183,20 @@ def rank_window(key_cols: Sequence[str]) -> Window:
 
 
 def top_k(scored: DataFrame, k: int, key_cols: Sequence[str] = ("query",)) -> DataFrame:
-    """Keep each key's ``k`` best rows with their ``rank`` 1..k."""
-    return scored.withColumn("rank", F.row_number().over(rank_window(key_cols))).where(
-        F.col("rank") <= k
+    """Keep each key's ``k`` best rows with their ``rank`` 1..k.
+
+    Identical candidates (the same product found through two copies) share
+    a dense rank and collapse to one; the second window keeps the first
+    partitioning, so no further shuffle is added.
+    """
+    key_cols = list(key_cols)
+    dense = scored.withColumn("_dr", F.dense_rank().over(rank_window(key_cols))).where(F.col("_dr") <= k)
+    once = Window.partitionBy(*key_cols, "_dr").orderBy(F.desc("similarity"), F.desc("row_id"))
+    return (
+        dense.withColumn("_n", F.row_number().over(once))
+        .where(F.col("_n") == 1)
+        .withColumn("rank", F.col("_dr").cast("int"))
+        .drop("_dr", "_n")
     )
 
 
