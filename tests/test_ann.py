@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vecrec.functions.embedding import embed_text_set
 from vecrec.operators import ann, recommend
 from vecrec.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def test_recall_floor(tables, index):
 
 def test_probing_every_cell_is_exact(tables, index):
     queries, catalog = tables
-    vecs = recommend.embed_texts(queries.where("query IS NOT NULL").select("query").distinct())
+    vecs = embed_text_set(queries.where("query IS NOT NULL").select("query").distinct())
     approx = ann.search_cells(index, vecs, 10, ("query",), probe_fraction=1.0)
     exact = recommend.exact_top_k(vecs, recommend.valid_rows(catalog), 10, ["query"])
     a = {(r["query"], r["rank"]): r["similarity"] for r in approx.collect()}

@@ -63,6 +63,20 @@ def embed_texts(
     return with_unit_vector(df.withColumn("_raw_vec", raw), "_raw_vec", out_col).drop("_raw_vec")
 
 
+def embed_text_set(texts: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Unit vectors of a set of distinct texts (column ``query``).
+
+    A set of distinct texts is small in bytes but costly to embed (``dim``
+    digests per text), and adaptive execution would pack it into one task;
+    an explicit round-robin spread over the task slots keeps the work
+    parallel.
+    """
+    from vecrec.session import default_parallelism
+
+    spread = texts.select("query").repartition(default_parallelism(texts.sparkSession))
+    return embed_texts(spread, "query", "query_embedding", dim)
+
+
 def embed_distinct_queries(queries: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """One row per distinct non-null query text with its unit vector.
 
@@ -71,7 +85,7 @@ def embed_distinct_queries(queries: DataFrame, dim: int = DEFAULT_DIM) -> DataFr
     makes up a large share of the queries costs one row per task.
     """
     texts = queries.where(F.col("query").isNotNull()).select("query").distinct()
-    return embed_texts(texts, "query", "query_embedding", dim)
+    return embed_text_set(texts, dim)
 
 
 def text_vector_numpy(text: str, dim: int = DEFAULT_DIM) -> np.ndarray:

@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecrec.functions.embedding import DEFAULT_DIM, embed_texts
+from vecrec.functions.embedding import DEFAULT_DIM, embed_text_set
 from vecrec.functions.vectors import is_zero_vector, with_unit_vector
 from vecrec.operators.kernels import add_cell_sums, assign_cells, cell_partial_sums, probe_cells
 from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, price_passes, valid_products
@@ -275,7 +275,7 @@ def ann_neighbours(
     index = index or build_cell_index(catalog, c, dim)
     q = distinct_queries(queries)
     counts = text_counts(q)
-    vecs = embed_texts(counts.select("query"), dim=dim)
+    vecs = embed_text_set(counts, dim)
     hits = search_cells(index, vecs, n, ("query",)).select("query", "rank", "row_id", "similarity")
     return fan_out(q, hits, counts).select("query_id", "rank", "row_id", "similarity")
 
@@ -294,7 +294,7 @@ def recommend_ann(
     index = index or build_cell_index(catalog, c, dim)
     q = distinct_queries(queries)
     counts = text_counts(q)
-    vecs = embed_texts(counts.select("query"), dim=dim)
+    vecs = embed_text_set(counts, dim)
     hits = search_cells(index, vecs, overfetch * k, ("query",), ATTRIBUTES)
     kept = first_k_passing(hits, price_passes(F.col("price"), min_price), k, ["query"])
     return fan_out(q, kept, counts).select(*RESULT_COLUMNS)

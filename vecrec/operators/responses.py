@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecrec.functions.embedding import DEFAULT_DIM, embed_texts
+from vecrec.functions.embedding import DEFAULT_DIM, embed_text_set
 from vecrec.operators import ann
 from vecrec.operators.products import ATTRIBUTES
 from vecrec.operators.recommend import distinct_queries, fan_out, text_counts, text_hits
@@ -108,7 +108,7 @@ def ann_responses(
     index = index or ann.build_cell_index(catalog, dim=dim)
     q = distinct_queries(queries)
     counts = text_counts(q)
-    vecs = embed_texts(counts.select("query"), dim=dim)
+    vecs = embed_text_set(counts, dim)
     hits = ann.search_cells(index, vecs, fetch, ("query",), ATTRIBUTES)
     return _assemble(q, counts, hits, rows)
 
