@@ -189,7 +189,13 @@ def recommend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_ann_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_table_path(spark, "recommend-ann-stream")
     return recommend_stream.run_to_completion(
-        spark, data_dir, _catalog(spark, data_dir), base, approximate=True, file_glob="search_queries.parquet"
+        spark,
+        data_dir,
+        _catalog(spark, data_dir),
+        base,
+        approximate=True,
+        file_glob="search_queries.parquet",
+        index=_index(spark, data_dir),
     )
 
 

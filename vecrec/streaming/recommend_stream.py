@@ -69,9 +69,16 @@ def start(
     available_now: bool = True,
     max_files: int = 1,
     file_glob: str | None = None,
+    index=None,
 ):
-    """Start the stream over Parquet query files arriving in ``source``."""
-    prepared = prepare_catalog(catalog, f"{base}/catalog", approximate, dim)
+    """Start the stream over Parquet query files arriving in ``source``.
+
+    ``index`` may pass an already stored cell index for approximate search;
+    otherwise the search side is prepared below ``base`` once.
+    """
+    prepared = index if (approximate and index is not None) else prepare_catalog(
+        catalog, f"{base}/catalog", approximate, dim
+    )
     stream = read_stream(spark, source, "search_queries", max_files, file_glob)
     writer = (
         stream.writeStream.foreachBatch(answer_batch(prepared, base, approximate, dim))
@@ -99,8 +106,9 @@ def run_to_completion(
     base: str,
     approximate: bool = False,
     file_glob: str | None = None,
+    index=None,
 ) -> DataFrame:
     """Process everything available in ``source`` and return all answers."""
-    query = start(spark, source, catalog, base, approximate, file_glob=file_glob)
+    query = start(spark, source, catalog, base, approximate, file_glob=file_glob, index=index)
     query.awaitTermination()
     return results(spark, base)
