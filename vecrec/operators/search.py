@@ -1,8 +1,14 @@
 """Cosine search of query vectors against product vectors.
 
-Exact search compares every query with every product.  At scale neither side
-can be broadcast, so the work is laid out as a blocked matrix product (the
-same scheme as MLlib's ``BlockMatrix.multiply``):
+Exact search compares every query with every product.  Two plans, chosen by
+a count of the query vectors:
+
+**One block of queries** (at most ``BLOCK_ROWS``, about 6 MB of vectors): the
+block is broadcast and every product partition is scored where it is
+stored, keeping its best ``k`` per query.  The catalog's vectors never move.
+
+**More queries**: neither side can be broadcast, so the work is laid out as a
+blocked matrix product (the same scheme as MLlib's ``BlockMatrix.multiply``):
 
 * products are hashed on ``row_id`` into ``S`` slices of bounded size;
 * query vectors are hashed on their key into ``B`` blocks of bounded size;
