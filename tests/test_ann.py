@@ -73,3 +73,14 @@ def test_kmeans_laws(spark, tables):
     for c in range(len(cent)):
         mean = x[own == c].sum(axis=0)
         assert np.allclose(mean / np.linalg.norm(mean), cent[c], atol=1e-6)
+
+
+def test_in_place_and_blocked_probing_agree(tables, index):
+    queries, _ = tables
+    vecs = embed_text_set(queries.where("query IS NOT NULL").select("query").distinct())
+    in_place = ann.search_cells(index, vecs, 15, ("query",))
+    blocked = ann.search_cells(index, vecs, 15, ("query",), block_rows=50)
+    a = {(r["query"], r["rank"]): (r["row_id"], r["similarity"]) for r in in_place.collect()}
+    b = {(r["query"], r["rank"]): (r["row_id"], r["similarity"]) for r in blocked.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k][1] - b[k][1]) < 1e-12 for k in a)

@@ -29,13 +29,24 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from vecrec.functions.embedding import DEFAULT_DIM, embed_text_set
 from vecrec.functions.vectors import is_zero_vector, with_unit_vector
-from vecrec.operators.kernels import add_cell_sums, assign_cells, cell_partial_sums, probe_cells
+from vecrec.operators.kernels import (
+    add_cell_sums,
+    assign_cells,
+    cell_partial_sums,
+    probe_cells,
+    probe_mask,
+    probe_scan_kernel,
+    to_matrix,
+)
 from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, price_passes, valid_products
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, fan_out, text_counts
 from vecrec.operators.search import BLOCK_ROWS, SLICE_ROWS, cogroup_score, first_k_passing, top_k
@@ -233,13 +244,67 @@ def search_cells(
     budget = candidates or max(
         CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(probe_fraction * int(index.members.sum()))
     )
+    n_queries = query_vecs.count()
+    if n_queries <= block_rows:
+        cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
+    else:
+        cands = _probe_blocked(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows, block_rows, n_queries)
+    # At most n zero vectors can rank: they tie at 0 and the largest row_ids win.
+    zeros = index.zeros.orderBy(F.desc("row_id")).limit(n).select("row_id", *payload).collect()
+    if zeros:
+        fields = ["row_id", *payload]
+        lits = F.array(*[
+            F.struct(*[F.lit(r[f]).cast(index.zeros.schema[f].dataType).alias(f) for f in fields]) for r in zeros
+        ])
+        zero_cands = query_vecs.select(key, F.explode(lits).alias("_z")).select(
+            key, "_z.row_id", F.lit(0.0).alias("similarity"), *[f"_z.{f}" for f in payload]
+        )
+        cands = cands.unionByName(zero_cands.select(*cands.columns))
+    return top_k(cands, n, [key])
+
+
+def _probe_in_place(
+    index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: int, min_probe: int, block_rows: int
+) -> DataFrame:
+    """One block of queries: the block and its probe sets are broadcast, the
+    index scan is pruned to probed cells, and products are scored in place."""
+    spark = query_vecs.sparkSession
+    block = query_vecs.select(key, "query_embedding").toArrow()
+    if block.num_rows > block_rows:
+        raise ValueError(f"{block.num_rows} queries exceed one broadcast block of {block_rows}")
+    qv = to_matrix(block.column("query_embedding"), index.dim) if block.num_rows else np.empty((0, index.dim))
+    probe = probe_mask(qv, index.centroids, index.members, budget, min_probe)
+    probed = [int(c) for c in np.nonzero(probe.any(axis=0))[0]]
+    shared = spark.sparkContext.broadcast((block.select([key]), qv, probe))
+    schema = StructType(
+        [query_vecs.schema[key], StructField("row_id", LongType()), StructField("similarity", DoubleType())]
+        + [index.products.schema[c] for c in payload]
+    )
+    arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    products = index.products.where(F.col("cell").isin(probed)).select("row_id", "embedding", "cell", *payload)
+    return products.mapInArrow(probe_scan_kernel(n, index.dim, shared, payload, arrow_schema), schema)
+
+
+def _probe_blocked(
+    index: CellIndex,
+    query_vecs: DataFrame,
+    n: int,
+    key: str,
+    payload: list,
+    budget: int,
+    min_probe: int,
+    slice_rows: int,
+    block_rows: int,
+    n_queries: int,
+) -> DataFrame:
+    """Many queries: (query, probed cell) pairs meet the cell's products in
+    cogrouped (cell, sub-slice, query block) groups."""
     probes = query_vecs.select(key, "query_embedding").mapInArrow(
         probe_cells(index.centroids, index.members, budget, min_probe, key, index.dim),
         f"{key} string, cell int",
     )
     subs = [max(1, math.ceil(int(m) / slice_rows)) for m in index.members]
     n_sub = F.element_at(F.array(*[F.lit(s) for s in subs]), F.col("cell") + 1)
-    n_queries = query_vecs.count()
     blocks = max(1, math.ceil(n_queries / block_rows))
     prods = index.products.withColumn("_sub", F.pmod(F.xxhash64("row_id"), n_sub).cast("int"))
     prods = prods.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))) if blocks > 1 else F.lit(0))
@@ -248,19 +313,7 @@ def search_cells(
         .withColumn("_sub", F.explode(F.sequence(F.lit(0), n_sub - 1)))
         .withColumn("_blk", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0))
     )
-    cands = cogroup_score(qs, prods, ["cell", "_sub", "_blk"], n, [key], list(payload), index.dim)
-    # At most n zero vectors can rank: they tie at 0 and the largest row_ids win.
-    zeros = index.zeros.orderBy(F.desc("row_id")).limit(n).select("row_id", *payload).collect()
-    if zeros:
-        fields = ["row_id", *payload]
-        lits = F.array(*[
-            F.struct(*[F.lit(r[f]).cast(index.zeros.schema[f].dataType).alias(f) for f in fields]) for r in zeros
-        ])
-        zero_cands = query_vecs.select(key, F.explode(lits).alias("_z")).select(
-            key, "_z.row_id", F.lit(0.0).alias("similarity"), *[f"_z.{f}" for f in payload]
-        )
-        cands = cands.unionByName(zero_cands.select(*cands.columns))
-    return top_k(cands, n, [key])
+    return cogroup_score(qs, prods, ["cell", "_sub", "_blk"], n, [key], payload, index.dim)
 
 
 def ann_neighbours(

@@ -164,26 +164,15 @@ def assign_cells(centroids: np.ndarray, dim: int):
 
 
 def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int, key: str, dim: int):
-    """``mapInArrow`` function: the cells each query probes.
-
-    Cells are taken in order of centroid similarity until their members
-    reach ``budget`` candidates (and at least ``min_probe`` cells).
-    """
-    c = centroids.shape[0]
+    """``mapInArrow`` function: one ``(key, cell)`` row per cell a query probes
+    (see :func:`probe_mask`)."""
 
     def run(batches):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             q = to_matrix(batch.column("query_embedding"), dim)
-            order = np.argsort(-(q @ centroids.T), axis=1, kind="stable")
-            reach = np.cumsum(members[order], axis=1)
-            # cells needed: first position where the running total reaches the budget
-            need = np.minimum(np.argmax(reach >= budget, axis=1) + 1, c)
-            need = np.where(reach[:, -1] < budget, c, need)
-            need = np.maximum(need, min(min_probe, c))
-            rows = np.repeat(np.arange(len(need)), need)
-            cells = np.concatenate([order[i, : need[i]] for i in range(len(need))])
+            rows, cells = np.nonzero(probe_mask(q, centroids, members, budget, min_probe))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key).take(pa.array(rows)), pa.array(cells.astype(np.int32))],
                 names=[key, "cell"],
@@ -193,64 +182,85 @@ def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_pro
 
 
 class RunningTopK:
-    """Best ``k`` products per query over product chunks seen so far.
+    """Best ``k`` products per query over the products scored so far.
 
-    Order: similarity descending, then row_id descending.
+    Order: similarity descending, then row_id descending.  Products are
+    scored in chunks, against all queries or a chosen subset of them.
     """
 
     def __init__(self, queries: np.ndarray, k: int):
-        self.q, self.k = queries, k
         m = queries.shape[0]
-        self.sims = np.empty((m, 0))
-        self.rids = np.empty((m, 0), dtype=np.int64)
-        self.rows: list[pa.Table] = []
+        self.q, self.k = queries, k
+        self.sims = np.full((m, k), -np.inf)
+        self.rids = np.full((m, k), -1, dtype=np.int64)
+        self.idx = np.full((m, k), -1, dtype=np.int64)
+        self.tables: list[pa.Table] = []
         self.offset = 0
-        self.idx = np.empty((m, 0), dtype=np.int64)
 
-    def add(self, vecs: np.ndarray, rid: np.ndarray, payload: pa.Table, chunk: int = PRODUCT_CHUNK) -> None:
+    def add_table(self, table: pa.Table) -> int:
+        """Keep a batch's payload; returns the position of its first row."""
+        self.tables.append(table)
+        base = self.offset
+        self.offset += table.num_rows
+        return base
+
+    def score(self, vecs: np.ndarray, rid: np.ndarray, positions: np.ndarray, rows=None, chunk: int = PRODUCT_CHUNK) -> None:
+        """Score products (``positions`` index the kept payload) for query ``rows``."""
+        rows = slice(None) if rows is None else rows
+        q = self.q[rows]
         norms = np.sqrt(np.einsum("ij,ij->i", vecs, vecs))
         inv = np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0)
-        m = self.q.shape[0]
+        m = q.shape[0]
         for start in range(0, len(rid), chunk):
             stop = min(len(rid), start + chunk)
-            sims = (self.q @ vecs[start:stop].T) * inv[start:stop]
+            sims = (q @ vecs[start:stop].T) * inv[start:stop]
             width = stop - start
             kk = min(self.k, width)
             if width > kk:
                 pick = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
             else:
                 pick = np.broadcast_to(np.arange(width), (m, width))
-            cand_s = np.take_along_axis(sims, pick, axis=1)
-            cand_i = pick + start + self.offset
-            cand_r = rid[pick + start]
-            all_s = np.hstack([self.sims, cand_s])
-            all_r = np.hstack([self.rids, cand_r])
-            all_i = np.hstack([self.idx, cand_i])
+            all_s = np.hstack([self.sims[rows], np.take_along_axis(sims, pick, axis=1)])
+            all_r = np.hstack([self.rids[rows], rid[pick + start]])
+            all_i = np.hstack([self.idx[rows], positions[pick + start]])
             order = np.lexsort((-all_r, -all_s), axis=1)[:, : self.k]
-            self.sims = np.take_along_axis(all_s, order, axis=1)
-            self.rids = np.take_along_axis(all_r, order, axis=1)
-            self.idx = np.take_along_axis(all_i, order, axis=1)
-        self.rows.append(payload)
-        self.offset += len(rid)
+            self.sims[rows] = np.take_along_axis(all_s, order, axis=1)
+            self.rids[rows] = np.take_along_axis(all_r, order, axis=1)
+            self.idx[rows] = np.take_along_axis(all_i, order, axis=1)
 
     def result(self, keys: pa.Table, out_schema: pa.Schema) -> pa.Table:
-        m, kk = self.idx.shape
-        if m == 0 or kk == 0:
+        filled = self.idx >= 0
+        if not self.tables or not filled.any():
             return out_schema.empty_table()
-        payload = pa.concat_tables(self.rows) if len(self.rows) > 1 else self.rows[0]
-        qi = pa.array(np.repeat(np.arange(m), kk))
-        pi = pa.array(self.idx.ravel())
+        payload = pa.concat_tables(self.tables) if len(self.tables) > 1 else self.tables[0]
+        qi = pa.array(np.nonzero(filled)[0])
+        pi = pa.array(self.idx[filled])
         cols = [keys.column(i).take(qi) for i in range(keys.num_columns)]
-        cols += [pa.array(self.rids.ravel(), pa.int64()), pa.array(self.sims.ravel(), pa.float64())]
+        cols += [pa.array(self.rids[filled], pa.int64()), pa.array(self.sims[filled], pa.float64())]
         cols += [payload.column(i).take(pi) for i in range(payload.num_columns)]
         return pa.Table.from_arrays(cols, schema=out_schema)
 
 
+def _first_sightings(batch: pa.RecordBatch, seen: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The batch without products already seen in this partition, and the ids."""
+    rid = batch.column("row_id").to_numpy()
+    _, first = np.unique(rid, return_index=True)
+    keep = np.zeros(len(rid), dtype=bool)
+    keep[first] = True
+    keep &= ~np.isin(rid, seen)
+    table = pa.Table.from_batches([batch])
+    if not keep.all():
+        table = table.filter(pa.array(keep))
+        rid = rid[keep]
+    return table, rid
+
+
 def scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa.Schema):
     """``mapInArrow`` function: each partition's best ``k`` products per query.
 
     ``shared`` is a broadcast of ``(keys, vectors)`` for one bounded block of
     queries: an Arrow table of the query keys and their unit vectors.
+    Copies of a product inside the partition are scored once.
     """
 
     def run(batches):
@@ -260,23 +270,65 @@ def scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            # copies of a product inside this partition are scored once
-            rid = batch.column("row_id").to_numpy()
-            _, first = np.unique(rid, return_index=True)
-            keep = np.zeros(len(rid), dtype=bool)
-            keep[first] = True
-            keep &= ~np.isin(rid, seen)
-            if not keep.any():
+            table, rid = _first_sightings(batch, seen)
+            if table.num_rows == 0:
+                continue
+            seen = np.concatenate([seen, rid])
+            base = top.add_table(table.select(list(payload)))
+            top.score(to_matrix(table.column("embedding"), dim), rid, base + np.arange(len(rid)))
+        for b in top.result(keys, out_schema).to_batches():
+            yield b
+
+    return run
+
+
+def probe_mask(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int) -> np.ndarray:
+    """``(queries, cells)`` booleans: the cells each query probes.
+
+    Cells are taken in order of centroid similarity until their members
+    reach ``budget`` candidates (and at least ``min_probe`` cells).
+    """
+    c = centroids.shape[0]
+    order = np.argsort(-(q @ centroids.T), axis=1, kind="stable")
+    reach = np.cumsum(members[order], axis=1)
+    need = np.minimum(np.argmax(reach >= budget, axis=1) + 1, c)
+    need = np.where(reach[:, -1] < budget, c, need)
+    need = np.maximum(need, min(min_probe, c))
+    mask = np.zeros((q.shape[0], c), dtype=bool)
+    ranks = np.argsort(order, axis=1)
+    mask[ranks < need[:, None]] = True
+    return mask
+
+
+def probe_scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa.Schema):
+    """``mapInArrow`` function over indexed products (with ``cell``): each
+    partition's best ``k`` products per query among the cells it probes.
+
+    ``shared`` is a broadcast of ``(keys, vectors, probe)`` for one bounded
+    block of queries, ``probe`` being :func:`probe_mask`'s matrix.
+    """
+
+    def run(batches):
+        keys, qv, probe = shared.value
+        top = RunningTopK(qv, k)
+        seen = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table, rid = _first_sightings(batch, seen)
+            if table.num_rows == 0:
                 continue
-            table = pa.Table.from_batches([batch])
-            if not keep.all():
-                table = table.filter(pa.array(keep))
-                rid = rid[keep]
             seen = np.concatenate([seen, rid])
+            base = top.add_table(table.select(list(payload)))
             vecs = to_matrix(table.column("embedding"), dim)
-            top.add(vecs, rid, table.select(list(payload)))
-        if top.offset:
-            for b in top.result(keys, out_schema).to_batches():
-                yield b
+            cells = table.column("cell").to_numpy()
+            for cell in np.unique(cells):
+                rows = np.nonzero(probe[:, cell])[0]
+                if len(rows) == 0:
+                    continue
+                sel = np.nonzero(cells == cell)[0]
+                top.score(vecs[sel], rid[sel], base + sel, rows)
+        for b in top.result(keys, out_schema).to_batches():
+            yield b
 
     return run
