@@ -75,10 +75,10 @@ def clean_queries(raw: DataFrame) -> Ingested:
     Text is kept byte for byte: empty and blank queries are legitimate input.
     """
     has_text = F.col("query").isNotNull()
-    clean = raw.where(has_text).select(*QUERY_COLUMNS).dropDuplicates(["query_id"])
-    quarantine = raw.where(~has_text).dropDuplicates(["query_id"]).withColumn(
-        "reason", F.lit("null_query")
-    )
+    # redeliveries are exact copies: a hash distinct over all columns is the
+    # same as de-duplicating on query_id, and cheaper than keeping first values
+    clean = raw.where(has_text).select(*QUERY_COLUMNS).distinct()
+    quarantine = raw.where(~has_text).distinct().withColumn("reason", F.lit("null_query"))
     return Ingested(clean, quarantine)
 
 
@@ -88,7 +88,9 @@ def clean_request_log(raw: DataFrame) -> Ingested:
     Lines whose endpoint is not ``http://HOST:PORT/PATH`` are quarantined.
     """
     ok = endpoint_ok(F.col("endpoint"))
-    lines = raw.dropDuplicates(["request_id"])
+    # re-shipped lines are exact copies: a hash distinct over all columns is
+    # the same as de-duplicating on request_id, and cheaper
+    lines = raw.distinct()
     clean = (
         lines.where(ok)
         .withColumn("host", endpoint_host(F.col("endpoint")))
