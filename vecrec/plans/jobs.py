@@ -42,19 +42,19 @@ def _services(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean catalog (valid vectors, one row per product), written and read back."""
     out = new_table_path(spark, "catalog")
-    return ingest.write_ingested(ingest.clean_catalog(_catalog(spark, data_dir)), out, out + "-quarantine")
+    return ingest.write_ingested(ingest.clean_catalog(_catalog(spark, data_dir)), out)
 
 
 def ingest_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queries table (one row per query id with text), written and read back."""
     out = new_table_path(spark, "queries")
-    return ingest.write_ingested(ingest.clean_queries(_queries(spark, data_dir)), out, out + "-quarantine")
+    return ingest.write_ingested(ingest.clean_queries(_queries(spark, data_dir)), out)
 
 
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request table (one row per request, URL split, validity marked), written and read back."""
     out = new_table_path(spark, "requests")
-    return ingest.write_ingested(ingest.clean_request_log(_log(spark, data_dir)), out, out + "-quarantine")
+    return ingest.write_ingested(ingest.clean_request_log(_log(spark, data_dir)), out)
 
 
 # --- catalog ----------------------------------------------------------------

@@ -2,9 +2,10 @@
 rows with a reason, collapse repeats, and write the clean tables searches
 and reports read.
 
-Each job returns ``(clean, quarantine)`` as lazily defined DataFrames; the
-``write_*`` helpers persist both and return the clean table as read back
-from storage, which is what downstream jobs consume.
+Each job returns the tagged rows (one per key, ``reason`` set for rows put
+aside); :func:`write_ingested` stores them in one pass, partitioned into
+clean and quarantined rows, and returns the clean table as read back from
+storage, which is what downstream jobs consume.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from vecrec.functions.endpoints import (
     is_valid_latency,
 )
 from vecrec.functions.vectors import vector_problem
-from vecrec.sources.tables import write_and_read_back, write_parquet
+from vecrec.session import exists
+from vecrec.sources.tables import write_parquet
 
 CATALOG_COLUMNS = ("row_id", "product_id", "name", "category", "price", "embedding")
 QUERY_COLUMNS = ("query_id", "query", "submitted_at")
@@ -52,61 +54,84 @@ REQUEST_COLUMNS = (
 
 @dataclass
 class Ingested:
-    clean: DataFrame
-    quarantine: DataFrame
+    """One row per key with the output ``columns`` and ``reason``.
+
+    ``reason`` is NULL for clean rows and names the problem for rows set
+    aside.  Copies share their key and their content, so collapsing repeats
+    before the split keeps exactly one row per key on either side.
+    """
+
+    tagged: DataFrame
+    columns: tuple[str, ...]
+
+    @property
+    def clean(self) -> DataFrame:
+        return self.tagged.where(F.col("reason").isNull()).select(*self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.tagged.where(F.col("reason").isNotNull())
 
 
 def clean_catalog(raw: DataFrame, dim: int = DEFAULT_DIM) -> Ingested:
-    """Valid products once each; invalid rows with ``reason`` set aside.
+    """Valid products once each; invalid rows tagged with ``reason``.
 
     Invalid reasons: ``null_embedding``, ``wrong_length``,
     ``non_finite_component``.  Zero vectors are valid.  Other columns are
     kept unchanged (odd categories and NaN prices stay).
     """
-    tagged = raw.withColumn("reason", vector_problem(F.col("embedding"), dim))
-    clean = tagged.where(F.col("reason").isNull()).select(*CATALOG_COLUMNS).dropDuplicates(["row_id"])
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return Ingested(clean, quarantine)
+    tagged = raw.select(*CATALOG_COLUMNS).dropDuplicates(["row_id"]).withColumn(
+        "reason", vector_problem(F.col("embedding"), dim)
+    )
+    return Ingested(tagged, CATALOG_COLUMNS)
 
 
 def clean_queries(raw: DataFrame) -> Ingested:
-    """One row per query_id with non-null text; null-text rows quarantined.
+    """One row per query_id; rows without text tagged ``null_query``.
 
     Text is kept byte for byte: empty and blank queries are legitimate input.
+    Redeliveries are exact copies, so a hash distinct over all columns is the
+    same as de-duplicating on query_id, and cheaper than keeping first values.
     """
-    has_text = F.col("query").isNotNull()
-    # redeliveries are exact copies: a hash distinct over all columns is the
-    # same as de-duplicating on query_id, and cheaper than keeping first values
-    clean = raw.where(has_text).select(*QUERY_COLUMNS).distinct()
-    quarantine = raw.where(~has_text).distinct().withColumn("reason", F.lit("null_query"))
-    return Ingested(clean, quarantine)
+    tagged = raw.select(*QUERY_COLUMNS).distinct().withColumn(
+        "reason", F.when(F.col("query").isNull(), F.lit("null_query"))
+    )
+    return Ingested(tagged, QUERY_COLUMNS)
 
 
 def clean_request_log(raw: DataFrame) -> Ingested:
     """One row per request_id with host, port, route and ``valid``.
 
-    Lines whose endpoint is not ``http://HOST:PORT/PATH`` are quarantined.
+    Lines whose endpoint is not ``http://HOST:PORT/PATH`` are tagged
+    ``malformed_endpoint``.  Re-shipped lines are exact copies, so a hash
+    distinct over all columns is the same as de-duplicating on request_id.
     """
-    ok = endpoint_ok(F.col("endpoint"))
-    # re-shipped lines are exact copies: a hash distinct over all columns is
-    # the same as de-duplicating on request_id, and cheaper
-    lines = raw.distinct()
-    clean = (
-        lines.where(ok)
+    tagged = (
+        raw.distinct()
         .withColumn("host", endpoint_host(F.col("endpoint")))
         .withColumn("port", endpoint_port(F.col("endpoint")))
         .withColumn("route", endpoint_route(F.col("endpoint")))
         .withColumn("valid", is_valid_latency(F.col("latency_s")))
-        .select(*REQUEST_COLUMNS)
+        .withColumn("reason", F.when(~endpoint_ok(F.col("endpoint")), F.lit("malformed_endpoint")))
     )
-    quarantine = lines.where(~ok).withColumn("reason", F.lit("malformed_endpoint"))
-    return Ingested(clean, quarantine)
+    return Ingested(tagged, REQUEST_COLUMNS)
 
 
-def write_ingested(ingested: Ingested, path: str, quarantine_path: str) -> DataFrame:
-    """Write the quarantine and the clean table; return the clean table as stored."""
-    write_parquet(ingested.quarantine, quarantine_path)
-    return write_and_read_back(ingested.clean.sparkSession, ingested.clean, path)
+def write_ingested(ingested: Ingested, path: str) -> DataFrame:
+    """Write clean and set-aside rows in one pass; return the clean table as stored.
+
+    The tagged rows are written once, partitioned by ``ingest_state`` (``clean`` or
+    ``quarantine``), so the input is read and de-duplicated only once.  The
+    clean table is ``path/ingest_state=clean``.
+    """
+    state = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    tagged = ingested.tagged.select(*ingested.columns, "reason").withColumn("ingest_state", state)
+    write_parquet(tagged, path, partition_by=("ingest_state",))
+    spark = ingested.tagged.sparkSession
+    schema = ingested.clean.schema
+    if not exists(spark, f"{path}/ingest_state=clean"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/ingest_state=clean")
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views) ------------------
