@@ -128,3 +128,19 @@ def test_broadcast_block_path_many_queries(spark):
     a = sorted((r["query"], r["rank"], r["row_id"]) for r in scan.collect())
     b = sorted((r["query"], r["rank"], r["row_id"]) for r in blocked.collect())
     assert a == b and len(a) == 90
+
+
+def test_cosine_columns(spark):
+    from vecrec.functions.vectors import cosine_distance, cosine_similarity, distance_to_similarity
+
+    df = spark.createDataFrame(
+        [([1.0, 0.0], [3.0, 4.0]), ([0.0, 0.0], [1.0, 1.0]), ([1.0, 2.0], [1.0, 2.0, 3.0])],
+        "a array<double>, b array<double>",
+    )
+    rows = df.select(
+        cosine_similarity(F.col("a"), F.col("b")).alias("s"),
+        distance_to_similarity(cosine_distance(F.col("a"), F.col("b"))).alias("back"),
+    ).collect()
+    assert rows[0]["s"] == pytest.approx(0.6) and rows[0]["back"] == pytest.approx(0.6)
+    assert rows[1]["s"] == 0.0  # a zero vector scores 0, not NaN
+    assert rows[2]["s"] is None  # unequal lengths are not comparable

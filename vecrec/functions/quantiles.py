@@ -90,11 +90,6 @@ class RankedValues:
         return picked.groupBy(*self.keys).pivot("name", list(names)).agg(F.first(self.value))
 
 
-def positioned(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
-    """``keys, value, pos``: each value's 1-based position within its group."""
-    return RankedValues(df, keys, value, partitions).positions()
-
-
 def _w(name: str, pos: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), pos.cast("long").alias("pos"))
 

@@ -241,9 +241,6 @@ def latency_served_within(log: DataFrame, percents: Sequence[int] = SERVED_WITHI
     )
 
 
-PHASES = ("connect", "processing", "waiting", "total")
-
-
 def connection_times(log: DataFrame) -> DataFrame:
     """Per run, endpoint and phase: min, mean, sd, median and max in milliseconds."""
     keys = ["run_id", "endpoint"]

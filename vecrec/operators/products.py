@@ -12,11 +12,6 @@ ATTRIBUTES = ("product_id", "name", "category", "price")
 MIN_PRICE = 20.0
 
 
-def with_problem(catalog: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Add ``reason``: why the row's vector cannot be searched, else NULL."""
-    return catalog.withColumn("reason", vector_problem(F.col("embedding"), dim))
-
-
 def valid_rows(catalog: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     """Rows whose embedding has exactly ``dim`` finite components.
 

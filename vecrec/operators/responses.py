@@ -18,9 +18,6 @@ from vecrec.operators import ann
 from vecrec.operators.products import ATTRIBUTES
 from vecrec.operators.recommend import distinct_queries, fan_out, text_counts, text_hits
 
-RESPONSE_COLUMNS = ("query_id", "route", "query", "num_results", "optimization", "results")
-
-
 def _service_rows(services: DataFrame, approximate: bool) -> list:
     cond = F.col("index_params").isNotNull() if approximate else F.col("index_params").isNull()
     return services.where(cond).select("route", "optimization", "top_k", "min_price", "overfetch").collect()

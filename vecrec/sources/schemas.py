@@ -7,7 +7,6 @@ Timestamps are wall-clock times without a time zone.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -98,17 +97,3 @@ TABLES = {
     "benchmark_runs": BENCHMARK_RUNS,
     "services": SERVICES,
 }
-
-# Structs inside a service response, in field order.
-RESULT_STRUCT = StructType(
-    [
-        StructField("product_id", StringType()),
-        StructField("name", StringType()),
-        StructField("category", StringType()),
-        StructField("price", DoubleType()),
-        StructField("similarity", DoubleType()),
-    ]
-)
-
-QUARANTINE_REASON = StructField("reason", StringType())
-VALID_FLAG = StructField("valid", BooleanType())
