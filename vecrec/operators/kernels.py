@@ -133,7 +133,7 @@ def add_cell_sums(dim: int):
         return pa.Table.from_arrays(
             [
                 pa.array([table.column("cell")[0].as_py()], pa.int32()),
-                pa.array([int(pc_sum(table.column("n")))], pa.int64()),
+                pa.array([int(np.asarray(table.column("n").to_numpy()).sum())], pa.int64()),
                 pa.array([sums], pa.list_(pa.float64())),
             ],
             names=["cell", "n", "s"],
@@ -142,10 +142,6 @@ def add_cell_sums(dim: int):
     return run
 
 
-def pc_sum(column) -> int:
-    return int(np.asarray(column.to_numpy()).sum())
-
-
 def assign_cells(centroids: np.ndarray, dim: int):
     """``mapInArrow`` function: each point's cell and its similarity to it."""
 
