@@ -48,3 +48,18 @@ def test_valid_requests_drop_failures_and_copies(spark):
     log = spark.createDataFrame(rows, "request_id long, latency_s double")
     got = sorted(r["request_id"] for r in latency.valid_requests(log, ["request_id"]).collect())
     assert got == [1, 3]
+
+
+def test_empty_inputs(spark, sf001):
+    from vecrec.operators.recommend import recommend_exact, short_result_report
+    from vecrec.sources.tables import read_table
+
+    queries = read_table(spark, sf001, "search_queries")
+    catalog = read_table(spark, sf001, "product_catalog")
+    assert recommend_exact(queries.limit(0), catalog).count() == 0
+    assert recommend_exact(queries, catalog.limit(0)).count() == 0
+    report = short_result_report(queries, catalog.limit(0))
+    n = queries.where("query IS NOT NULL").select("query_id").distinct().count()
+    assert report.count() == n and report.where("exact_results = 0 AND short").count() == n
+    log = read_table(spark, sf001, "request_log").limit(0)
+    assert latency.latency_summary(log).count() == 0
