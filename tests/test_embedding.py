@@ -27,3 +27,18 @@ def test_first_components_of_default_query():
 def test_null_text_gives_null(spark):
     df = spark.createDataFrame([(None,)], "query string")
     assert embed_texts(df).collect()[0]["query_embedding"] is None
+
+
+def test_pluggable_encoder_is_normalised(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("array<double>")
+    def char_counts(texts: pd.Series) -> pd.Series:
+        # a toy encoder made up for the test: counts of 'a', 'b' and other characters
+        return texts.map(lambda t: [float(t.count("a")), float(t.count("b")), float(len(t) - t.count("a") - t.count("b"))])
+
+    df = spark.createDataFrame([("aab",), ("",)], "query string")
+    rows = {r["query"]: r["query_embedding"] for r in embed_texts(df, dim=3, encoder=char_counts).collect()}
+    assert np.allclose(rows["aab"], np.array([2.0, 1.0, 0.0]) / np.sqrt(5.0))
+    assert rows[""] == [0.0, 0.0, 0.0]
