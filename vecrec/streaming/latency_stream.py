@@ -7,8 +7,10 @@ Each micro-batch:
    once however far apart they arrive, and late lines count like any other;
 2. stores the new requests as ``requests/batch_id=N``;
 3. recomputes the summary only for the (endpoint, concurrency) groups the
-   batch touched, from all stored requests of those groups, and writes the
-   new snapshot as ``summary/batch_id=N`` (untouched groups are carried over).
+   batch touched, from all stored requests of those groups (stored requests
+   are partitioned by a hash bucket of the group, so only touched buckets are
+   read), and writes the new snapshot as ``summary/batch_id=N`` (untouched
+   groups are carried over).
 
 Writes are keyed by batch id and progress is checkpointed, so a restart
 loses and repeats nothing and a replayed batch replaces its own output.
@@ -19,12 +21,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vecrec.operators.latency import latency_summary
 from vecrec.session import child_names, exists
 from vecrec.sources.tables import read_stream, write_parquet
 
 KEYS = ["endpoint", "concurrent_requests"]
+# Stored requests are partitioned by a hash bucket of the summary key, so a
+# batch re-reads only the buckets of the groups it touched.
+GROUP_BUCKETS = 64
 
 
 def _latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
@@ -49,9 +55,19 @@ def update_batch(base: str):
         if exists(spark, f"{base}/requests"):
             stored = spark.read.parquet(f"{base}/requests").where(F.col("batch_id") < batch_id)
             new = new.join(stored.select("request_id"), "request_id", "left_anti")
-        write_parquet(new, f"{base}/requests/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{base}/requests").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(f"{base}/requests/batch_id={batch_id}").select(*KEYS).distinct()
+        bucketed = new.withColumn("group_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(GROUP_BUCKETS)).cast("int"))
+        write_parquet(bucketed, f"{base}/requests/batch_id={batch_id}", ("group_bucket",))
+        # explicit schemas: a batch without new requests leaves no data files
+        batch_rows = spark.read.schema(bucketed.schema).parquet(f"{base}/requests/batch_id={batch_id}")
+        touched = batch_rows.select(*KEYS).distinct()
+        # at most GROUP_BUCKETS values: the stored folders of untouched buckets are never read
+        buckets = [r[0] for r in batch_rows.select("group_bucket").distinct().collect()]
+        stored = (
+            spark.read.schema(StructType(bucketed.schema.fields + [StructField("batch_id", IntegerType())]))
+            .parquet(f"{base}/requests")
+            .where((F.col("batch_id") <= batch_id) & F.col("group_bucket").isin(buckets))
+            .drop("batch_id", "group_bucket")
+        )
         fresh = latency_summary(stored.join(touched, KEYS, "left_semi"))
         previous = _latest_snapshot(spark, base, before=batch_id)
         if previous is not None:
