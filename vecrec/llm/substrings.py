@@ -22,7 +22,7 @@ DEPTH = 2
 #: Cells that one merging task holds.
 SHARD_CELLS = 1 << 25
 #: Text bytes of the documents that one task handles together.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def _compressed(cells: np.ndarray) -> bytes:
