@@ -84,6 +84,7 @@ def blocks(page: str | None) -> list[Block]:
         if tag in INLINE:
             if tag == "a":
                 link = 0 if m["end"] else 1
+                link_parts.append(" ")
             if tag == "br":
                 add(" ")
             continue
