@@ -61,10 +61,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its shard and place in a uniform shuffle over 40 shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    return shuffle_into_shards(read(spark, folder, "documents"), shards=40).select(
+    docs = read(spark, folder, "documents").select(
         "doc_id",
+        "text",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    return shuffle_into_shards(docs, shards=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

@@ -66,6 +66,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     parts = min(MAX_PARTS, shuffle_partitions(docs.sparkSession))
     blocks = math.ceil(parts / shards)
     drawn = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(parts)).cast("int"))
+    drawn = drawn.withColumn("_mark", F.xxhash64("text"))
     found = {r["_part"]: r["count"] for r in drawn.groupBy("_part").count().collect()}
     rows = [found.get(p, 0) for p in range(parts)]
     size = [sum(rows) // shards + (s < sum(rows) % shards) for s in range(shards)]
@@ -73,7 +74,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     ends = communication_matrix(rows, columns, seed).cumsum(axis=1).tolist()
     starts = [sum(columns[j - j % blocks : j]) for j in range(len(columns))]
 
-    order = [F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id"), F.crc32(F.col("text").cast("binary"))]
+    order = [F.xxhash64("doc_id", F.lit(seed + 1)), F.col("doc_id"), F.col("_mark")]
     rank = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
     dealt = drawn.withColumn("_rank", rank)
     limits = F.get(F.from_json(F.lit(str(ends)), "array<array<long>>"), F.col("_part"))
@@ -85,5 +86,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     return (
         dealt.withColumn("slot", slot + first)
         .withColumn("shard", F.floor(F.col("_block") / blocks).cast("int"))
-        .drop("_block")
+        .drop("_block", "_mark")
     )
