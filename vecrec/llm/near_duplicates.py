@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecrec.llm import hashing
@@ -21,6 +21,8 @@ from vecrec.llm.storage import shuffle_partitions, stored
 BANDS, ROWS = 32, 5
 #: Documents of one family that a task compares with each other.
 TILE = 128
+#: Bits of the filter that keeps texts without candidates from being shuffled.
+FILTER_BITS = 1 << 26
 #: Documents of a large family that join each of its tiles, on average.
 ANCHORS = 8
 
@@ -140,6 +142,24 @@ def _confirmed(groups: DataFrame, length: int, percent: int) -> DataFrame:
     return dealt.groupBy("task").applyInArrow(confirm, "a long, b long")
 
 
+def _perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` may be in ``ids(rep)``: all that are, and a few others.
+
+    A bitmap of hashed ids goes to every task. It never takes more than
+    ``FILTER_BITS``, and keeps most texts out of the join that follows.
+    """
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+
+    part, place = F.bitmap_bucket_number(slot("rep")), F.bitmap_bit_position(slot("rep"))
+    bitmaps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    place = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot("doc_id")) == F.col("part"))
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(docs.columns)
+
+
 def near_duplicates(
     docs: DataFrame, length: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -177,7 +197,7 @@ def near_duplicates(
 
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("size"))
     families = families.join(sizes, "family").withColumn("draw", F.xxhash64("rep", F.lit(7)))
-    named = texts.join(families, F.col("doc_id") == F.col("rep")).drop("doc_id")
+    named = _perhaps_among(texts, families).join(families, F.col("doc_id") == F.col("rep")).drop("doc_id")
     named = stored(named, "families")
     anchor = (F.col("tiles") > 1) & (F.pmod("draw", "size") < ANCHORS)
     own = F.pmod(F.xxhash64("rep"), "tiles").cast("int")
