@@ -6,10 +6,12 @@ over those matches gives the segmentation with the highest total score.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -21,10 +23,27 @@ from pyspark.sql.pandas.functions import arrow_udf
 SPACE = "▁"
 #: Stands for a space mark that is itself part of a text; no text can hold it.
 _LITERAL = "\udc81"
+#: Score of a character without a piece: below any sum of piece scores in a word.
+MISSING = -1e12
 #: Segmented words that a task remembers.
 REMEMBERED = 1 << 18
 
 
+class _Segmented(dict):
+    """Ids by word, without the space mark before it; segments what it does not know."""
+
+    def __init__(self, segment: Callable[[str], tuple[int, ...]]):
+        self.segment = segment
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.segment(SPACE + word)
+        if len(word) < 64:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 @dataclass
 class PieceModel:
     """The pieces of a SentencePiece model: text, score and id, and the ids of the 256 byte pieces."""
@@ -32,7 +51,10 @@ class PieceModel:
     pieces: list[tuple[str, float, int]]
     bytes_: list[int]
     _automaton: object = field(default=None, repr=False)
-    _known: dict[str, array] = field(default_factory=dict, repr=False)
+    _letters: frozenset[str] = field(default=frozenset(), repr=False)
+
+    def __post_init__(self) -> None:
+        self._known = _Segmented(self.segment)
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -51,61 +73,59 @@ class PieceModel:
         return cls(pieces, bytes_)
 
     def __getstate__(self) -> dict:
-        return {"pieces": self.pieces, "bytes_": self.bytes_, "_automaton": None, "_known": {}}
+        return {"pieces": self.pieces, "bytes_": self.bytes_}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__init__(**state)
 
-    def _built(self) -> ahocorasick.Automaton:
+    def _build(self) -> None:
         automaton = ahocorasick.Automaton()
         for text, score, i in self.pieces:
             automaton.add_word(text, (len(text), score, i))
         automaton.make_automaton()
-        return automaton
+        self._automaton, self._letters = automaton, frozenset(text for text, _, _ in self.pieces if len(text) == 1)
 
-    def segment(self, word: str) -> array:
+    def segment(self, word: str) -> tuple[int, ...]:
         """Ids of the best segmentation; a character without a piece becomes its UTF-8 bytes.
 
         The automaton reports the pieces ending at each position, longest
         first; of equal scores the first wins.
         """
         if self._automaton is None:
-            self._automaton = self._built()
-        size, missing = len(word), -1e12
-        best, back = [0.0] + [None] * size, [None] * (size + 1)
-        done = 0
-        for end, (length, score, i) in self._automaton.iter(word):
-            while done < end:
+            self._build()
+        size = len(word)
+        best, back = [0.0] + [-math.inf] * size, [None] * size
+        done = size if self._letters.issuperset(word) else 0
+        for end, piece in self._automaton.iter(word):
+            while done < end:  # a character that no piece covers
                 done += 1
-                if best[done] is None:
-                    best[done] = best[done - 1] + missing
-            total = best[end + 1 - length] + score
-            if best[end + 1] is None or total > best[end + 1]:
-                best[end + 1], back[end + 1] = total, (length, i)
+                if best[done] == -math.inf:
+                    best[done] = best[done - 1] + MISSING
+            total = best[end + 1 - piece[0]] + piece[1]
+            if total > best[end + 1]:
+                best[end + 1], back[end] = total, piece
         out, at = [], size
         while at:
-            if back[at] is None:
+            piece = back[at - 1]
+            if piece is None:
                 char = word[at - 1].replace(_LITERAL, SPACE)
                 out.extend(self.bytes_[b] for b in reversed(char.encode("utf-8", "surrogatepass")))
                 at -= 1
             else:
-                out.append(back[at][1])
-                at -= back[at][0]
-        return array("i", reversed(out))
+                out.append(piece[2])
+                at -= piece[0]
+        return tuple(reversed(out))
 
     def encode(self, text: str) -> array:
         """Ids of a whole text.  No piece spans two words, so words are segmented one by one."""
-        out, known = array("i"), self._known
         if not text:
-            return out
-        marked = SPACE + text.replace(SPACE, _LITERAL).replace(" ", SPACE)
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+$", marked):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.segment(word)
-                if len(word) < 64:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[word] = ids
-            out.extend(ids)
-        return out
+            return array("i")
+        if SPACE in text:
+            text = text.replace(SPACE, _LITERAL)
+        words = text.split(" ")
+        if "" in words:  # further spaces belong to the word after them
+            words = [w[1:] for w in re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))]
+        return array("i", chain.from_iterable(map(self._known.__getitem__, words)))
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id stands for."""
