@@ -36,7 +36,7 @@ def _templates(tokens: Column) -> Column:
 
     whole = F.array(F.xxhash64(F.lit(PARTS), tokens))
     found = F.when(count >= LEAST_TOKENS, F.array(*[without(p) for p in range(PARTS)])).otherwise(whole)
-    return F.struct(leaf.alias("leaf"), F.when(count >= SHORTEST, found).alias("keys"))
+    return F.struct(F.struct(count, leaf.alias("id")).alias("leaf"), F.when(count >= SHORTEST, found).alias("keys"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread: float = MIN_SPREAD) -> DataFrame:
@@ -46,9 +46,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread:
     tokens.  Fields with digits are wildcards, and one third of the remaining
     tokens may vary, so ``Posted by Anna`` and ``Posted by Tom`` lines meet in
     one template.  Copies of a document are no boilerplate: documents count
-    as unrelated only if their sets of tree leaves differ in the smallest
-    leaf, and unrelated documents must make up ``min_spread`` of all those
-    that have the template.
+    as unrelated only if their longest lines fall into different leaves of the
+    tree, and there must be ``min_spread`` times as many such leaves as
+    documents that have the template.
 
     Returns the input columns with the shorter ``text``, plus ``n_lines`` and
     ``n_dropped`` (existing columns of these names are replaced).  Blank lines
@@ -59,7 +59,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread:
     lines = F.split("text", "\n", -1)
     parsed = F.transform(F.transform(lines, _tokens), _templates)
     found = docs.where("doc_id IS NOT NULL").select("doc_id", parsed.alias("lines"))
-    found = found.select("doc_id", F.array_min("lines.leaf").alias("kind"), F.posexplode("lines").alias("at", "line"))
+    found = found.select("doc_id", F.array_max("lines.leaf")["id"].alias("kind"), F.posexplode("lines").alias("at", "line"))
     found = stored(found.select("doc_id", "kind", "at", F.explode("line.keys").alias("key")), "line-templates")
 
     kinds = found.groupBy("key", "kind").agg(F.count_distinct("doc_id").alias("n"))
