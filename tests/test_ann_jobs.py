@@ -49,7 +49,7 @@ def test_train_cells_job_laws(spark, data_dir):
     x = np.array([r[0] for r in pts])
     cent = np.array([r["centroid"] for r in cells])
     members = np.array([r["members"] for r in cells])
-    assert len(cells) <= 64 and (members >= 1).all() and members.sum() == len(x)
+    assert len(cells) == min(64, len(x)) and (members >= 1).all() and members.sum() == len(x)
     assert [r["cell"] for r in cells] == list(range(len(cells)))
     sims = x @ cent.T
     own = sims.argmax(axis=1)

@@ -1,10 +1,13 @@
 """Search semantics on small hand-made catalogs (vectors of 2 components)."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vecrec.operators.products import price_passes, valid_rows
+from vecrec.operators.recommend import recommend_exact, recommend_text
 from vecrec.operators.search import exact_top_k, first_k_passing
+from vecrec.sources.tables import read_table
 
 # row_id, embedding, price; similarity to the query [1, 0] in the comment.
 TINY = [
@@ -144,3 +147,26 @@ def test_cosine_columns(spark):
     assert rows[0]["s"] == pytest.approx(0.6) and rows[0]["back"] == pytest.approx(0.6)
     assert rows[1]["s"] == 0.0  # a zero vector scores 0, not NaN
     assert rows[2]["s"] is None  # unequal lengths are not comparable
+
+
+def test_copy_alone_in_a_partition_is_listed_once(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(40, 384))
+    rows = [(i, f"prod_{i:06d}", "n", "home", 50.0, vectors[i].tolist()) for i in range(40)]
+    schema = "row_id long, product_id string, name string, category string, price double, embedding array<double>"
+    copies = spark.createDataFrame(rows, schema).coalesce(1)
+    for i in range(6):
+        copies = copies.union(spark.createDataFrame([rows[i]], schema).coalesce(1))
+    queries = spark.createDataFrame([(q, f"text {q}") for q in range(60)], "query_id long, query string")
+    in_place = recommend_exact(queries, copies, k=10)
+    blocked = recommend_exact(queries, copies, k=10, slices=3, blocks=2)
+    order = ["query_id", "rank"]
+    listed = [tuple(r) for r in in_place.select(*order, "row_id").orderBy(*order).collect()]
+    assert len({(q, r) for q, _, r in listed}) == len(listed) == 600
+    assert listed == [tuple(r) for r in blocked.select(*order, "row_id").orderBy(*order).collect()]
+
+
+def test_default_query_moves_no_vectors(spark, sf001):
+    plan = recommend_text(read_table(spark, sf001, "product_catalog"))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line and "embedding" in line]
+    assert "FlatMapCoGroups" not in plan and not moved

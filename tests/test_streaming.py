@@ -5,6 +5,7 @@ import pytest
 from tests.compare import assert_match
 from vecrec.operators.latency import latency_summary
 from vecrec.operators.recommend import recommend_exact
+from vecrec.plans import jobs
 from vecrec.sources.tables import read_table
 from vecrec.streaming import latency_stream, recommend_stream
 
@@ -52,3 +53,32 @@ def test_latency_stream_counts_copies_once(spark, sf001, tmp_path):
     got = latency_stream.current_summary(spark, base).toPandas()
     want = latency_summary(log).toPandas()
     assert_match(got, want, ("endpoint", "concurrent_requests"))
+
+
+def _as_folder(df, data_dir, name, parts):
+    df.repartition(parts).write.parquet(f"{data_dir}/{name}.parquet")
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    data_dir = str(tmp_path / "tables")
+    for name, parts in (("search_queries", 3), ("product_catalog", 2), ("request_log", 3)):
+        _as_folder(read_table(spark, sf001, name), data_dir, name, parts)
+    got = jobs.recommend_stream_job(spark, data_dir).toPandas()
+    assert_match(got, jobs.recommend_exact(spark, sf001).toPandas(), ("query_id", "rank"), tie_col="similarity")
+    got = jobs.latency_summary_stream_job(spark, data_dir).toPandas()
+    assert_match(got, jobs.latency_summary(spark, sf001).toPandas(), ("endpoint", "concurrent_requests"))
+
+
+def test_streams_go_on_after_a_stop_during_the_first_write(spark, sf001, tmp_path):
+    queries, catalog = read_table(spark, sf001, "search_queries").limit(50), read_table(spark, sf001, "product_catalog")
+    base = tmp_path / "answers"
+    (base / "seen" / "_temporary").mkdir(parents=True)  # what an interrupted first write leaves
+    recommend_stream.answer_batch(catalog, str(base), False)(queries, 0)
+    assert recommend_stream.results(spark, str(base)).count() > 0
+
+    log = read_table(spark, sf001, "request_log")
+    base = str(tmp_path / "summary")
+    latency_stream.update_batch(base)(log.limit(0), 0)  # an empty first file
+    latency_stream.update_batch(base)(log, 1)
+    got = latency_stream.current_summary(spark, base).toPandas()
+    assert_match(got, latency_summary(log).toPandas(), ("endpoint", "concurrent_requests"))

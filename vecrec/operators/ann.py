@@ -52,7 +52,7 @@ from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, fan_out
 from vecrec.operators.search import BLOCK_ROWS, SLICE_ROWS, cogroup_score, first_k_passing, top_k
 
 CELLS = 64
-MAX_ITER = 100
+MAX_ITER = 1000
 TOL = 1e-12
 CANDIDATE_FACTOR = 10
 MIN_CANDIDATES = 200
@@ -118,9 +118,8 @@ def spherical_kmeans(
     Starts from the ``c`` points with the smallest seeded hash of row_id and
     alternates assignment and re-centring until the centroids stop moving.
     An empty cell is re-seeded with the point that fits its own cell worst;
-    when every point already coincides with a centroid (repeated directions)
-    the empty cell is dropped.  ``c`` is therefore at most the number of
-    distinct directions.
+    when every point already coincides with a centroid (repeated directions),
+    the cell shares the centroid of the fullest one and takes one of its points.
     """
     n_points = points.count()
     c = max(1, min(c, n_points))
@@ -131,6 +130,7 @@ def spherical_kmeans(
         .collect()
     )
     centroids = np.array([r[0] for r in seeds], dtype=np.float64)
+    wanted = c
     for _ in range(max_iter):
         counts, sums = _cell_sums(points, centroids, dim)
         empty = np.nonzero(counts == 0)[0]
@@ -160,7 +160,13 @@ def spherical_kmeans(
         centroids = new
         if moved < TOL:
             break
+    else:
+        raise RuntimeError(f"the cells have not settled after {max_iter} passes; raise max_iter")
     counts, _ = _cell_sums(points, centroids, dim)
+    for _ in range(min(wanted, n_points) - len(centroids)):
+        fullest = int(np.argmax(counts))
+        counts[fullest] -= 1
+        centroids, counts = np.vstack([centroids, centroids[fullest]]), np.append(counts, 1)
     return centroids, counts
 
 

@@ -88,15 +88,18 @@ def category_members(catalog: DataFrame) -> DataFrame:
 
 
 def write_category_index(catalog: DataFrame, path: str) -> None:
-    """Store the long form partitioned by category, sorted by row_id within.
+    """Store the long form in one folder per category, sorted by row_id within.
 
-    Readers filtering on a category read only its folder (partition
-    pruning), and no category is ever gathered into one row or task.
+    The folder column ``category_key`` is the category with a leading ``=``,
+    or ``null``: a folder name can hold neither null nor the empty string. The
+    files keep ``category`` itself. Readers filtering on the key read only its
+    folder, and no category is ever gathered into one row or task.
     """
-    members = category_members(catalog).withColumn("_cat", F.coalesce(F.col("category"), F.lit("__null__")))
-    members.repartitionByRange("_cat", "row_id").sortWithinPartitions("_cat", "row_id").drop(
-        "_cat"
-    ).write.mode("overwrite").partitionBy("category").parquet(path)
+    key = F.coalesce(F.concat(F.lit("="), "category"), F.lit("null"))
+    members = category_members(catalog).withColumn("category_key", key)
+    members.repartitionByRange("category_key", "row_id").sortWithinPartitions("category_key", "row_id").write.mode(
+        "overwrite"
+    ).partitionBy("category_key").parquet(path)
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views) ------------------

@@ -131,7 +131,8 @@ def write_documents(responses: DataFrame, path: str) -> DataFrame:
     from vecrec.sources.tables import write_and_read_back
 
     stored = write_and_read_back(responses.sparkSession, responses, f"{path}/responses")
-    response_documents(stored).write.mode("overwrite").partitionBy("route").json(f"{path}/documents")
+    documents = response_documents(stored).select("route", "document")
+    documents.write.mode("overwrite").partitionBy("route").text(f"{path}/documents")
     return stored
 
 

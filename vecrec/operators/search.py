@@ -191,19 +191,15 @@ def rank_window(key_cols: Sequence[str]) -> Window:
 def top_k(scored: DataFrame, k: int, key_cols: Sequence[str] = ("query",)) -> DataFrame:
     """Keep each key's ``k`` best rows with their ``rank`` 1..k.
 
-    Identical candidates (the same product found through two copies) share
-    a dense rank and collapse to one; the second window keeps the first
-    partitioning, so no further shuffle is added.
+    A product found through several copies counts once, with its highest
+    similarity: copies scored in different batches can differ in the last bit.
+    Both windows use one shuffle by key.
     """
     key_cols = list(key_cols)
-    dense = scored.withColumn("_dr", F.dense_rank().over(rank_window(key_cols))).where(F.col("_dr") <= k)
-    once = Window.partitionBy(*key_cols, "_dr").orderBy(F.desc("similarity"), F.desc("row_id"))
-    return (
-        dense.withColumn("_n", F.row_number().over(once))
-        .where(F.col("_n") == 1)
-        .withColumn("rank", F.col("_dr").cast("int"))
-        .drop("_dr", "_n")
-    )
+    copies = Window.partitionBy(*key_cols, "row_id").orderBy(F.desc("similarity"))
+    once = scored.repartition(*key_cols).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    ranked = once.drop("_copy").withColumn("rank", F.row_number().over(rank_window(key_cols)))
+    return ranked.where(F.col("rank") <= k)
 
 
 def exact_top_k(

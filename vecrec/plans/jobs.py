@@ -16,7 +16,7 @@ from vecrec.operators import ann, catalog_reports, latency, recommend, responses
 from vecrec.operators.products import products_above_price, unit_vectors
 from vecrec.session import files_fingerprint, new_table_path, shared_dir
 from vecrec.sources import ingest
-from vecrec.sources.tables import read_table, table_path, write_and_read_back, write_parquet
+from vecrec.sources.tables import read_table, stream_source, table_path, write_and_read_back, write_parquet
 from vecrec.streaming import latency_stream, recommend_stream
 
 
@@ -181,27 +181,28 @@ def ann_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_table_path(spark, "recommend-stream")
-    return recommend_stream.run_to_completion(
-        spark, data_dir, _catalog(spark, data_dir), base, file_glob="search_queries.parquet"
-    )
+    source, file_glob = stream_source(spark, data_dir, "search_queries")
+    return recommend_stream.run_to_completion(spark, source, _catalog(spark, data_dir), base, file_glob=file_glob)
 
 
 def recommend_ann_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_table_path(spark, "recommend-ann-stream")
+    source, file_glob = stream_source(spark, data_dir, "search_queries")
     return recommend_stream.run_to_completion(
         spark,
-        data_dir,
+        source,
         _catalog(spark, data_dir),
         base,
         approximate=True,
-        file_glob="search_queries.parquet",
+        file_glob=file_glob,
         index=_index(spark, data_dir),
     )
 
 
 def latency_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_table_path(spark, "latency-stream")
-    return latency_stream.run_to_completion(spark, data_dir, base, file_glob="request_log.parquet")
+    source, file_glob = stream_source(spark, data_dir, "request_log")
+    return latency_stream.run_to_completion(spark, source, base, file_glob=file_glob)
 
 
 # --- load-test reports ------------------------------------------------------

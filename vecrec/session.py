@@ -49,6 +49,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it is missing)."""
     fs, jpath = _filesystem(spark, path)

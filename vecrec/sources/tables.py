@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecrec.session import is_folder
 from vecrec.sources.schemas import PRODUCT_CATALOG, TABLES
 
 
@@ -32,6 +33,17 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where to stream table ``name`` of a data folder from: a folder and a file-name filter.
+
+    A table stored as a folder of part files is streamed from that folder. A
+    single file is found by its name in the data folder, as streams read
+    folders only.
+    """
+    path = table_path(root, name)
+    return (path, None) if is_folder(spark, path) else (root, f"{name}.parquet")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
     writer = df.write.mode("overwrite")

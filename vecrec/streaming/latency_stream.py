@@ -31,6 +31,10 @@ KEYS = ["endpoint", "concurrent_requests"]
 # Stored requests are partitioned by a hash bucket of the summary key, so a
 # batch re-reads only the buckets of the groups it touched.
 GROUP_BUCKETS = 64
+SUMMARY = (
+    "endpoint string, concurrent_requests int, total_requests long, mean_latency double, "
+    "median_latency double, min_latency double, max_latency double, throughput double"
+)
 
 
 def _latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
@@ -43,7 +47,7 @@ def _latest_snapshot(spark: SparkSession, base: str, before: int | None = None)
     ids = [i for i in ids if before is None or i < before]
     if not ids:
         return None
-    return spark.read.parquet(f"{base}/summary/batch_id={ids[-1]}")
+    return spark.read.schema(SUMMARY).parquet(f"{base}/summary/batch_id={ids[-1]}")
 
 
 def update_batch(base: str):
@@ -53,8 +57,9 @@ def update_batch(base: str):
         spark = batch.sparkSession
         new = batch.dropDuplicates(["request_id"])
         if exists(spark, f"{base}/requests"):
-            stored = spark.read.parquet(f"{base}/requests").where(F.col("batch_id") < batch_id)
-            new = new.join(stored.select("request_id"), "request_id", "left_anti")
+            # a declared schema: the folder may exist without data files
+            known = spark.read.schema("request_id long, batch_id int").parquet(f"{base}/requests")
+            new = new.join(known.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
         bucketed = new.withColumn("group_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(GROUP_BUCKETS)).cast("int"))
         write_parquet(bucketed, f"{base}/requests/batch_id={batch_id}", ("group_bucket",))
         # explicit schemas: a batch without new requests leaves no data files
@@ -96,11 +101,7 @@ def start(
 def current_summary(spark: SparkSession, base: str) -> DataFrame:
     snap = _latest_snapshot(spark, base)
     if snap is None:
-        return spark.createDataFrame(
-            [],
-            "endpoint string, concurrent_requests int, total_requests long, mean_latency double, "
-            "median_latency double, min_latency double, max_latency double, throughput double",
-        )
+        return spark.createDataFrame([], SUMMARY)
     return snap
 
 

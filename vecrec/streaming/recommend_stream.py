@@ -27,6 +27,12 @@ from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, recomme
 from vecrec.session import exists
 from vecrec.sources.tables import read_stream, write_parquet
 
+SEEN = "query_id long, batch_id int"
+ANSWERS = (
+    "query_id long, rank int, row_id long, product_id string, name string, "
+    "category string, price double, similarity double"
+)
+
 
 def prepare_catalog(catalog: DataFrame, path: str, approximate: bool = False, dim: int = DEFAULT_DIM):
     """Store the search side once; returns what each batch searches against."""
@@ -47,7 +53,8 @@ def answer_batch(prepared, base: str, approximate: bool, dim: int = DEFAULT_DIM)
         spark = batch.sparkSession
         queries = distinct_queries(batch)
         if exists(spark, f"{base}/seen"):
-            seen = spark.read.parquet(f"{base}/seen").where(F.col("batch_id") < batch_id)
+            # a declared schema: after a stop during the first write the folder exists without data files
+            seen = spark.read.schema(SEEN).parquet(f"{base}/seen").where(F.col("batch_id") < batch_id)
             queries = queries.join(seen.select("query_id"), "query_id", "left_anti")
         if approximate:
             res = ann.recommend_ann(queries, None, index=prepared, dim=dim)
@@ -91,12 +98,8 @@ def start(
 def results(spark: SparkSession, base: str) -> DataFrame:
     """Every answer written so far."""
     if not exists(spark, f"{base}/results"):
-        return spark.createDataFrame(
-            [],
-            "query_id long, rank int, row_id long, product_id string, name string, "
-            "category string, price double, similarity double",
-        )
-    return spark.read.parquet(f"{base}/results").select(*RESULT_COLUMNS)
+        return spark.createDataFrame([], ANSWERS)
+    return spark.read.schema(ANSWERS).parquet(f"{base}/results").select(*RESULT_COLUMNS)
 
 
 def run_to_completion(
