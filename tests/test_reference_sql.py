@@ -38,6 +38,7 @@ JOBS = {
     "failure_reasons": jobs.failure_reasons,
     "latency_samples": jobs.latency_samples,
     "concurrency_scaling": jobs.concurrency_scaling,
+    "load_test_review": jobs.load_test_review,
 }
 
 RANKED = {"exact_top_k", "recommend_exact", "recommend_default_query", "recommend_exact_overfetch", "recommend_stream"}

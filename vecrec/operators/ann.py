@@ -26,7 +26,7 @@ cell, so only ``c`` centroids ever reach the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from vecrec.functions.embedding import DEFAULT_DIM, embed_text_set
 from vecrec.functions.vectors import is_zero_vector, with_unit_vector
 from vecrec.operators.kernels import (
     add_cell_sums,
     assign_cells,
+    attach_cells,
     cell_partial_sums,
     probe_cells,
     probe_mask,
@@ -49,19 +50,27 @@ from vecrec.operators.kernels import (
 )
 from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, price_passes, valid_products
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, fan_out, text_counts
-from vecrec.operators.search import BLOCK_ROWS, SLICE_ROWS, cogroup_score, first_k_passing, top_k
+from vecrec.operators.search import (
+    BLOCK_ROWS,
+    SLICE_ROWS,
+    cogroup_score,
+    exact_top_k,
+    first_k_passing,
+    top_k,
+)
 
 CELLS = 64
 MAX_ITER = 1000
 TOL = 1e-12
 CANDIDATE_FACTOR = 10
 MIN_CANDIDATES = 200
-# Share of the indexed catalog a query's probed cells must hold.  Query
-# vectors here are hash-derived random directions, which sit far from every
-# cell; on the sample catalogs recall@20 reaches 0.9 only once about a third
-# of the catalog is scored (0.93 at 0.34, 0.96 at 0.42 with 64 cells).
-# Tune it per catalog with the recall report.
-PROBE_FRACTION = 0.4
+# A new index is searched exactly for TRIALS random directions.  How far a
+# search must probe to find RECALL_GOAL of their TRIAL_DEPTH nearest products
+# becomes its default effort.  Random directions lie far from every cell, so
+# queries that resemble products need less.
+RECALL_GOAL = 0.95
+TRIALS = 64
+TRIAL_DEPTH = 20
 
 
 @dataclass
@@ -70,7 +79,8 @@ class CellIndex:
 
     ``centroids``: ``(c, dim)`` unit vectors; ``members``: products per cell;
     ``products``: valid non-zero products with ``cell`` and payload;
-    ``zeros``: valid zero-vector products with payload.
+    ``zeros``: valid zero-vector products with payload;
+    ``probe_fraction``: share of the products that a search looks at by default.
     """
 
     centroids: np.ndarray
@@ -78,11 +88,12 @@ class CellIndex:
     products: DataFrame
     zeros: DataFrame
     dim: int
+    probe_fraction: float = 1.0
 
     def cells_table(self) -> DataFrame:
         spark = self.products.sparkSession
-        rows = [(i, [float(x) for x in self.centroids[i]], int(self.members[i])) for i in range(len(self.members))]
-        return spark.createDataFrame(rows, "cell int, centroid array<double>, members long")
+        rows = [(i, [float(x) for x in self.centroids[i]], int(self.members[i]), self.probe_fraction) for i in range(len(self.members))]
+        return spark.createDataFrame(rows, "cell int, centroid array<double>, members long, probe_fraction double")
 
 
 def unit_directions(catalog: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
@@ -195,9 +206,38 @@ def build_cell_index(
     points = with_unit_vector(prods.where(~zero), "embedding", "unit_embedding").select("row_id", "unit_embedding")
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     centroids, counts = spherical_kmeans(points, c, dim, seed=seed)
-    cells = _assignments(points, centroids, dim).select("row_id", "cell")
-    indexed = prods.where(~zero).join(cells, "row_id")
-    return CellIndex(centroids, counts, indexed, prods.where(zero), dim)
+    points.unpersist()
+    schema = StructType([*prods.schema.fields, StructField("cell", IntegerType())])
+    indexed = prods.where(~zero).mapInArrow(attach_cells(centroids, dim), schema)
+    index = CellIndex(centroids, counts, indexed, prods.where(zero), dim)
+    directions = np.random.default_rng(seed).standard_normal((TRIALS, dim))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    trials = catalog.sparkSession.createDataFrame(
+        [(str(i), d.tolist()) for i, d in enumerate(directions)], "query string, query_embedding array<double>"
+    )
+    return replace(index, probe_fraction=sufficient_candidates(index, trials) / max(1, int(counts.sum())))
+
+
+def sufficient_candidates(
+    index: CellIndex, trials: DataFrame, n: int = TRIAL_DEPTH, recall: float = RECALL_GOAL
+) -> int:
+    """Candidates per query with which a search finds ``recall`` of the ``n`` nearest products.
+
+    ``trials(query, query_embedding)`` is a small set of queries, at most one
+    broadcast block, that is searched exactly.  A search finds a product once
+    it probes as far as the product's cell, so what a product costs is the
+    members of all cells up to that one.
+    """
+    hits = exact_top_k(trials, index.products, n, ["query"], ["cell"], index.dim).select("query", "cell").collect()
+    if not hits:
+        return 0
+    table = trials.toArrow()
+    row = {query: i for i, query in enumerate(table["query"].to_pylist())}
+    order = np.argsort(-(to_matrix(table["query_embedding"], index.dim) @ index.centroids.T), axis=1, kind="stable")
+    reach = np.cumsum(index.members[order], axis=1)
+    place = np.argsort(order, axis=1)
+    costs = [reach[row[h["query"]], place[row[h["query"]], h["cell"]]] for h in hits]
+    return int(np.quantile(costs, recall, method="higher"))
 
 
 def save_cell_index(index: CellIndex, path: str) -> CellIndex:
@@ -223,9 +263,8 @@ def load_cell_index(spark, path: str, dim: int = DEFAULT_DIM) -> CellIndex:
     cells = spark.read.parquet(f"{path}/cells").orderBy("cell").collect()
     centroids = np.array([r["centroid"] for r in cells], dtype=np.float64)
     members = np.array([r["members"] for r in cells], dtype=np.int64)
-    return CellIndex(
-        centroids, members, spark.read.parquet(f"{path}/products"), spark.read.parquet(f"{path}/zeros"), dim
-    )
+    products, zeros = spark.read.parquet(f"{path}/products"), spark.read.parquet(f"{path}/zeros")
+    return CellIndex(centroids, members, products, zeros, dim, cells[0]["probe_fraction"])
 
 
 def search_cells(
@@ -235,7 +274,7 @@ def search_cells(
     key_cols: tuple[str, ...] = ("query",),
     payload: tuple[str, ...] = (),
     candidates: int | None = None,
-    probe_fraction: float = PROBE_FRACTION,
+    probe_fraction: float | None = None,
     min_probe: int = 1,
     slice_rows: int = SLICE_ROWS,
     block_rows: int = BLOCK_ROWS,
@@ -243,13 +282,13 @@ def search_cells(
     """About the ``n`` nearest products per query: ``keys, rank, row_id, similarity, payload``.
 
     Each query probes cells, best centroid first, until they hold at least
-    ``candidates`` products (default: the largest of ``10 n``, 200 and
-    ``probe_fraction`` of the indexed catalog).
+    ``candidates`` products.  The default is the largest of ``10 n``, 200 and
+    ``probe_fraction`` of the indexed catalog, which the index itself names
+    unless it is given here.
     """
     key = key_cols[0]
-    budget = candidates or max(
-        CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(probe_fraction * int(index.members.sum()))
-    )
+    share = index.probe_fraction if probe_fraction is None else probe_fraction
+    budget = candidates or max(CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(share * int(index.members.sum())))
     n_queries = query_vecs.count()
     if n_queries <= block_rows:
         cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
@@ -307,7 +346,7 @@ def _probe_blocked(
     cogrouped (cell, sub-slice, query block) groups."""
     probes = query_vecs.select(key, "query_embedding").mapInArrow(
         probe_cells(index.centroids, index.members, budget, min_probe, key, index.dim),
-        f"{key} string, cell int",
+        StructType([query_vecs.schema[key], StructField("cell", IntegerType())]),
     )
     subs = [max(1, math.ceil(int(m) / slice_rows)) for m in index.members]
     n_sub = F.element_at(F.array(*[F.lit(s) for s in subs]), F.col("cell") + 1)
@@ -329,13 +368,17 @@ def ann_neighbours(
     index: CellIndex | None = None,
     c: int = CELLS,
     dim: int = DEFAULT_DIM,
+    candidates: int | None = None,
 ) -> DataFrame:
-    """Per query id: about the ``n`` nearest valid products through the cell index."""
+    """Per query id: about the ``n`` nearest valid products through the cell index.
+
+    ``candidates`` is the search effort: products scored per query.
+    """
     index = index or build_cell_index(catalog, c, dim)
     q = distinct_queries(queries)
     counts = text_counts(q)
     vecs = embed_text_set(counts, dim)
-    hits = search_cells(index, vecs, n, ("query",)).select("query", "rank", "row_id", "similarity")
+    hits = search_cells(index, vecs, n, ("query",), candidates=candidates).select("query", "rank", "row_id", "similarity")
     return fan_out(q, hits, counts).select("query_id", "rank", "row_id", "similarity")
 
 
@@ -348,13 +391,17 @@ def recommend_ann(
     index: CellIndex | None = None,
     c: int = CELLS,
     dim: int = DEFAULT_DIM,
+    candidates: int | None = None,
 ) -> DataFrame:
-    """Approximate service: ``overfetch * k`` candidates, price filter, first ``k``."""
+    """Approximate service: the best ``overfetch * k``, price filter, first ``k``.
+
+    ``candidates`` is the search effort: products scored per query.
+    """
     index = index or build_cell_index(catalog, c, dim)
     q = distinct_queries(queries)
     counts = text_counts(q)
     vecs = embed_text_set(counts, dim)
-    hits = search_cells(index, vecs, overfetch * k, ("query",), ATTRIBUTES)
+    hits = search_cells(index, vecs, overfetch * k, ("query",), ATTRIBUTES, candidates)
     kept = first_k_passing(hits, price_passes(F.col("price"), min_price), k, ["query"])
     return fan_out(q, kept, counts).select(*RESULT_COLUMNS)
 

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PRODUCT_CHUNK = 2_048
+#: Scores that a kernel holds at once.
+MAX_SCORES = 1 << 23
 
 
 def to_matrix(column: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
@@ -63,8 +65,9 @@ def cell_kernel(
             kk = min(k, n)
             best_s = np.empty((m, 0))
             best_i = np.empty((m, 0), dtype=np.int64)
-            for start in range(0, n, product_chunk):
-                stop = min(n, start + product_chunk)
+            chunk = max(1, min(product_chunk, MAX_SCORES // m))
+            for start in range(0, n, chunk):
+                stop = min(n, start + chunk)
                 sims = (qv @ vecs[start:stop].T) * inv[start:stop]
                 width = stop - start
                 if width > kk:
@@ -159,6 +162,19 @@ def assign_cells(centroids: np.ndarray, dim: int):
     return run
 
 
+def attach_cells(centroids: np.ndarray, dim: int):
+    """``mapInArrow`` function: the rows as they are, with the ``cell`` of their ``embedding``."""
+
+    def run(batches):
+        for batch in batches:
+            cell, _ = _best_cells(to_matrix(batch.column("embedding"), dim), centroids)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(cell.astype(np.int32))], names=[*batch.schema.names, "cell"]
+            )
+
+    return run
+
+
 def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int, key: str, dim: int):
     """``mapInArrow`` function: one ``(key, cell)`` row per cell a query probes
     (see :func:`probe_mask`)."""

@@ -19,8 +19,9 @@ blocked matrix product (the same scheme as MLlib's ``BlockMatrix.multiply``):
 * a ranking window over at most ``S * k`` candidates per query gives the
   final top ``k`` (Spark plans it with a partial ``WindowGroupLimit``).
 
-Task memory is bounded by ``slice_rows + block_rows`` vectors whatever the
-catalog or query volume.  Copies of a product (equal ``row_id``) hash to the
+Task memory is bounded by the vectors of one slice and one block whatever the
+catalog or query volume.  Slices and blocks are equally large, which moves the
+fewest vectors for that memory.  Copies of a product (equal ``row_id``) hash to the
 same slice, so the kernel drops repeats there instead of paying an extra
 shuffle of the vectors.
 """
@@ -40,8 +41,12 @@ from vecrec.functions.embedding import DEFAULT_DIM
 from vecrec.operators.kernels import cell_kernel, scan_kernel, to_matrix
 from vecrec.session import default_parallelism
 
-SLICE_ROWS = 20_000
+#: Query vectors that one broadcast may hold.
 BLOCK_ROWS = 2_048
+#: Products and query vectors that meet in one task.
+SLICE_ROWS = CELL_QUERIES = 16_384
+#: The same where every pair is returned, so that a task returns at most a million rows at once.
+PAIR_SLICE_ROWS = PAIR_CELL_QUERIES = 1_024
 
 
 def _out_schema(query_vecs: DataFrame, products: DataFrame, key_cols, payload) -> StructType:
@@ -56,7 +61,7 @@ def plan_blocks(
     n_queries: int,
     parallelism: int,
     slice_rows: int = SLICE_ROWS,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = CELL_QUERIES,
 ) -> tuple[int, int]:
     """Choose ``(slices, blocks)`` so every cell fits task memory.
 
@@ -99,7 +104,8 @@ def score_cells(
     if slices is None or blocks is None:
         n_prod = n_products if n_products is not None else products.count()
         n_query = 1 if blocks is not None else query_vecs.count()
-        s, b = plan_blocks(n_prod, n_query, default_parallelism(products.sparkSession))
+        sizes = (PAIR_SLICE_ROWS, PAIR_CELL_QUERIES) if k is None else (SLICE_ROWS, CELL_QUERIES)
+        s, b = plan_blocks(n_prod, n_query, default_parallelism(products.sparkSession), *sizes)
         slices, blocks = slices or s, blocks or b
     prods = products.select("row_id", "embedding", *payload).withColumn(
         "_slc", F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")

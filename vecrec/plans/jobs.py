@@ -10,12 +10,15 @@ stored table write it below the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries
-from vecrec.operators import ann, catalog_reports, latency, recommend, responses
+from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries, embed_text_set
+from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review
+from vecrec.functions.vectors import with_unit_vector
 from vecrec.operators.products import products_above_price, unit_vectors
-from vecrec.session import files_fingerprint, new_table_path, shared_dir
-from vecrec.sources import ingest
+from vecrec.session import exists, files_fingerprint, new_table_path, shared_dir
+from vecrec.sources import generate, ingest
+from vecrec.sources.schemas import PRODUCT_CATALOG
 from vecrec.sources.tables import read_table, stream_source, table_path, write_and_read_back, write_parquet
 from vecrec.streaming import latency_stream, recommend_stream
 
@@ -60,6 +63,16 @@ def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- catalog ----------------------------------------------------------------
 
 
+def generate_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic catalogs for tests, as ``catalog_specs`` orders them; their unit vectors are written beside them."""
+    path = new_table_path(spark, "generated")
+    made = generate.catalogs_from_specs(read_table(spark, data_dir, "catalog_specs"))
+    stored = write_and_read_back(spark, made, f"{path}/catalogs")
+    units = with_unit_vector(stored, "embedding", "unit_embedding")
+    write_parquet(units.select("catalog_id", "row_id", "unit_embedding"), f"{path}/unit-vectors")
+    return stored
+
+
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_reports.catalog_quality_report(_catalog(spark, data_dir))
 
@@ -140,15 +153,55 @@ def _index(spark: SparkSession, data_dir: str) -> ann.CellIndex:
     files and the index settings, so every job over the same catalog loads
     the same index and a rewritten catalog gets a fresh one.
     """
-    key = files_fingerprint(spark, table_path(data_dir, "product_catalog"))
-    path = f"{shared_dir(spark)}/vecrec/cell-index/{key}-c{ann.CELLS}-d{DEFAULT_DIM}"
+    path = _prepared_path(spark, data_dir, f"cell-index-c{ann.CELLS}-d{DEFAULT_DIM}-r{ann.RECALL_GOAL}")
     return ann.cell_index_for(_catalog(spark, data_dir), path)
 
 
+def _prepared_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where data derived from this version of the catalog are kept."""
+    key = files_fingerprint(spark, table_path(data_dir, "product_catalog"))
+    return f"{shared_dir(spark)}/vecrec/prepared/{key}/{name}"
+
+
+def _prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalog, written once per catalog version and reused."""
+    path = _prepared_path(spark, data_dir, "catalog")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_parquet(ingest.clean_catalog(_catalog(spark, data_dir)).clean, path)
+    return spark.read.schema(PRODUCT_CATALOG).parquet(path)
+
+
 def build_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store a fresh cell index; returns each indexed product's cell."""
-    idx = ann.save_cell_index(ann.build_cell_index(_catalog(spark, data_dir)), new_table_path(spark, "cell-index"))
-    return idx.products.select("row_id", "cell")
+    """Each valid product's cell in the index that the approximate searches load.
+
+    The index is built unless one of this catalog is stored already.  Zero
+    vectors belong to no cell; every search considers them.
+    """
+    index = _index(spark, data_dir)
+    zeros = index.zeros.select("row_id", F.lit(None).cast("int").alias("cell"))
+    return index.products.select("row_id", "cell").unionByName(zeros)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar others of every product, for product pages; written and read back."""
+    found = index_use.similar_products(_index(spark, data_dir), k=10)
+    return write_and_read_back(spark, found, new_table_path(spark, "similar-products"))
+
+
+def tune_search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the stored index at each search effort, and the smallest that suffices; written and read back."""
+    counts = recommend.text_counts(recommend.distinct_queries(_queries(spark, data_dir)))
+    texts = embed_text_set(counts).join(counts, "query")
+    texts = write_and_read_back(spark, texts, new_table_path(spark, "query-vectors"))
+    report = index_use.effort_report(texts, _index(spark, data_dir), n=20)
+    return write_and_read_back(spark, report, new_table_path(spark, "search-effort"))
+
+
+def serve_prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All services' answers to all queries, from the stored catalog and index; written and read back."""
+    catalog, index = _prepared_catalog(spark, data_dir), _index(spark, data_dir)
+    answers = index_use.serve_all(_queries(spark, data_dir), catalog, _services(spark, data_dir), index)
+    return write_and_read_back(spark, answers, new_table_path(spark, "served"))
 
 
 def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +281,10 @@ def speedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.speedup_report(_log(spark, data_dir))
 
 
+def load_test_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_review.load_test_review(_log(spark, data_dir), read_table(spark, data_dir, "benchmark_runs"))
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.request_outcomes(_log(spark, data_dir))
 

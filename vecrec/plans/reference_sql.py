@@ -5,7 +5,7 @@ table names.  The SQL itself lives beside the code of each job.
 """
 
 from vecrec.functions.embedding import QUERY_VECTORS_SQL
-from vecrec.operators import catalog_reports, latency, products, recommend, responses
+from vecrec.operators import catalog_reports, latency, products, recommend, responses, run_review
 from vecrec.sources import ingest
 
 REFERENCE_SQL: dict[str, str] = {
@@ -40,6 +40,7 @@ REFERENCE_SQL: dict[str, str] = {
     "failure_reasons": latency.FAILURE_REASONS_SQL,
     "latency_samples": latency.LATENCY_SAMPLES_SQL,
     "concurrency_scaling": latency.CONCURRENCY_SCALING_SQL,
+    "load_test_review": run_review.LOAD_TEST_REVIEW_SQL,
 }
 
 # Key columns of each job's output, for comparing row sets.
@@ -75,4 +76,5 @@ KEYS: dict[str, tuple[str, ...]] = {
     "failure_reasons": ("endpoint", "error"),
     "latency_samples": ("run_id", "endpoint"),
     "concurrency_scaling": ("route", "concurrent_requests"),
+    "load_test_review": ("run_id", "route"),
 }

@@ -90,10 +90,19 @@ SERVICES = StructType(
     ]
 )
 
+CATALOG_SPECS = StructType(
+    [
+        StructField("catalog_id", LongType()),
+        StructField("seed", LongType()),
+        StructField("n_products", LongType()),
+    ]
+)
+
 TABLES = {
     "product_catalog": PRODUCT_CATALOG,
     "search_queries": SEARCH_QUERIES,
     "request_log": REQUEST_LOG,
     "benchmark_runs": BENCHMARK_RUNS,
     "services": SERVICES,
+    "catalog_specs": CATALOG_SPECS,
 }
