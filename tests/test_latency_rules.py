@@ -96,3 +96,15 @@ def test_approx_quantiles_within_rank_error(spark):
     for p, col in [(0.5, "p50_latency"), (0.95, "p95_latency"), (0.99, "p99_latency")]:
         lo, hi = max(1, int((p - 0.01) * n)), min(n, int((p + 0.01) * n) + 1)
         assert vals[lo - 1] <= row[col] <= vals[hi - 1]
+
+
+def test_endpoints_are_compared_across_runs(spark):
+    v1 = "http://h:8002/recommendations/optimized-v1"
+    log = _log(spark, [1.0, 2.0]).union(_log(spark, [3.0, INF], run_id=2, start_id=10))
+    log = log.union(_log(spark, [INF, INF], endpoint=v1, start_id=20))
+    rows = {r["endpoint"]: r for r in latency.compare_endpoints(log).collect()}
+    slow, failed = rows["http://h:8001/recommendations/slow"], rows[v1]
+    assert (slow["total_requests"], slow["mean_latency"], slow["median_latency"]) == (3, 2.0, 2.0)
+    assert slow["p95_latency"] == pytest.approx(3.8) and slow["error"] is None
+    assert failed["total_requests"] == 0 and failed["mean_latency"] is None
+    assert failed["error"] == "All requests failed"

@@ -26,6 +26,7 @@ cell, so only ``c`` centroids ever reach the driver.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -58,6 +59,7 @@ from vecrec.operators.search import (
     first_k_passing,
     top_k,
 )
+from vecrec.session import complete_folder
 
 CELLS = 64
 MAX_ITER = 1000
@@ -243,20 +245,18 @@ def sufficient_candidates(
 def save_cell_index(index: CellIndex, path: str) -> CellIndex:
     """Write the index (products partitioned by cell, plus the cell table) and reload it."""
     spark = index.products.sparkSession
-    index.products.write.mode("overwrite").partitionBy("cell").parquet(f"{path}/products")
-    index.zeros.write.mode("overwrite").parquet(f"{path}/zeros")
-    index.cells_table().write.mode("overwrite").parquet(f"{path}/cells")
+    index.products.write.partitionBy("cell").parquet(f"{path}/products")
+    index.zeros.write.parquet(f"{path}/zeros")
+    index.cells_table().write.parquet(f"{path}/cells")
     return load_cell_index(spark, path, index.dim)
 
 
-def cell_index_for(catalog: DataFrame, path: str, c: int = CELLS, dim: int = DEFAULT_DIM, seed: int = 42) -> CellIndex:
-    """Load the index stored at ``path``, building and storing it first if absent."""
-    spark = catalog.sparkSession
-    from vecrec.session import exists
-
-    if exists(spark, f"{path}/cells/_SUCCESS"):
-        return load_cell_index(spark, path, dim)
-    return save_cell_index(build_cell_index(catalog, c, dim, seed=seed), path)
+def cell_index_for(catalog: DataFrame, folder: str, c: int = CELLS, dim: int = DEFAULT_DIM, seed: int = 42) -> CellIndex:
+    """Load the index kept below ``folder``, building and storing it first if no complete one is there."""
+    path = complete_folder(catalog.sparkSession, folder, "cells/_SUCCESS")
+    if path:
+        return load_cell_index(catalog.sparkSession, path, dim)
+    return save_cell_index(build_cell_index(catalog, c, dim, seed=seed), f"{folder}/{uuid.uuid4().hex}")
 
 
 def load_cell_index(spark, path: str, dim: int = DEFAULT_DIM) -> CellIndex:

@@ -132,7 +132,7 @@ def write_documents(responses: DataFrame, path: str) -> DataFrame:
 
     stored = write_and_read_back(responses.sparkSession, responses, f"{path}/responses")
     documents = response_documents(stored).select("route", "document")
-    documents.write.mode("overwrite").partitionBy("route").text(f"{path}/documents")
+    documents.write.partitionBy("route").text(f"{path}/documents")
     return stored
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries, embed_text_set
-from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review
 from vecrec.functions.vectors import with_unit_vector
+from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review
 from vecrec.operators.products import products_above_price, unit_vectors
-from vecrec.session import exists, files_fingerprint, new_table_path, shared_dir
+from vecrec.session import files_fingerprint, new_table_path, shared_dir
 from vecrec.sources import generate, ingest
-from vecrec.sources.schemas import PRODUCT_CATALOG
-from vecrec.sources.tables import read_table, stream_source, table_path, write_and_read_back, write_parquet
+from vecrec.sources.tables import read_table, stream_source, table_path, write_and_read_back, write_parquet, written_once
 from vecrec.streaming import latency_stream, recommend_stream
 
 
@@ -165,10 +164,8 @@ def _prepared_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalog, written once per catalog version and reused."""
-    path = _prepared_path(spark, data_dir, "catalog")
-    if not exists(spark, f"{path}/_SUCCESS"):
-        write_parquet(ingest.clean_catalog(_catalog(spark, data_dir)).clean, path)
-    return spark.read.schema(PRODUCT_CATALOG).parquet(path)
+    folder = _prepared_path(spark, data_dir, "catalog")
+    return written_once(spark, folder, lambda: ingest.clean_catalog(_catalog(spark, data_dir)).clean)
 
 
 def build_ann_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def complete_folder(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
+    """The first folder below ``folder`` that holds ``marker``, or None.
+
+    Data kept for reuse are written under a new name on each attempt, so that
+    an attempt cut short is passed over and never has to be removed.
+    """
+    for name in sorted(child_names(spark, folder)):
+        if exists(spark, f"{folder}/{name}/{marker}"):
+            return f"{folder}/{name}"
+    return None
+
+
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of the files under ``path``: names, sizes, modification times.
 

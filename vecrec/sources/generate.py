@@ -84,5 +84,5 @@ def _product_columns(seed: Column, dim: int) -> list[Column]:
 
 
 def write_catalog(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the catalog as Parquet."""
+    """Write the catalog to ``path`` as Parquet."""
     write_parquet(df, path)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecrec.session import is_folder
+from vecrec.session import complete_folder, is_folder
 from vecrec.sources.schemas import PRODUCT_CATALOG, TABLES
 
 
@@ -44,9 +47,13 @@ def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str |
     return (path, None) if is_folder(spark, path) else (root, f"{name}.parquet")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), replace: bool = False) -> None:
+    """Write ``df`` to ``path`` as Parquet, optionally partitioned.
+
+    What is there already is an error, unless ``replace`` says that it is an
+    earlier attempt at the same output.
+    """
+    writer = df.write.mode("overwrite" if replace else "error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -62,6 +69,15 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table kept below ``folder``; made and written first if no complete one is there."""
+    path = complete_folder(spark, folder)
+    if path is None:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        write_parquet(make(), path)
+    return spark.read.parquet(path)
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read a product catalog with its declared schema.
 

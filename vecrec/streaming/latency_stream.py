@@ -61,7 +61,7 @@ def update_batch(base: str):
             known = spark.read.schema("request_id long, batch_id int").parquet(f"{base}/requests")
             new = new.join(known.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
         bucketed = new.withColumn("group_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(GROUP_BUCKETS)).cast("int"))
-        write_parquet(bucketed, f"{base}/requests/batch_id={batch_id}", ("group_bucket",))
+        write_parquet(bucketed, f"{base}/requests/batch_id={batch_id}", ("group_bucket",), replace=True)
         # explicit schemas: a batch without new requests leaves no data files
         batch_rows = spark.read.schema(bucketed.schema).parquet(f"{base}/requests/batch_id={batch_id}")
         touched = batch_rows.select(*KEYS).distinct()
@@ -77,7 +77,7 @@ def update_batch(base: str):
         previous = _latest_snapshot(spark, base, before=batch_id)
         if previous is not None:
             fresh = previous.join(touched, KEYS, "left_anti").unionByName(fresh)
-        write_parquet(fresh, f"{base}/summary/batch_id={batch_id}")
+        write_parquet(fresh, f"{base}/summary/batch_id={batch_id}", replace=True)
 
     return run
 

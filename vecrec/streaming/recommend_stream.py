@@ -25,7 +25,7 @@ from vecrec.operators import ann
 from vecrec.operators.products import valid_rows
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, recommend_exact
 from vecrec.session import exists
-from vecrec.sources.tables import read_stream, write_parquet
+from vecrec.sources.tables import read_stream, write_parquet, written_once
 
 SEEN = "query_id long, batch_id int"
 ANSWERS = (
@@ -38,12 +38,8 @@ def prepare_catalog(catalog: DataFrame, path: str, approximate: bool = False, di
     """Store the search side once; returns what each batch searches against."""
     spark = catalog.sparkSession
     if approximate:
-        if exists(spark, f"{path}/cells"):
-            return ann.load_cell_index(spark, path, dim)
-        return ann.save_cell_index(ann.build_cell_index(catalog, dim=dim), path)
-    if not exists(spark, path):
-        write_parquet(valid_rows(catalog, dim).dropDuplicates(["row_id"]), path)
-    return spark.read.parquet(path)
+        return ann.cell_index_for(catalog, path, dim=dim)
+    return written_once(spark, path, lambda: valid_rows(catalog, dim).dropDuplicates(["row_id"]))
 
 
 def answer_batch(prepared, base: str, approximate: bool, dim: int = DEFAULT_DIM):
@@ -60,8 +56,8 @@ def answer_batch(prepared, base: str, approximate: bool, dim: int = DEFAULT_DIM)
             res = ann.recommend_ann(queries, None, index=prepared, dim=dim)
         else:
             res = recommend_exact(queries, prepared, dim=dim)
-        write_parquet(res.select(*RESULT_COLUMNS), f"{base}/results/batch_id={batch_id}")
-        write_parquet(queries.select("query_id"), f"{base}/seen/batch_id={batch_id}")
+        write_parquet(res.select(*RESULT_COLUMNS), f"{base}/results/batch_id={batch_id}", replace=True)
+        write_parquet(queries.select("query_id"), f"{base}/seen/batch_id={batch_id}", replace=True)
 
     return run
 
