@@ -153,7 +153,7 @@ def learn_formats(docs: DataFrame) -> CredentialFormats:
                 for start, k, end in pattern_spans(text):
                     pattern, group, _ = PATTERNS[kinds[k]]
                     found.add((kinds[k], pattern.match(text, start, end)[group]))
-                found.update(("", w) for w in re.findall(r"[A-Za-z]+", text[:200]) if len(w) > 5)
+                found.update(("", w) for w in re.findall(r"[A-Za-z]{6,}", text))
             names, values = zip(*sorted(found), strict=True) if found else ([], [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array(values, pa.string())], ["kind", "value"]
