@@ -82,3 +82,24 @@ def test_streams_go_on_after_a_stop_during_the_first_write(spark, sf001, tmp_pat
     latency_stream.update_batch(base)(log, 1)
     got = latency_stream.current_summary(spark, base).toPandas()
     assert_match(got, latency_summary(log).toPandas(), ("endpoint", "concurrent_requests"))
+
+
+def test_latency_stream_on_a_made_up_log(spark, tmp_path):
+    """Two groups over three batches: copies, a late line, ties and failures."""
+    batches = [
+        [(1, 1, "a", 1, 0.2), (2, 1, "a", 1, 0.4), (3, 1, "b", 1, float("inf"))],
+        [(4, 2, "a", 1, 3.0), (5, 2, "a", 1, 0.4), (5, 2, "a", 1, 0.4)],
+        [(1, 1, "a", 1, 0.2), (6, 1, "a", 1, 1.0)],
+    ]
+    base, seen = str(tmp_path / "made-up"), []
+    schema = "request_id long, run_id long, endpoint string, concurrent_requests int, latency_s double"
+    for i, rows in enumerate(batches):
+        latency_stream.update_batch(base)(spark.createDataFrame(rows, schema), i)
+        summary = latency_stream.current_summary(spark, base).collect()
+        seen.append({r.endpoint: (r.total_requests, r.median_latency, r.min_latency, r.max_latency) for r in summary})
+    assert [s["b"] for s in seen] == [(0, None, None, None)] * 3
+    assert seen[0]["a"] == (2, pytest.approx(0.3), 0.2, 0.4)
+    assert seen[1]["a"] == (4, 0.4, 0.2, 3.0)
+    assert seen[2]["a"] == (5, 0.4, 0.2, 3.0)
+    last = next(r for r in summary if r.endpoint == "a")
+    assert last.mean_latency == pytest.approx(1.0) and last.throughput == pytest.approx(1.0)

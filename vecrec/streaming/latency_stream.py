@@ -2,15 +2,16 @@
 
 Each micro-batch:
 
-1. collapses re-shipped lines within the batch and drops request ids stored
-   by earlier batches (an anti-join against ``requests``), so copies count
-   once however far apart they arrive, and late lines count like any other;
-2. stores the new requests as ``requests/batch_id=N``;
-3. recomputes the summary only for the (endpoint, concurrency) groups the
-   batch touched, from all stored requests of those groups (stored requests
-   are partitioned by a hash bucket of the group, so only touched buckets are
-   read), and writes the new snapshot as ``summary/batch_id=N`` (untouched
-   groups are carried over).
+1. collapses re-shipped lines within the batch and drops requests stored by
+   earlier batches, so copies count once however far apart they arrive, and
+   late lines count like any other.  Copies name the same run, so only stored
+   requests of the batch's range of runs are read;
+2. stores the new requests as ``requests/batch_id=N``, sorted by latency;
+3. adds them to the counts per group and latency level, a small table kept
+   as ``levels/batch_id=N``, which gives every statistic but the median;
+4. reads the stored latencies of just the levels that hold the medians of the
+   (endpoint, concurrency) groups it touched, and writes the new snapshot as
+   ``summary/batch_id=N`` (untouched groups are carried over).
 
 Writes are keyed by batch id and progress is checkpointed, so a restart
 loses and repeats nothing and a replayed batch replaces its own output.
@@ -19,26 +20,29 @@ The current summary is the snapshot of the highest batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from vecrec.operators.latency import latency_summary
-from vecrec.session import child_names, exists
+from vecrec.functions.endpoints import is_valid_latency
+from vecrec.functions.quantiles import RankedValues, median_value
+from vecrec.session import child_names, exists, shuffle_partitions
 from vecrec.sources.tables import read_stream, write_parquet
 
 KEYS = ["endpoint", "concurrent_requests"]
-# Stored requests are partitioned by a hash bucket of the summary key, so a
-# batch re-reads only the buckets of the groups it touched.
-GROUP_BUCKETS = 64
+#: Latency levels for each factor of e; neighbouring levels differ by about 3 %.
+LEVELS = 32
+REQUESTS = "request_id long, run_id long, endpoint string, concurrent_requests int, latency_s double, level int"
+COUNTS = "endpoint string, concurrent_requests int, level int, n long, total double, low double, high double"
 SUMMARY = (
     "endpoint string, concurrent_requests int, total_requests long, mean_latency double, "
     "median_latency double, min_latency double, max_latency double, throughput double"
 )
 
 
-def _latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
-    folder = f"{base}/summary"
+def _latest_snapshot(
+    spark: SparkSession, base: str, before: int | None = None, name: str = "summary", schema: str = SUMMARY
+) -> DataFrame | None:
+    folder = f"{base}/{name}"
     ids = sorted(
         int(d.split("=", 1)[1])
         for d in child_names(spark, folder)
@@ -47,7 +51,41 @@ def _latest_snapshot(spark: SparkSession, base: str, before: int | None = None)
     ids = [i for i in ids if before is None or i < before]
     if not ids:
         return None
-    return spark.read.schema(SUMMARY).parquet(f"{base}/summary/batch_id={ids[-1]}")
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={ids[-1]}")
+
+
+def _level(latency: Column) -> Column:
+    """A number that never falls as latency grows; null for failed requests."""
+    positive = F.floor(F.ln(latency) * LEVELS).cast("int")
+    return F.when(is_valid_latency(latency), F.when(latency > 0, positive).otherwise(-(1 << 30)))
+
+
+def _new_requests(batch: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """The requests of a batch that no earlier batch stored, once each."""
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(["request_id"])
+    if not exists(spark, f"{base}/requests"):
+        return new
+    first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
+    # a declared schema: the folder may exist without data files
+    known = spark.read.schema(f"{REQUESTS}, batch_id int").parquet(f"{base}/requests")
+    same_runs = F.col("run_id").isNull() | F.col("run_id").between(first, last)
+    known = known.where((F.col("batch_id") < batch_id) & same_runs)
+    return new.join(known.select("request_id"), "request_id", "left_anti")
+
+
+def _medians(counts: DataFrame, requests: DataFrame) -> DataFrame:
+    """``KEYS, median_latency`` of the groups in ``counts``, from the stored requests of their middle levels."""
+    group = Window.partitionBy(*KEYS)
+    upto = F.sum("n").over(group.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.where("n > 0").withColumn("upto", upto).withColumn("size", F.sum("n").over(group))
+    middle = F.explode(F.array(F.floor((F.col("size") + 1) / 2), F.floor(F.col("size") / 2) + 1))
+    wanted = ranked.withColumn("at", middle).where("at > upto - n AND at <= upto")
+    wanted = wanted.select(*KEYS, "level", (F.col("at") - F.col("upto") + F.col("n")).alias("pos")).distinct()
+    levels = [r[0] for r in wanted.select("level").distinct().collect()]  # a few hundred at most
+    values = requests.where(F.col("level").isin(levels)).join(wanted, [*KEYS, "level"], "left_semi")
+    found = RankedValues(values, [*KEYS, "level"], "latency_s").positions().join(wanted, [*KEYS, "level", "pos"])
+    return found.groupBy(*KEYS).agg(median_value(F.min("latency_s"), F.max("latency_s")).alias("median_latency"))
 
 
 def update_batch(base: str):
@@ -55,25 +93,40 @@ def update_batch(base: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = batch.dropDuplicates(["request_id"])
-        if exists(spark, f"{base}/requests"):
-            # a declared schema: the folder may exist without data files
-            known = spark.read.schema("request_id long, batch_id int").parquet(f"{base}/requests")
-            new = new.join(known.where(F.col("batch_id") < batch_id).select("request_id"), "request_id", "left_anti")
-        bucketed = new.withColumn("group_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(GROUP_BUCKETS)).cast("int"))
-        write_parquet(bucketed, f"{base}/requests/batch_id={batch_id}", ("group_bucket",), replace=True)
+        new = _new_requests(batch, base, batch_id).withColumn("level", _level(F.col("latency_s")))
+        new = new.select("request_id", "run_id", *KEYS, "latency_s", "level")
+        by_latency = new.repartitionByRange(shuffle_partitions(spark), "latency_s").sortWithinPartitions("latency_s")
+        write_parquet(by_latency, f"{base}/requests/batch_id={batch_id}", replace=True)
         # explicit schemas: a batch without new requests leaves no data files
-        batch_rows = spark.read.schema(bucketed.schema).parquet(f"{base}/requests/batch_id={batch_id}")
-        touched = batch_rows.select(*KEYS).distinct()
-        # at most GROUP_BUCKETS values: the stored folders of untouched buckets are never read
-        buckets = [r[0] for r in batch_rows.select("group_bucket").distinct().collect()]
-        stored = (
-            spark.read.schema(StructType(bucketed.schema.fields + [StructField("batch_id", IntegerType())]))
-            .parquet(f"{base}/requests")
-            .where((F.col("batch_id") <= batch_id) & F.col("group_bucket").isin(buckets))
-            .drop("batch_id", "group_bucket")
+        added = spark.read.schema(REQUESTS).parquet(f"{base}/requests/batch_id={batch_id}")
+        latency = F.when(F.col("level").isNotNull(), F.col("latency_s"))
+        counts = added.groupBy(*KEYS, "level").agg(
+            F.count(latency).alias("n"), F.sum(latency).alias("total"), F.min(latency).alias("low"), F.max(latency).alias("high")
+        )
+        earlier = _latest_snapshot(spark, base, batch_id, "levels", COUNTS)
+        if earlier is not None:
+            counts = earlier.unionByName(counts).groupBy(*KEYS, "level").agg(
+                F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high")
+            )
+        write_parquet(counts, f"{base}/levels/batch_id={batch_id}", replace=True)
+
+        touched = added.select(*KEYS).distinct()
+        counts = spark.read.schema(COUNTS).parquet(f"{base}/levels/batch_id={batch_id}").join(touched, KEYS, "left_semi")
+        stored = spark.read.schema(f"{REQUESTS}, batch_id int").parquet(f"{base}/requests")
+        medians = _medians(counts, stored.where(F.col("batch_id") <= batch_id))
+        totals = counts.groupBy(*KEYS).agg(
+            F.sum("n").alias("total_requests"), F.sum("total").alias("total"),
+            F.min("low").alias("min_latency"), F.max("high").alias("max_latency"),
+        )
+        fresh = totals.join(medians, KEYS, "left").select(
+            *KEYS,
+            "total_requests",
+            F.try_divide("total", "total_requests").alias("mean_latency"),
+            "median_latency",
+            "min_latency",
+            "max_latency",
+            F.try_divide(F.col("total_requests").cast("double"), F.col("total")).alias("throughput"),
         )
-        fresh = latency_summary(stored.join(touched, KEYS, "left_semi"))
         previous = _latest_snapshot(spark, base, before=batch_id)
         if previous is not None:
             fresh = previous.join(touched, KEYS, "left_anti").unionByName(fresh)
