@@ -13,8 +13,8 @@ DEPTH = 3
 PARTS, LEAST_TOKENS = 3, 9
 #: Lines with fewer tokens say too little to be boilerplate and always stay.
 SHORTEST = 3
-#: Unrelated documents that must share a template, and their least share of all documents that have it.
-MIN_DOCS, MIN_SPREAD = 10, 0.25
+#: Unrelated documents that must share a template.
+MIN_DOCS = 10
 
 
 def _tokens(line: Column) -> Column:
@@ -24,9 +24,10 @@ def _tokens(line: Column) -> Column:
 
 
 def _templates(tokens: Column) -> Column:
-    """The leaf of a line in the tree (token count, then leading tokens) and its templates."""
+    """The length of a line with its first and last tokens, and its templates."""
     count = F.size(tokens)
-    leaf = F.xxhash64(count, F.slice(tokens, 1, DEPTH))
+    head = F.xxhash64(F.slice(tokens, 1, DEPTH)).alias("head")
+    tail = F.xxhash64(F.slice(tokens, F.greatest(count - DEPTH + 1, F.lit(1)), DEPTH)).alias("tail")
     width = F.ceil((count - DEPTH) / PARTS).cast("int")
 
     def without(part: int) -> Column:
@@ -36,19 +37,18 @@ def _templates(tokens: Column) -> Column:
 
     whole = F.array(F.xxhash64(F.lit(PARTS), tokens))
     found = F.when(count >= LEAST_TOKENS, F.array(*[without(p) for p in range(PARTS)])).otherwise(whole)
-    return F.struct(F.struct(count, leaf.alias("id")).alias("leaf"), F.when(count >= SHORTEST, found).alias("keys"))
+    return F.struct(F.struct(count.alias("count"), head, tail).alias("ends"), F.when(count >= SHORTEST, found).alias("keys"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread: float = MIN_SPREAD) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Remove lines whose template recurs in ``min_docs`` or more unrelated documents.
 
     Lines are parsed by a tree of fixed depth: token count, then the leading
     tokens.  Fields with digits are wildcards, and one third of the remaining
     tokens may vary, so ``Posted by Anna`` and ``Posted by Tom`` lines meet in
-    one template.  Copies of a document are no boilerplate: documents count
-    as unrelated only if their longest lines fall into different leaves of the
-    tree, and there must be ``min_spread`` times as many such leaves as
-    documents that have the template.
+    one template.  Copies of a document are no boilerplate: however many there
+    are, they count once.  Documents are copies if their longest lines begin
+    or end alike, so an edit in one place does not make them unrelated.
 
     Returns the input columns with the shorter ``text``, plus ``n_lines`` and
     ``n_dropped`` (existing columns of these names are replaced).  Blank lines
@@ -59,12 +59,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_spread:
     lines = F.split("text", "\n", -1)
     parsed = F.transform(F.transform(lines, _tokens), _templates)
     found = docs.where("doc_id IS NOT NULL").select("doc_id", parsed.alias("lines"))
-    found = found.select("doc_id", F.array_max("lines.leaf")["id"].alias("kind"), F.posexplode("lines").alias("at", "line"))
-    found = stored(found.select("doc_id", "kind", "at", F.explode("line.keys").alias("key")), "line-templates")
+    found = found.select("doc_id", F.array_max("lines.ends").alias("kind"), F.posexplode("lines").alias("at", "line"))
+    found = found.select("doc_id", "kind.head", "kind.tail", "at", F.explode("line.keys").alias("key"))
+    found = stored(found, "line-templates")
 
-    kinds = found.groupBy("key", "kind").agg(F.count_distinct("doc_id").alias("n"))
-    total = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("n"))
-    recurring = total.where((F.col("kinds") >= min_docs) & (F.col("kinds") >= min_spread * F.col("n"))).select("key")
+    kinds = found.groupBy("key", "head").agg(F.min("tail").alias("tail"))
+    total = kinds.groupBy("key").agg(F.count_distinct("tail").alias("kinds"))
+    recurring = total.where(F.col("kinds") >= min_docs).select("key")
     drops = found.join(recurring, "key").groupBy("doc_id").agg(F.collect_set("at").alias("_drops"))
 
     joined = docs.drop("n_lines", "n_dropped").join(drops, "doc_id", "left")
