@@ -47,8 +47,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     tokens.  Fields with digits are wildcards, and one third of the remaining
     tokens may vary, so ``Posted by Anna`` and ``Posted by Tom`` lines meet in
     one template.  Copies of a document are no boilerplate: however many there
-    are, they count once.  Documents are copies if their longest lines begin
-    or end alike, so an edit in one place does not make them unrelated.
+    are, they count once.  Documents are copies if, apart from the line in question, their
+    longest lines begin or end alike, so an edit in one place does not make
+    them unrelated.
 
     Returns the input columns with the shorter ``text``, plus ``n_lines`` and
     ``n_dropped`` (existing columns of these names are replaced).  Blank lines
@@ -59,8 +60,12 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     lines = F.split("text", "\n", -1)
     parsed = F.transform(F.transform(lines, _tokens), _templates)
     found = docs.where("doc_id IS NOT NULL").select("doc_id", parsed.alias("lines"))
-    found = found.select("doc_id", F.array_max("lines.ends").alias("kind"), F.posexplode("lines").alias("at", "line"))
-    found = found.select("doc_id", "kind.head", "kind.tail", "at", F.explode("line.keys").alias("key"))
+    found = found.select("*", F.array_max("lines.ends").alias("longest"))
+    second = F.array_max(F.filter("lines.ends", lambda ends: ends != F.col("longest")))
+    found = found.select("doc_id", "longest", second.alias("second"), F.posexplode("lines").alias("at", "line"))
+    other = F.when(F.col("line.ends") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))
+    found = found.select("doc_id", other.alias("other"), "at", F.explode("line.keys").alias("key"))
+    found = found.select("doc_id", "other.head", "other.tail", "at", "key")
     found = stored(found, "line-templates")
 
     kinds = found.groupBy("key", "head").agg(F.min("tail").alias("tail"))
