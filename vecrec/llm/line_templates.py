@@ -9,10 +9,10 @@ from vecrec.llm.storage import stored
 
 #: Leading tokens that a template fixes.
 DEPTH = 3
-#: Parts of the remaining tokens, one of which may vary; shorter lines must agree in full.
+#: Parts of the remaining tokens, one of which may vary, in lines of so many tokens or more.
 PARTS, LEAST_TOKENS = 3, 9
-#: Lines with fewer tokens say too little to be boilerplate and always stay.
-SHORTEST = 3
+#: Shorter lines fix fewer leading tokens, and one token after them may vary.
+SHORT_DEPTH = 2
 #: Unrelated documents that must share a template.
 MIN_DOCS = 10
 
@@ -35,9 +35,14 @@ def _templates(tokens: Column) -> Column:
         after = F.slice(tokens, DEPTH + (part + 1) * width + 1, count)
         return F.xxhash64(F.lit(part), count, before, after)
 
-    whole = F.array(F.xxhash64(F.lit(PARTS), tokens))
-    found = F.when(count >= LEAST_TOKENS, F.array(*[without(p) for p in range(PARTS)])).otherwise(whole)
-    return F.struct(F.struct(count.alias("count"), head, tail).alias("ends"), F.when(count >= SHORTEST, found).alias("keys"))
+    def without_token(at: Column) -> Column:
+        return F.xxhash64(at, count, F.slice(tokens, 1, at - 1), F.slice(tokens, at + 1, count))
+
+    short = F.transform(F.sequence(F.lit(SHORT_DEPTH + 1), F.greatest(count, F.lit(SHORT_DEPTH + 1))), without_token)
+    found = F.when(count >= LEAST_TOKENS, F.array(*[without(p) for p in range(PARTS)])).when(count > SHORT_DEPTH, short)
+    # A lone number or sign is a cell of a table or a bracket of code, not a template.
+    found = found.when(F.array_join(tokens, " ").rlike(r"\p{L}"), F.array(F.xxhash64(F.lit(0), tokens)))
+    return F.struct(F.struct(count.alias("count"), head, tail).alias("ends"), found.alias("keys"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -45,15 +50,16 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
 
     Lines are parsed by a tree of fixed depth: token count, then the leading
     tokens.  Fields with digits are wildcards, and one third of the remaining
-    tokens may vary, so ``Posted by Anna`` and ``Posted by Tom`` lines meet in
-    one template.  Copies of a document are no boilerplate: however many there
+    tokens may vary, in short lines one token, so ``Posted by Anna`` and
+    ``Posted by Tom`` meet in one template.  Lines of one or two tokens must
+    agree in full.  Copies of a document are no boilerplate: however many there
     are, they count once.  Documents are copies if, apart from the line in question, their
     longest lines begin or end alike, so an edit in one place does not make
     them unrelated.
 
     Returns the input columns with the shorter ``text``, plus ``n_lines`` and
     ``n_dropped`` (existing columns of these names are replaced).  Blank lines
-    and lines of one or two tokens stay.  A null text stays null and has no lines.  ``doc_id`` names a
+    and lines of one or two tokens without a letter stay.  A null text stays null and has no lines.  ``doc_id`` names a
     document: rows that share it lose the lines that recur in any of them, and
     rows without it stay as they are.
     """
