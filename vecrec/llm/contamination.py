@@ -1,8 +1,9 @@
 """Finding benchmark items in training text.
 
-The items form an inverted index with BM25 weights.  Every passage of the
-corpus is a query against it; upper bounds per block of items rule out nearly
-all of them, and what is retrieved is verified on the words themselves.
+The items form an inverted index with BM25 weights, long ones in parts of
+passage length.  Every passage of the corpus is a query against it; upper
+bounds per block of parts rule out nearly all of them, and what is retrieved is
+verified on the words themselves, over a span as long as the item.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
-#: Items in one index. A larger benchmark is searched index by index, so what a task holds is bounded.
+#: Items, or parts of long ones, in one index. A larger benchmark is searched index by index, so what a task holds is bounded.
 INDEX_ITEMS = 5000
-#: Items that share one upper bound per term.
+#: Parts that share one upper bound per term.
 BLOCK_ITEMS = 16
 #: Words in a passage, and text bytes that a task looks at together.
 PASSAGE, SLICE_BYTES = 64, 2 << 20
@@ -52,24 +53,34 @@ def split_item(text: str | None) -> tuple[list[bytes], list[bytes]]:
     return words[: len(words) // 2], words[len(words) // 2 :]
 
 
+def _cut(words: list[bytes]) -> list[tuple[int, int]]:
+    """Borders of equal parts, none longer than a passage."""
+    parts = math.ceil(len(words) / PASSAGE)
+    return [(len(words) * k // parts, len(words) * (k + 1) // parts) for k in range(parts)]
+
+
 class _Index:
-    """BM25 weights of each term in each item, as a share of the item's score against itself."""
+    """BM25 weights of each term in each part of an item, as a share of the part's score against itself."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         items = [(i, t) for i, t in items if _words(t)]
-        items.sort(key=lambda item: len(_words(item[1])))  # like lengths share a block, which keeps its bounds tight
         self.ids = [i for i, _ in items]
-        self.parts = [tuple(map(_runs, split_item(t))) for _, t in items]
-        counts = [Counter(_words(t)) for _, t in items]
+        self.halves = [tuple(map(_runs, split_item(t))) for _, t in items]
+        texts = [_words(t) for _, t in items]
+        self.sizes = [len(words) for words in texts]
+        #: Item, first and last border of each part.
+        self.parts = [(k, *borders) for k, words in enumerate(texts) for borders in _cut(words)]
+        self.parts.sort(key=lambda part: part[2] - part[1])  # like lengths share a block, which keeps its bounds tight
+        counts = [Counter(texts[k][lo:hi]) for k, lo, hi in self.parts]
         spread = Counter(w for c in counts for w in c)
         mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
         self.terms = {w: k for k, w in enumerate(spread)}
-        blocks = math.ceil(len(items) / BLOCK_ITEMS)
+        blocks = math.ceil(len(counts) / BLOCK_ITEMS)
         self.weights = np.zeros((len(self.terms) + 1, blocks * BLOCK_ITEMS), np.float32)
         for at, found in enumerate(counts):
             size = K1 * (1 - B + B * sum(found.values()) / mean)
             own = {
-                w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + size)
+                w: math.log(1 + (len(counts) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + size)
                 for w, n in found.items()
             }
             for w, score in own.items():
@@ -77,7 +88,7 @@ class _Index:
         self.most = self.weights.reshape(len(self.weights), blocks, BLOCK_ITEMS).max(axis=2)
 
     def search(self, texts: list[str | None], threshold: float) -> Iterator[tuple[int, int, int, float]]:
-        """Every (text, passage, item, score) with a score of ``threshold`` or more."""
+        """Every (text, passage, part, score) with a score of ``threshold`` or more."""
         docs = [_words(t) for t in texts]
         passages = np.cumsum([0, *(math.ceil(len(d) / PASSAGE) for d in docs)])
         missing, get = len(self.terms), self.terms.get
@@ -116,12 +127,14 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Return ``doc_id, item_id, score, question_overlap, answer_overlap`` for each item found in a document.
 
-    A passage retrieves every item for which its BM25 score reaches
-    ``threshold`` of the item's score against itself: an item cut by a passage
-    border still has half its words on one side.  Then the passage with its two
-    neighbours must hold ``least_overlap`` of the three-word runs of both the
-    question and the answer.  Case and punctuation don't count.  An item found
-    in several passages gives one row, with its best overlaps.
+    Items longer than a passage are indexed in parts.  A passage retrieves every
+    part for which its BM25 score reaches ``threshold`` of the part's score
+    against itself: a part cut by a passage border still has half its words on
+    one side.  Then the text around the passage, wide enough for the whole item,
+    must hold ``least_overlap`` of the three-word runs of both the question and
+    the answer.  Case and punctuation don't count.  An item found in several
+    passages gives one row, with its best overlaps; the score of a long item is
+    the mean over its parts.
 
     Documents and items without words match nothing.  Equal items and repeated
     documents each give their own rows.  ``docs`` needs ``doc_id`` and
@@ -133,12 +146,20 @@ def benchmark_leaks(
     def finder(index: _Index):
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (p for batch in batches for p in _slices(batch)):
-                held, found = part.column("text").to_pylist(), {}
-                for doc, passage, item, score in index.search(held, threshold):
-                    words = _words(held[doc])[max(0, passage - 1) * PASSAGE : (passage + 2) * PASSAGE]
+                held, found, joined, at, text = part.column("text").to_pylist(), {}, {}, -1, []
+                for doc, passage, piece, score in index.search(held, threshold):
+                    if doc != at:
+                        at, text = doc, _words(held[doc])
+                    item, lo, hi = index.parts[piece]
+                    before, after = max(PASSAGE, hi), max(PASSAGE, index.sizes[item] - lo)
+                    words = text[max(0, passage * PASSAGE - before) : (passage + 1) * PASSAGE + after]
                     runs = _runs(words) | (set(map(tuple, zip(words))) if len(words) < RUN else set())
-                    question, answer = (len(p & runs) / len(p) if p else 1.0 for p in index.parts[item])
+                    question, answer = (len(p & runs) / len(p) if p else 1.0 for p in index.halves[item])
                     if min(question, answer) >= least_overlap:
+                        if index.sizes[item] > PASSAGE:
+                            scores = joined.setdefault((doc, item), {})
+                            scores[lo] = max(scores.get(lo, 0.0), score)
+                            score = sum(scores.values()) / math.ceil(index.sizes[item] / PASSAGE)
                         new = (question + answer, score, question, answer)
                         found[doc, item] = max(found.get((doc, item), new), new)
                 ids = part.column("doc_id")
@@ -150,7 +171,9 @@ def benchmark_leaks(
 
         return find
 
-    indexes = max(1, math.ceil(items.count() / INDEX_ITEMS))
+    words = F.size(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{N}]+"))
+    parts = items.agg(F.sum(F.ceil(words / PASSAGE))).first()[0] or 0
+    indexes = max(1, math.ceil(parts / INDEX_ITEMS))
     results = []
     for k in range(indexes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == k).select("item_id", "text")
