@@ -26,12 +26,15 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 #: Elements, or words in class, id or role, around text that is no main text.
-ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button figcaption".split())
+ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|foot(er)?|head(er)?|masthead|menu|modal"
+    r"(?<![a-z])(?<!no[-_])(?<!has[-_])(?<!with[-_])(?<!without[-_])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|foot(er)?|head(er)?|masthead|menu|modal"
     r"|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(y|ies)|share|sharing|side-?bar|social|sponsor\w*|subscribe)(?![a-z])",
     re.IGNORECASE,
 )
+#: Of these, the ones whose elements may hold articles of their own: comments, and hints at other pages.
+OTHERS_TAGS = ASIDE_TAGS - {"form"}
+OTHERS_WORDS = re.compile(r"(?<![a-z])(ads?|advert\w*|comments?|disqus|promo\w*|related|repl(y|ies)|sponsor\w*)(?![a-z])", re.IGNORECASE)
 #: The same for elements around main text.
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_WORDS = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a-z])", re.IGNORECASE)
@@ -40,7 +43,7 @@ HOLDERS = ASIDE_TAGS | MAIN_TAGS | {"div", "section", "body", "html", "table", "
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:/>|(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=[\s\"']/)>|>.*?(?:</(?P=hidden)\s*>|\Z)))"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -53,15 +56,21 @@ class Block:
     words: int
     links: float
     main: int
+    #: 0: none, 1: side matter, 2: side matter that may hold articles of its own.
     aside: int
     label: bool
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The text blocks of a page in order, with white space made single and character references decoded."""
+    """The text blocks of a page in order, with white space made single and character references decoded.
+
+    A wrapper marked as side matter may hold the whole page, so an ``article``
+    or ``main`` inside it is none.  Only after the first such element are
+    articles among comments, related pages and the like taken for what they are.
+    """
     found, parts, link_parts = [], [], []
     stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
-    link, at, page = 0, 0, page or ""
+    link, at, page, begun = 0, 0, page or "", False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -99,7 +108,11 @@ def blocks(page: str | None) -> list[Block]:
         elif tag in HOLDERS:
             _, main, aside, label = stack[-1]
             names = " ".join(_NAMES.findall(m["rest"]))
-            aside += tag in ASIDE_TAGS or bool(tag not in ("body", "html") and ASIDE_WORDS.search(names))
+            if tag in MAIN_TAGS:
+                aside = aside if aside == 2 and begun and tag != "main" else 0
+                begun = True
+            if tag in ASIDE_TAGS or tag not in ("body", "html") and ASIDE_WORDS.search(names):
+                aside = max(aside, 2 if tag in OTHERS_TAGS or OTHERS_WORDS.search(names) else 1)
             main += tag in MAIN_TAGS or bool(tag not in ("body", "html") and MAIN_WORDS.search(names))
             stack.append((tag, main, aside, "data-main" in m["rest"] or label and "data-side" not in m["rest"]))
         link = 0
