@@ -28,7 +28,7 @@ PATTERNS = {
 }
 #: What a learned format may match: long enough, with letters and digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![.@]?[A-Za-z0-9])")
-#: Documents and credentials of a kind that the formats are learned from, at most.
+#: Documents that ordinary words are learned from, and credentials of a kind that its format is learned from, at most.
 SAMPLE_DOCS, SAMPLE_VALUES = 20_000, 400
 
 
@@ -133,34 +133,39 @@ class CredentialFormats:
         return any((s := a.likelihood(text)) >= least and s > self.ordinary.likelihood(text) for _, a, least in self.known)
 
 
-def _sampled(docs: DataFrame) -> DataFrame:
+def _with_sample(docs: DataFrame) -> DataFrame:
+    """All texts, and whether each belongs to a sample of about ``SAMPLE_DOCS``."""
     share = max(1, math.ceil(docs.count() / SAMPLE_DOCS))
-    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0)
+    return docs.select("text", (F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0).alias("sampled"))
 
 
 def learn_formats(docs: DataFrame) -> CredentialFormats:
-    """Learn formats from the pattern matches in a sample of about ``SAMPLE_DOCS`` documents.
+    """Learn formats from the pattern matches in all documents, however rare they are.
 
     The pattern that finds a value is its label.  The driver gets at most
-    ``SAMPLE_VALUES`` values of a kind, chosen by hash.
+    ``SAMPLE_VALUES`` values of a kind, chosen by hash.  Ordinary words are in
+    every text, so a sample of about ``SAMPLE_DOCS`` documents gives enough.
     """
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = list(PATTERNS)
         for batch in batches:
             found = set()
-            for text in (t for t in batch.column("text").to_pylist() if t):
+            for text, sampled in zip(batch.column("text").to_pylist(), batch.column("sampled").to_pylist(), strict=True):
+                if not text:
+                    continue
                 for start, k, end in pattern_spans(text):
                     pattern, group, _ = PATTERNS[kinds[k]]
                     found.add((kinds[k], pattern.match(text, start, end)[group]))
-                found.update(("", w) for w in re.findall(r"[A-Za-z]{6,}", text))
+                if sampled:
+                    found.update(("", w) for w in re.findall(r"[A-Za-z]{6,}", text))
             names, values = zip(*sorted(found), strict=True) if found else ([], [])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), pa.array(values, pa.string())], ["kind", "value"]
             )
 
     values: dict[str, list[str]] = defaultdict(list)
-    rows = _sampled(docs).select("text").mapInArrow(examples, "kind string, value string")
+    rows = _with_sample(docs).mapInArrow(examples, "kind string, value string")
     rows = stored(rows.where("length(value) <= 200").distinct(), "credential-samples")
     for kind in ["", *PATTERNS]:
         part = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(SAMPLE_VALUES)
