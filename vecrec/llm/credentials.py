@@ -26,8 +26,11 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
-#: What a learned format may match: long enough, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}(?![.@]?[A-Za-z0-9])")
+#: What a learned format may match: long enough, with letters and digits, dots only inside, ``=`` only as padding.
+CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])(?=[A-Za-z0-9+/_.-]{14}[A-Za-z0-9+/_.=-]{2})"
+    r"(?>[A-Za-z0-9+/_-]+(?:\.+[A-Za-z0-9+/_-]+)*={0,2})(?![=@]*[A-Za-z0-9])"
+)
 #: Documents that ordinary words are learned from, and credentials of a kind that its format is learned from, at most.
 SAMPLE_DOCS, SAMPLE_VALUES = 20_000, 400
 
