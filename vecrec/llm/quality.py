@@ -120,11 +120,14 @@ class AttentionClassifier:
 def fit_quality(labelled: DataFrame) -> AttentionClassifier:
     """Fit the classifier on ``labelled(text, quality)``, of which about ``SAMPLE_DOCS`` rows are used.
 
-    The sample is chosen by a hash of the text.  The executors encode it; the
+    The sample is chosen by a hash of the text and, if there is one, ``doc_id``,
+    so that copies are thinned like other rows.  The executors encode it; the
     driver gets feature rows only.  Rows without label or text say nothing.
     Without both labels the classifier stays untrained.
     """
-    labelled = labelled.where("quality IN (0, 1) AND length(text) > 0").select("text", F.col("quality").cast("int"))
+    chosen_by = F.xxhash64(*[c for c in ("doc_id", "text") if c in labelled.columns])
+    labelled = labelled.where("quality IN (0, 1) AND length(text) > 0")
+    labelled = labelled.select("text", F.col("quality").cast("int"), chosen_by.alias("hash"))
     share = max(1, math.ceil(labelled.count() / SAMPLE_DOCS))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +135,7 @@ def fit_quality(labelled: DataFrame) -> AttentionClassifier:
             bags = [encode_passages(t).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column("quality")], ["bag", "quality"])
 
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    sample = labelled.where(F.pmod("hash", F.lit(share)) == 0).drop("hash")
     rows = sorted(map(tuple, sample.mapInArrow(encode, "bag binary, quality int").collect()))
     labels = np.array([label for _, label in rows])
     if len(set(labels.tolist())) < 2:
