@@ -19,7 +19,7 @@ MIN_DOCS = 10
 
 def _tokens(line: Column) -> Column:
     """Tokens of a line; fields with a digit become one wildcard."""
-    masked = F.regexp_replace(F.trim(line), r"[^\s\d]*\d\S*", "<*>")
+    masked = F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
     return F.split(masked, r"\s+")
 
 
