@@ -14,6 +14,7 @@ from vecrec.llm.main_text import extract_main_text, labelled_pages, train_block_
 from vecrec.llm.near_duplicates import near_duplicates
 from vecrec.llm.pieces import PieceModel, decoded, encode_pieces
 from vecrec.llm.quality import fit_quality, score_quality
+from vecrec.llm.run_index import drop_repeated_bytes
 from vecrec.llm.shards import shuffle_into_shards
 from vecrec.llm.storage import read
 from vecrec.llm.substrings import drop_repeated_passages
@@ -84,6 +85,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, how many an earlier string of 100 bytes covers, the gaps, and a digest of the rest."""
+    cut = drop_repeated_bytes(read(spark, folder, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of texts that share 80 % of their 4-word shingles, and whether it represents it."""
     return near_duplicates(read(spark, folder, "documents"), length=4, percent=80)
