@@ -18,13 +18,13 @@ from vecrec.llm import hashing
 from vecrec.llm.storage import shuffle_partitions, stored
 
 #: Bytes of the strings that decide where a window goes; common phrases should be shorter.
-ANCHOR = 48
+ANCHOR = 32
 #: Text bytes that a task hashes at once, and bytes of the pieces that it indexes.
 CHUNK, BUCKET = 1 << 21, 3 << 20
 #: Bytes of the longest piece.
 PIECE = 255
 #: Share and least count of sampled anchors from which on one counts as frequent, and the most that are sampled.
-SHARE, FREQUENT, SAMPLED = 64, 32, 1 << 26
+SHARE, FREQUENT, SAMPLED = 512, 32, 1 << 26
 #: Bits of a hash that say whether an anchor is frequent.
 FLAG_BITS = 24
 
@@ -109,6 +109,27 @@ def window_ranges(parts: list[bytes], length: int, frequent: np.ndarray) -> tupl
     return keys[at], at, n, entered[at + n - 1] > entered[at]
 
 
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in order of their key, those whose key or anchor recurs; holds back one row at a time."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch["key"].to_numpy()
+        keep = batch["again"].to_numpy(zero_copy_only=False) | (keys < 0)
+        same = keys[1:] == keys[:-1]
+        keep[1:] |= same
+        keep[:-1] |= same
+        if held is not None:
+            again = held["key"][0] == batch["key"][0]
+            keep[0] |= again
+            yield held.filter(pa.array([again or last]))
+        yield batch.slice(0, len(keys) - 1).filter(pa.array(keep[:-1]))
+        held, last = batch.slice(len(keys) - 1), bool(keep[-1])
+    if held is not None:
+        yield held.filter(pa.array([last]))
+
+
 class RunIndex:
     """Run-length compressed Burrows-Wheeler transform of some pieces of text, as samples at the ends of its runs.
 
@@ -218,8 +239,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     1. Every window goes to a key that depends on its content alone; runs of
        windows with one key stay together.  Runs that are alone with
        their key hold no repeat, and their text is left where it is.
-    2. Of equal pieces, only the earliest goes on, so a passage that a third of
-       all documents share is one piece.
+    2. Of equal pieces in a batch of documents, only the earliest goes on, so a
+       passage that a third of all documents share is one piece per batch.
     3. Pieces are gathered by key into groups of bounded size.  The index of a
        group tells which windows start nowhere earlier.
     4. In each document, the other windows of repeated keys are removed.
@@ -247,37 +268,37 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
             columns = {"key": keys.view(np.int64), "doc": doc, "mark": mark, "at": at, "n": n.astype(np.int32)}
             yield pa.record_batch(columns | {"again": again})
 
-    found = stored(docs.select("doc", "mark", "text").mapInArrow(ranges, RANGE), "window-ranges")
-    repeated = found.groupBy("key").agg(F.count("*").alias("ranges"), F.bool_or("again").alias("again"))
-    repeated = repeated.where("ranges > 1 OR again").select("key")
-    found = stored(found.drop("again").join(repeated, "key"), "repeated-ranges")
+    # Frequent anchors recur for certain, so they need not meet, and are spread over all partitions.
+    salt = F.when(F.col("key") < 0, F.xxhash64("doc", "at")).otherwise(0)
+    found = docs.select("doc", "mark", "text").mapInArrow(ranges, RANGE)
+    found = found.repartition("key", salt).sortWithinPartitions("key").mapInArrow(_recurring, RANGE)
+    found = stored(found.drop("again"), "repeated-ranges")
     buckets = found.agg(F.sum(F.col("n") + length)).first()[0] or 0
     buckets = max(shuffle_partitions(spark), buckets // BUCKET)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            first: dict[tuple[int, bytes], tuple[int, int, int]] = {}
             for doc, mark, text, wanted in zip(*(batch[c] for c in ("doc", "mark", "text", "ranges")), strict=True):
-                data, table = text.as_py(), pa.RecordBatch.from_struct_array(wanted.values)
-                at, n = table["at"].to_pylist(), table["n"].to_pylist()
-                yield pa.record_batch(
-                    {
-                        "key": table["key"],
-                        "piece": pa.array([data[i : i + k + length - 1] for i, k in zip(at, n, strict=True)], pa.binary()),
-                        "doc": pa.repeat(doc, len(at)),
-                        "mark": pa.repeat(mark, len(at)),
-                        "at": table["at"],
-                    }
-                )
+                doc, mark, data = doc.as_py(), mark.as_py(), text.as_py()
+                for r in wanted.as_py():
+                    piece, place = (r["key"] % buckets, data[r["at"] : r["at"] + r["n"] + length - 1]), (doc, mark, r["at"])
+                    first[piece] = min(first.get(piece, place), place)
+            columns = [*zip(*first, strict=True), *zip(*first.values(), strict=True)] if first else [[]] * 5
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+            columns = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+            yield pa.record_batch(columns, ["bucket", "piece", "doc", "mark", "at"])
 
     per_doc = found.groupBy("doc", "mark").agg(F.collect_set(F.struct("key", "at", "n")).alias("ranges"))
-    wanted = docs.select("doc", "mark", "text").join(per_doc, ["doc", "mark"])
-    pieces = wanted.mapInArrow(cut_out, "key long, piece binary, doc long, mark long, at long")
-    pieces = pieces.groupBy("key", "piece").agg(F.min(F.struct("doc", "mark", "at")).alias("first"))
-    pieces = pieces.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "piece", "first.*")
+    # Takes all columns of the documents, so that both joins can use one shuffle of them.
+    pieces = docs.join(per_doc, ["doc", "mark"]).mapInArrow(cut_out, "bucket long, piece binary, doc long, mark long, at long")
 
     def kept(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("mark", "ascending"), ("at", "ascending")])
-        texts = table["piece"].to_pylist()
+        places: dict[bytes, int] = {}
+        for i, piece in enumerate(table["piece"].to_pylist()):
+            places.setdefault(piece, i)
+        table, texts = table.take(pa.array(places.values(), pa.int64())), list(places)
         first = np.concatenate([[False], first_windows(texts, length), [False]])
         edges = np.flatnonzero(first[1:] != first[:-1])
         starts, n = edges[::2], edges[1::2] - edges[::2]  # no window starts in the last bytes of a piece
@@ -309,7 +330,6 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     return (
         docs.join(marks, ["doc", "mark"], "left")
-        .select("doc_id", "text", "marks")
         .mapInArrow(cut, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
     )
 
