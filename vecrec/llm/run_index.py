@@ -20,7 +20,7 @@ from vecrec.llm.storage import shuffle_partitions, stored
 #: Bytes of the strings that decide where a window goes; common phrases should be shorter.
 ANCHOR = 32
 #: Text bytes that a task hashes at once, and bytes of the pieces that it indexes.
-CHUNK, BUCKET = 1 << 21, 3 << 20
+CHUNK, BUCKET = 1 << 21, 1 << 20
 #: Bytes of the longest piece.
 PIECE = 255
 #: Share and least count of sampled anchors from which on one counts as frequent, and the most that are sampled.
@@ -153,12 +153,18 @@ class RunIndex:
         first = np.zeros(n, np.uint64)
         for k in range(8):
             first = (first << np.uint64(8)) | shifted[real + k]
-        width, ranks = 8, [self._ranks(first)]
-        while width < sizes.max(initial=0) and ranks[-1].max(initial=0) < n:
-            after = np.where(here + width < ends, here + width, n)
-            ranks.append(self._ranks(ranks[-1][:n] * np.int64(n + 1) + ranks[-1][after]))
+        alike = np.append(np.ones(n, np.int64), 0)  # the last one stands for the end of a piece
+        width, ranks, tied = 8, [self._refined(alike, here, first)], here
+        while True:
+            tied = tied[np.bincount(ranks[-1])[ranks[-1][tied]] > 1]
+            if width >= sizes.max(initial=0) or not len(tied):
+                break
+            after = np.where(tied + width < ends[tied], tied + width, n)
+            ranks.append(self._refined(ranks[-1], tied, ranks[-1][tied] * np.int64(n + 1) + ranks[-1][after]))
             width *= 2
-        order = np.argsort(ranks[-1][:n], kind="stable")
+        # Equal suffixes stand in order of their place.
+        order = np.empty(n, np.int64)
+        order[self._refined(ranks[-1], tied, ranks[-1][tied] * np.int64(n + 1) + tied)[:n] - 1] = here
 
         starts = np.zeros(n + 1, bool)
         starts[np.cumsum(sizes) - sizes] = True
@@ -172,12 +178,19 @@ class RunIndex:
         self.places, self.sources, self.lengths = places[by_place], sources[by_place], lengths[by_place]
 
     @staticmethod
-    def _ranks(keys: np.ndarray) -> np.ndarray:
-        """Ranks from 1 in order of the keys, equal for equal keys, and a 0 for the end of a piece."""
+    def _refined(ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Ranks in which ``tied`` places, so far sharing theirs with others, are told apart by ``keys``.
+
+        A rank is one more than the number of suffixes that come before, so
+        places whose rank is theirs alone keep it.
+        """
         order = np.argsort(keys)
-        in_order = keys[order]
-        out = np.zeros(len(keys) + 1, np.int64)
-        out[order] = np.cumsum(np.concatenate([[True], in_order[1:] != in_order[:-1]])[: len(keys)])
+        keys, places = keys[order], tied[order]
+        before, nth, out = ranks[places], np.arange(len(places)), ranks.copy()
+        differs, moves = np.ones((2, len(places)), bool)
+        differs[1:], moves[1:] = keys[1:] != keys[:-1], before[1:] != before[:-1]
+        starts, group = (np.maximum.accumulate(np.where(new, nth, 0)) for new in (differs, moves))
+        out[places] = before + starts - group
         return out
 
     @staticmethod
