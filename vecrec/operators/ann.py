@@ -1,15 +1,19 @@
 """Approximate search through an inverted cell index.
 
-The catalog's unit vectors are partitioned into ``c`` cells by spherical
-k-means (Jegou, Douze and Schmid's inverted file).  A query scores the ``c``
+The catalog's unit vectors are partitioned into cells by spherical
+k-means (Jegou, Douze and Schmid's inverted file).  A query scores the
 centroids and probes cells in order of similarity until their members reach
 a candidate budget; only those cells' products are scored exactly, through
 the same cogrouped Arrow kernel as exact search.  Returned similarities are
 always the true cosine values.
 
+An index has about as many cells as the square root of its products, so both
+the centroids and the members of a cell grow slowly.  Its cells are learned in
+two levels from a bounded sample; one pass then places all products.
+
 Scale properties:
 
-* the centroid table has ``c`` rows (a parameter), so it is the one thing
+* the centroid table has at most ``MAX_CELLS`` rows, so it is the one thing
   shipped to every task;
 * a cell larger than ``slice_rows`` is split into sub-slices by a hash of
   row_id, and queries probing it are copied to each sub-slice, so a cell
@@ -18,9 +22,10 @@ Scale properties:
   the cells; the ``n`` of them with the largest row_id (the only ones that
   can ever win a tie at 0) join every query's candidates.
 
-Training iterates full passes over the vectors.  Each pass computes partial
-sums per cell inside tasks (``c`` rows per partition) and adds them per
-cell, so only ``c`` centroids ever reach the driver.
+:func:`train_cells` settles a fixed number of cells exactly instead.  It iterates
+full passes over the vectors.  Each pass computes partial sums per cell inside
+tasks (``c`` rows per partition) and adds them per cell, so only ``c``
+centroids ever reach the driver.
 """
 
 from __future__ import annotations
@@ -40,6 +45,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from vecrec.functions.embedding import DEFAULT_DIM, embed_text_set
 from vecrec.functions.vectors import is_zero_vector, with_unit_vector
 from vecrec.operators.kernels import (
+    Budget,
     add_cell_sums,
     assign_cells,
     attach_cells,
@@ -66,10 +72,15 @@ MAX_ITER = 1000
 TOL = 1e-12
 CANDIDATE_FACTOR = 10
 MIN_CANDIDATES = 200
-# A new index is searched exactly for TRIALS random directions.  How far a
-# search must probe to find RECALL_GOAL of their TRIAL_DEPTH nearest products
-# becomes its default effort.  Random directions lie far from every cell, so
-# queries that resemble products need less.
+# An index has at most MAX_CELLS cells, learned from about SAMPLE_PER_CELL products
+# each: at most 65,536 vectors, 100 MB of 384 single-precision components.
+MAX_CELLS = 4_096
+SAMPLE_PER_CELL = 16
+SAMPLE_PASSES = 10
+# A new index is searched exactly for TRIALS random directions and for TRIALS of
+# its products.  How far a search must probe to find RECALL_GOAL of their
+# TRIAL_DEPTH nearest products becomes its default effort: one for queries that
+# lie as near to a cell as products do, one for all others.
 RECALL_GOAL = 0.95
 TRIALS = 64
 TRIAL_DEPTH = 20
@@ -82,7 +93,9 @@ class CellIndex:
     ``centroids``: ``(c, dim)`` unit vectors; ``members``: products per cell;
     ``products``: valid non-zero products with ``cell`` and payload;
     ``zeros``: valid zero-vector products with payload;
-    ``probe_fraction``: share of the products that a search looks at by default.
+    ``probe_fraction``: share of the products that a search looks at by default;
+    ``near_fraction``: the same for queries whose similarity to the best centroid
+    is ``near_similarity`` or more.
     """
 
     centroids: np.ndarray
@@ -91,11 +104,18 @@ class CellIndex:
     zeros: DataFrame
     dim: int
     probe_fraction: float = 1.0
+    near_fraction: float = 1.0
+    near_similarity: float = float("inf")
 
     def cells_table(self) -> DataFrame:
         spark = self.products.sparkSession
-        rows = [(i, [float(x) for x in self.centroids[i]], int(self.members[i]), self.probe_fraction) for i in range(len(self.members))]
-        return spark.createDataFrame(rows, "cell int, centroid array<double>, members long, probe_fraction double")
+        effort = (self.probe_fraction, self.near_fraction, self.near_similarity)
+        rows = [(i, self.centroids[i].tolist(), int(self.members[i]), *effort) for i in range(len(self.members))]
+        return spark.createDataFrame(
+            rows,
+            "cell int, centroid array<double>, members long, "
+            "probe_fraction double, near_fraction double, near_similarity double",
+        )
 
 
 def unit_directions(catalog: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
@@ -187,43 +207,111 @@ def train_cells(catalog: DataFrame, c: int = CELLS, dim: int = DEFAULT_DIM, seed
     """``(cells, assignment)``: cell centroids with members, and each product's cell."""
     points = unit_directions(catalog, dim).select("row_id", "unit_embedding").persist(StorageLevel.MEMORY_AND_DISK)
     centroids, counts = spherical_kmeans(points, c, dim, seed=seed)
+    points.unpersist()
     spark = catalog.sparkSession
     cells = spark.createDataFrame(
         [(i, [float(x) for x in centroids[i]], int(counts[i])) for i in range(len(counts))],
         "cell int, centroid array<double>, members long",
     )
-    return cells, _assignments(points, centroids, dim)
+    assigned = _assignments(unit_directions(catalog, dim), centroids, dim)
+    # Cells that share a centroid come after the first of them, which all their products fall to.
+    first = np.argmax(np.isclose(centroids @ centroids.T, 1.0, rtol=0, atol=1e-12), axis=1)
+    twins: dict[int, list[int]] = {}
+    for cell in np.flatnonzero(first != np.arange(len(first))).tolist():
+        twins.setdefault(int(first[cell]), []).append(cell)
+    for cell, others in twins.items():
+        moved = assigned.where(F.col("cell") == cell).orderBy("row_id").limit(len(others)).select("row_id").collect()
+        for other, row in zip(others, moved, strict=True):
+            assigned = assigned.withColumn("cell", F.when(F.col("row_id") == row[0], other).otherwise(F.col("cell")))
+    return cells, assigned
+
+
+def _settled(points: np.ndarray, c: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``c`` centroids of unit vectors after a few k-means passes, and each vector's one."""
+    centroids = points[rng.choice(len(points), min(c, len(points)), replace=False)]
+    for _ in range(SAMPLE_PASSES):
+        own = np.argmax(points @ centroids.T, axis=1)
+        order = np.argsort(own, kind="stable")
+        cells, starts = np.unique(own[order], return_index=True)
+        sums = np.add.reduceat(points[order], starts, axis=0)  # cells without vectors go
+        norms = np.linalg.norm(sums, axis=1, keepdims=True)
+        centroids = np.divide(sums, norms, out=centroids[cells], where=norms > 0)
+    return centroids, np.argmax(points @ centroids.T, axis=1)
+
+
+def cell_tree(sample: np.ndarray, c: int, seed: int = 42) -> np.ndarray:
+    """About ``c`` centroids of a sample of unit vectors, learned in two levels.
+
+    The sample is split into about the square root of ``c`` groups, and each
+    group into cells in proportion to its vectors.  This takes the square root
+    of the comparisons that ``c`` cells at once would.
+    """
+    if not len(sample):
+        return sample.astype(np.float64)
+    rng = np.random.default_rng(seed)
+    _, group = _settled(sample, math.isqrt(c), rng)
+    parts = [sample[group == g] for g in np.unique(group)]
+    cells = [_settled(part, max(1, round(c * len(part) / len(sample))), rng)[0] for part in parts]
+    return np.concatenate(cells).astype(np.float64)
 
 
 def build_cell_index(
     catalog: DataFrame,
-    c: int = CELLS,
+    c: int | None = None,
     dim: int = DEFAULT_DIM,
     payload: tuple[str, ...] = ATTRIBUTES,
     seed: int = 42,
 ) -> CellIndex:
-    """Train cells over the valid products and attach each product's cell."""
+    """Learn about ``c`` cells (default: the square root of the products) and attach each valid product's cell."""
+    spark, rows = catalog.sparkSession, max(1, catalog.count())
+    c = c or min(MAX_CELLS, max(1, math.isqrt(rows)))
     prods = valid_products(catalog, dim).select("row_id", "embedding", *payload)
     zero = is_zero_vector(F.col("embedding"))
-    points = with_unit_vector(prods.where(~zero), "embedding", "unit_embedding").select("row_id", "unit_embedding")
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    centroids, counts = spherical_kmeans(points, c, dim, seed=seed)
-    points.unpersist()
+    chosen = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(rows)) < SAMPLE_PER_CELL * c
+    points = with_unit_vector(prods.where(~zero & chosen), "embedding", "unit_embedding")
+    table = points.select(F.col("unit_embedding").cast("array<float>").alias("v")).limit(2 * SAMPLE_PER_CELL * c).toArrow()
+    sample = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    centroids = cell_tree(sample, c, seed)
+    if not len(centroids):  # no product of the sample has a direction
+        centroids = np.eye(1, dim)
     schema = StructType([*prods.schema.fields, StructField("cell", IntegerType())])
     indexed = prods.where(~zero).mapInArrow(attach_cells(centroids, dim), schema)
-    index = CellIndex(centroids, counts, indexed, prods.where(zero), dim)
-    directions = np.random.default_rng(seed).standard_normal((TRIALS, dim))
-    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    trials = catalog.sparkSession.createDataFrame(
-        [(str(i), d.tolist()) for i, d in enumerate(directions)], "query string, query_embedding array<double>"
+    members = np.zeros(len(centroids), dtype=np.int64)
+    for cell, n in indexed.groupBy("cell").count().collect():
+        members[cell] = n
+    index = CellIndex(centroids, members, indexed, prods.where(zero), dim)
+
+    rng = np.random.default_rng(seed)
+    own = sample[rng.permutation(len(sample))[:TRIALS]].astype(np.float64)
+    directions = rng.standard_normal((TRIALS, dim))
+    trials = np.concatenate([directions, own])
+    trials /= np.linalg.norm(trials, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(str(i), t.tolist()) for i, t in enumerate(trials)], "query string, query_embedding array<double>")
+    costs = probing_costs(index, frame)
+    total = max(1, int(members.sum()))
+    far, near = ([n for q, n in costs if (int(q) < TRIALS) == kind] for kind in (True, False))
+    nearness = (trials[TRIALS:] @ centroids.T).max(axis=1)
+    return replace(
+        index,
+        probe_fraction=_sufficient(far) / total,
+        near_fraction=_sufficient(near) / total,
+        near_similarity=float(np.quantile(nearness, 1 - RECALL_GOAL)) if len(nearness) else float("inf"),
     )
-    return replace(index, probe_fraction=sufficient_candidates(index, trials) / max(1, int(counts.sum())))
+
+
+def _sufficient(costs: list[int], recall: float = RECALL_GOAL) -> int:
+    return int(np.quantile(costs, recall, method="higher")) if costs else 0
 
 
 def sufficient_candidates(
     index: CellIndex, trials: DataFrame, n: int = TRIAL_DEPTH, recall: float = RECALL_GOAL
 ) -> int:
-    """Candidates per query with which a search finds ``recall`` of the ``n`` nearest products.
+    """Candidates per query with which a search finds ``recall`` of the ``n`` nearest products."""
+    return _sufficient([cost for _, cost in probing_costs(index, trials, n)], recall)
+
+
+def probing_costs(index: CellIndex, trials: DataFrame, n: int = TRIAL_DEPTH) -> list[tuple[str, int]]:
+    """For each of the ``n`` nearest products of each query: the query, and the candidates it takes to find it.
 
     ``trials(query, query_embedding)`` is a small set of queries, at most one
     broadcast block, that is searched exactly.  A search finds a product once
@@ -232,26 +320,27 @@ def sufficient_candidates(
     """
     hits = exact_top_k(trials, index.products, n, ["query"], ["cell"], index.dim).select("query", "cell").collect()
     if not hits:
-        return 0
+        return []
     table = trials.toArrow()
     row = {query: i for i, query in enumerate(table["query"].to_pylist())}
     order = np.argsort(-(to_matrix(table["query_embedding"], index.dim) @ index.centroids.T), axis=1, kind="stable")
     reach = np.cumsum(index.members[order], axis=1)
     place = np.argsort(order, axis=1)
-    costs = [reach[row[h["query"]], place[row[h["query"]], h["cell"]]] for h in hits]
-    return int(np.quantile(costs, recall, method="higher"))
+    return [(h["query"], int(reach[row[h["query"]], place[row[h["query"]], h["cell"]]])) for h in hits]
 
 
 def save_cell_index(index: CellIndex, path: str) -> CellIndex:
     """Write the index (products partitioned by cell, plus the cell table) and reload it."""
     spark = index.products.sparkSession
-    index.products.write.partitionBy("cell").parquet(f"{path}/products")
+    # Ranges of cells keep the files few; a range ends within a cell that is larger than a partition.
+    products = index.products.repartitionByRange("cell", F.xxhash64("row_id"))
+    products.write.partitionBy("cell").parquet(f"{path}/products")
     index.zeros.write.parquet(f"{path}/zeros")
     index.cells_table().write.parquet(f"{path}/cells")
     return load_cell_index(spark, path, index.dim)
 
 
-def cell_index_for(catalog: DataFrame, folder: str, c: int = CELLS, dim: int = DEFAULT_DIM, seed: int = 42) -> CellIndex:
+def cell_index_for(catalog: DataFrame, folder: str, c: int | None = None, dim: int = DEFAULT_DIM, seed: int = 42) -> CellIndex:
     """Load the index kept below ``folder``, building and storing it first if no complete one is there."""
     path = complete_folder(catalog.sparkSession, folder, "cells/_SUCCESS")
     if path:
@@ -264,7 +353,8 @@ def load_cell_index(spark, path: str, dim: int = DEFAULT_DIM) -> CellIndex:
     centroids = np.array([r["centroid"] for r in cells], dtype=np.float64)
     members = np.array([r["members"] for r in cells], dtype=np.int64)
     products, zeros = spark.read.parquet(f"{path}/products"), spark.read.parquet(f"{path}/zeros")
-    return CellIndex(centroids, members, products, zeros, dim, cells[0]["probe_fraction"])
+    effort = (cells[0][name] for name in ("probe_fraction", "near_fraction", "near_similarity"))
+    return CellIndex(centroids, members, products, zeros, dim, *effort)
 
 
 def search_cells(
@@ -283,12 +373,17 @@ def search_cells(
 
     Each query probes cells, best centroid first, until they hold at least
     ``candidates`` products.  The default is the largest of ``10 n``, 200 and
-    ``probe_fraction`` of the indexed catalog, which the index itself names
-    unless it is given here.
+    ``probe_fraction`` of the indexed catalog.  Unless that is given here, the
+    index names it: a smaller share for queries that lie as near to a cell as
+    products do.
     """
     key = key_cols[0]
-    share = index.probe_fraction if probe_fraction is None else probe_fraction
-    budget = candidates or max(CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(share * int(index.members.sum())))
+    shares = (index.probe_fraction, index.near_fraction) if probe_fraction is None else (probe_fraction,) * 2
+    total = int(index.members.sum())
+    budget = Budget(
+        *(candidates or max(CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(share * total)) for share in shares),
+        index.near_similarity,
+    )
     n_queries = query_vecs.count()
     if n_queries <= block_rows:
         cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
@@ -309,7 +404,7 @@ def search_cells(
 
 
 def _probe_in_place(
-    index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: int, min_probe: int, block_rows: int
+    index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: Budget, min_probe: int, block_rows: int
 ) -> DataFrame:
     """One block of queries: the block and its probe sets are broadcast, the
     index scan is pruned to probed cells, and products are scored in place."""
@@ -336,7 +431,7 @@ def _probe_blocked(
     n: int,
     key: str,
     payload: list,
-    budget: int,
+    budget: Budget,
     min_probe: int,
     slice_rows: int,
     block_rows: int,
@@ -366,7 +461,7 @@ def ann_neighbours(
     catalog: DataFrame,
     n: int = 20,
     index: CellIndex | None = None,
-    c: int = CELLS,
+    c: int | None = None,
     dim: int = DEFAULT_DIM,
     candidates: int | None = None,
 ) -> DataFrame:
@@ -389,7 +484,7 @@ def recommend_ann(
     overfetch: int = 2,
     min_price: float = MIN_PRICE,
     index: CellIndex | None = None,
-    c: int = CELLS,
+    c: int | None = None,
     dim: int = DEFAULT_DIM,
     candidates: int | None = None,
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -175,7 +176,15 @@ def attach_cells(centroids: np.ndarray, dim: int):
     return run
 
 
-def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int, key: str, dim: int):
+class Budget(NamedTuple):
+    """Candidates that a query's cells must hold: ``near`` for queries that similar to a centroid, else ``far``."""
+
+    far: int
+    near: int
+    near_similarity: float
+
+
+def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: Budget, min_probe: int, key: str, dim: int):
     """``mapInArrow`` function: one ``(key, cell)`` row per cell a query probes
     (see :func:`probe_mask`)."""
 
@@ -294,17 +303,19 @@ def scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa
     return run
 
 
-def probe_mask(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, budget: int, min_probe: int) -> np.ndarray:
+def probe_mask(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, budget: Budget, min_probe: int) -> np.ndarray:
     """``(queries, cells)`` booleans: the cells each query probes.
 
     Cells are taken in order of centroid similarity until their members
     reach ``budget`` candidates (and at least ``min_probe`` cells).
     """
     c = centroids.shape[0]
-    order = np.argsort(-(q @ centroids.T), axis=1, kind="stable")
+    sims = q @ centroids.T
+    order = np.argsort(-sims, axis=1, kind="stable")
     reach = np.cumsum(members[order], axis=1)
-    need = np.minimum(np.argmax(reach >= budget, axis=1) + 1, c)
-    need = np.where(reach[:, -1] < budget, c, need)
+    wanted = np.where(sims.max(axis=1, initial=-1.0) >= budget.near_similarity, budget.near, budget.far)
+    need = np.minimum(np.argmax(reach >= wanted[:, None], axis=1) + 1, c)
+    need = np.where(reach[:, -1] < wanted, c, need)
     need = np.maximum(need, min(min_probe, c))
     mask = np.zeros((q.shape[0], c), dtype=bool)
     ranks = np.argsort(order, axis=1)

@@ -152,7 +152,7 @@ def _index(spark: SparkSession, data_dir: str) -> ann.CellIndex:
     files and the index settings, so every job over the same catalog loads
     the same index and a rewritten catalog gets a fresh one.
     """
-    path = _prepared_path(spark, data_dir, f"cell-index-c{ann.CELLS}-d{DEFAULT_DIM}-r{ann.RECALL_GOAL}")
+    path = _prepared_path(spark, data_dir, f"cell-index-c{ann.MAX_CELLS}-d{DEFAULT_DIM}-r{ann.RECALL_GOAL}")
     return ann.cell_index_for(_catalog(spark, data_dir), path)
 
 
