@@ -8,7 +8,15 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("product_catalog", "search_queries", "request_log", "benchmark_runs", "services")
+TABLES = (
+    "product_catalog",
+    "search_queries",
+    "request_log",
+    "benchmark_runs",
+    "services",
+    "query_vectors",
+    "product_changes",
+)
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

@@ -22,6 +22,8 @@ JOBS = {
     "recommend_default_query": jobs.recommend_default_query,
     "recommend_exact_overfetch": jobs.recommend_exact_overfetch,
     "short_result_report": jobs.short_result_report,
+    "recommend_in_category": jobs.recommend_in_category,
+    "preview_catalog_update": jobs.preview_catalog_update,
     "build_responses": jobs.build_responses,
     "recommend_stream": jobs.recommend_stream_job,
     "latency_summary": jobs.latency_summary,
@@ -42,6 +44,7 @@ JOBS = {
 }
 
 RANKED = {"exact_top_k", "recommend_exact", "recommend_default_query", "recommend_exact_overfetch", "recommend_stream"}
+RANKED |= {"recommend_in_category", "preview_catalog_update"}
 
 
 def test_every_reference_has_a_job():

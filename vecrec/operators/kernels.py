@@ -94,6 +94,19 @@ def cell_kernel(
     return kernel
 
 
+def per_value(kernel, column: str):
+    """The same function, applied apart to the products of each value of ``column``."""
+
+    def run(products: pa.Table, queries: pa.Table) -> pa.Table:
+        codes = products.column(column).combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        order = np.argsort(codes, kind="stable")
+        products, edges = products.take(pa.array(order)), np.flatnonzero(np.diff(codes[order])) + 1
+        parts = zip([0, *edges.tolist()], [*edges.tolist(), len(codes)], strict=True)
+        return pa.concat_tables([kernel(products.slice(lo, hi - lo), queries) for lo, hi in parts])
+
+    return run
+
+
 def _best_cells(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sims = points @ centroids.T
     cell = np.argmax(sims, axis=1)

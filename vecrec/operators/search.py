@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from vecrec.functions.embedding import DEFAULT_DIM
-from vecrec.operators.kernels import cell_kernel, scan_kernel, to_matrix
+from vecrec.operators.kernels import cell_kernel, per_value, scan_kernel, to_matrix
 from vecrec.session import default_parallelism
 
 #: Query vectors that one broadcast may hold.
@@ -86,6 +86,7 @@ def score_cells(
     slices: int | None = None,
     blocks: int | None = None,
     n_products: int | None = None,
+    per: str | None = None,
 ) -> DataFrame:
     """Per-cell candidates: ``key_cols, row_id, similarity, payload...``.
 
@@ -95,9 +96,10 @@ def score_cells(
     With ``k`` None the result is every (query, product) pair.
     ``n_products`` is an upper bound on the product rows (for example the
     raw catalog's row count, which Parquet answers from metadata).
+    ``per`` names a payload column: ``k`` then counts for each of its values.
     """
     key_cols, payload = list(key_cols), list(payload)
-    if k is not None and slices is None and blocks is None:
+    if k is not None and slices is None and blocks is None and per is None:
         n_query = query_vecs.count()
         if n_query <= BLOCK_ROWS:
             return broadcast_score(query_vecs, products, k, key_cols, payload, dim)
@@ -115,7 +117,7 @@ def score_cells(
         "_blk", F.pmod(F.xxhash64(*key_cols), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0)
     )
     qs = qs.withColumn("_slc", _spread(slices))
-    return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim)
+    return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim, per)
 
 
 def broadcast_score(
@@ -163,6 +165,7 @@ def cogroup_score(
     key_cols: Sequence[str],
     payload: Sequence[str] = (),
     dim: int = DEFAULT_DIM,
+    per: str | None = None,
 ) -> DataFrame:
     """Score each group's queries against the same group's products.
 
@@ -175,6 +178,7 @@ def cogroup_score(
     kernel = cell_kernel(k, dim, key_cols, payload, pa.schema([
         pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields
     ]))
+    kernel = per_value(kernel, per) if per else kernel
     return (
         products.select(*group_cols, "row_id", "embedding", *payload)
         .groupBy(*group_cols)
@@ -218,12 +222,18 @@ def exact_top_k(
     slices: int | None = None,
     blocks: int | None = None,
     n_products: int | None = None,
+    per: str | None = None,
 ) -> DataFrame:
-    """Each query's ``k`` most similar products, ranked 1..min(k, products)."""
+    """Each query's ``k`` most similar products, ranked 1..min(k, products).
+
+    With ``per``, the ``k`` most similar ones of each value of that payload
+    column, ranked apart.  Products are not dealt out by it, so a value that
+    most products share is no larger task.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    cands = score_cells(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products)
-    return top_k(cands, k, key_cols)
+    cands = score_cells(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products, per)
+    return top_k(cands, k, [*key_cols, per] if per else key_cols)
 
 
 def score_all(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries, embed_text_set
 from vecrec.functions.vectors import with_unit_vector
-from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review
+from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review, run_statistics, vector_queries
 from vecrec.operators.products import products_above_price, unit_vectors
 from vecrec.session import files_fingerprint, new_table_path, shared_dir
 from vecrec.sources import generate, ingest
@@ -122,6 +122,17 @@ def recommend_exact_overfetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_exact(_queries(spark, data_dir), _catalog(spark, data_dir), overfetch=2)
 
 
+def recommend_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For category pages: each query's ten best products of every category that may be recommended."""
+    return vector_queries.recommend_in_category(read_table(spark, data_dir, "query_vectors"), _catalog(spark, data_dir))
+
+
+def preview_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would enter and leave each query's recommendations if the pending product changes were published."""
+    changes = read_table(spark, data_dir, "product_changes")
+    return vector_queries.preview_update(read_table(spark, data_dir, "query_vectors"), _catalog(spark, data_dir), changes)
+
+
 def short_result_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.short_result_report(_queries(spark, data_dir), _catalog(spark, data_dir))
 
@@ -282,6 +293,19 @@ def load_test_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_review.load_test_review(_log(spark, data_dir), read_table(spark, data_dir, "benchmark_runs"))
 
 
+def latency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's latency percentiles over seven days of comparable runs; summaries are stored once per log."""
+    key = files_fingerprint(spark, table_path(data_dir, "request_log"))
+    folder = f"{shared_dir(spark)}/vecrec/prepared/{key}/run-sketches"
+    sketches = written_once(spark, folder, lambda: run_statistics.run_sketches(_log(spark, data_dir)))
+    return run_statistics.latency_trend(sketches, read_table(spark, data_dir, "benchmark_runs"))
+
+
+def speedup_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and optimised route: its speedup over the slow service, with a 95 % confidence interval."""
+    return run_statistics.speedup_confidence(_log(spark, data_dir))
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.request_outcomes(_log(spark, data_dir))
 

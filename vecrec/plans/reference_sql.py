@@ -5,7 +5,7 @@ table names.  The SQL itself lives beside the code of each job.
 """
 
 from vecrec.functions.embedding import QUERY_VECTORS_SQL
-from vecrec.operators import catalog_reports, latency, products, recommend, responses, run_review
+from vecrec.operators import catalog_reports, latency, products, recommend, responses, run_review, vector_queries
 from vecrec.sources import ingest
 
 REFERENCE_SQL: dict[str, str] = {
@@ -24,6 +24,8 @@ REFERENCE_SQL: dict[str, str] = {
     "recommend_default_query": recommend.RECOMMEND_DEFAULT_QUERY_SQL,
     "recommend_exact_overfetch": recommend.RECOMMEND_EXACT_OVERFETCH_SQL,
     "short_result_report": recommend.SHORT_RESULT_REPORT_SQL,
+    "recommend_in_category": vector_queries.RECOMMEND_IN_CATEGORY_SQL,
+    "preview_catalog_update": vector_queries.PREVIEW_UPDATE_SQL,
     "build_responses": responses.EXACT_RESPONSES_SQL,
     "recommend_stream": recommend.RECOMMEND_EXACT_SQL,
     "latency_summary": latency.LATENCY_SUMMARY_SQL,
@@ -60,6 +62,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "recommend_default_query": ("rank",),
     "recommend_exact_overfetch": ("query_id", "rank"),
     "short_result_report": ("query_id",),
+    "recommend_in_category": ("vector_id", "category", "rank"),
+    "preview_catalog_update": ("vector_id", "row_id"),
     "build_responses": ("query_id", "route"),
     "recommend_stream": ("query_id", "rank"),
     "latency_summary": ("endpoint", "concurrent_requests"),

@@ -7,6 +7,7 @@ Timestamps are wall-clock times without a time zone.
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -98,6 +99,25 @@ CATALOG_SPECS = StructType(
     ]
 )
 
+QUERY_VECTORS = StructType(
+    [
+        StructField("vector_id", LongType()),
+        StructField("query", StringType()),
+        StructField("embedding", ArrayType(DoubleType())),
+    ]
+)
+
+PRODUCT_CHANGES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("row_id", LongType()),
+        StructField("changed_at", TimestampNTZType()),
+        StructField("removed", BooleanType()),
+        *PRODUCT_CATALOG.fields[1:],
+        StructField("delivery", LongType()),
+    ]
+)
+
 TABLES = {
     "product_catalog": PRODUCT_CATALOG,
     "search_queries": SEARCH_QUERIES,
@@ -105,4 +125,6 @@ TABLES = {
     "benchmark_runs": BENCHMARK_RUNS,
     "services": SERVICES,
     "catalog_specs": CATALOG_SPECS,
+    "query_vectors": QUERY_VECTORS,
+    "product_changes": PRODUCT_CHANGES,
 }
