@@ -95,7 +95,8 @@ class CellIndex:
     ``zeros``: valid zero-vector products with payload;
     ``probe_fraction``: share of the products that a search looks at by default;
     ``near_fraction``: the same for queries whose similarity to the best centroid
-    is ``near_similarity`` or more.
+    is ``near_similarity`` or more; ``effort``: products that a search looks at
+    instead, once that has been measured on real queries.
     """
 
     centroids: np.ndarray
@@ -106,6 +107,7 @@ class CellIndex:
     probe_fraction: float = 1.0
     near_fraction: float = 1.0
     near_similarity: float = float("inf")
+    effort: int | None = None
 
     def cells_table(self) -> DataFrame:
         spark = self.products.sparkSession
@@ -374,12 +376,13 @@ def search_cells(
     Each query probes cells, best centroid first, until they hold at least
     ``candidates`` products.  The default is the largest of ``10 n``, 200 and
     ``probe_fraction`` of the indexed catalog.  Unless that is given here, the
-    index names it: a smaller share for queries that lie as near to a cell as
-    products do.
+    index names it, or the effort measured on real queries: a smaller share for
+    queries that lie as near to a cell as products do.
     """
     key = key_cols[0]
-    shares = (index.probe_fraction, index.near_fraction) if probe_fraction is None else (probe_fraction,) * 2
-    total = int(index.members.sum())
+    total = max(1, int(index.members.sum()))
+    measured = index.probe_fraction if index.effort is None else index.effort / total
+    shares = (measured, min(measured, index.near_fraction)) if probe_fraction is None else (probe_fraction,) * 2
     budget = Budget(
         *(candidates or max(CANDIDATE_FACTOR * n, MIN_CANDIDATES, math.ceil(share * total)) for share in shares),
         index.near_similarity,

@@ -9,6 +9,9 @@ stored table write it below the session's shared folder
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,10 @@ from vecrec.functions.embedding import DEFAULT_DIM, embed_distinct_queries, embe
 from vecrec.functions.vectors import with_unit_vector
 from vecrec.operators import ann, catalog_reports, index_use, latency, recommend, responses, run_review, run_statistics, vector_queries
 from vecrec.operators.products import products_above_price, unit_vectors
-from vecrec.session import files_fingerprint, new_table_path, shared_dir
+from vecrec.session import exists, files_fingerprint, new_table_path, shared_dir
 from vecrec.sources import generate, ingest
 from vecrec.sources.tables import read_table, stream_source, table_path, write_and_read_back, write_parquet, written_once
-from vecrec.streaming import latency_stream, recommend_stream
+from vecrec.streaming import changing_catalog, latency_stream, recommend_stream
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +167,12 @@ def _index(spark: SparkSession, data_dir: str) -> ann.CellIndex:
     the same index and a rewritten catalog gets a fresh one.
     """
     path = _prepared_path(spark, data_dir, f"cell-index-c{ann.MAX_CELLS}-d{DEFAULT_DIM}-r{ann.RECALL_GOAL}")
-    return ann.cell_index_for(_catalog(spark, data_dir), path)
+    index = ann.cell_index_for(_catalog(spark, data_dir), path)
+    efforts = _prepared_path(spark, data_dir, "search-effort")
+    if not exists(spark, efforts):
+        return index
+    # Reports on several sets of queries may be there; the largest effort suffices for all.
+    return replace(index, effort=spark.read.parquet(f"{efforts}/*").where("chosen").agg(F.max("effort")).first()[0])
 
 
 def _prepared_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -197,12 +205,15 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recall of the stored index at each search effort, and the smallest that suffices; written and read back."""
+    """Recall of the stored index at each search effort, and the smallest that suffices.
+
+    The report is stored beside the index, where later searches find the chosen effort.
+    """
     counts = recommend.text_counts(recommend.distinct_queries(_queries(spark, data_dir)))
     texts = embed_text_set(counts).join(counts, "query")
     texts = write_and_read_back(spark, texts, new_table_path(spark, "query-vectors"))
     report = index_use.effort_report(texts, _index(spark, data_dir), n=20)
-    return write_and_read_back(spark, report, new_table_path(spark, "search-effort"))
+    return write_and_read_back(spark, report, f"{_prepared_path(spark, data_dir, 'search-effort')}/{uuid.uuid4().hex}")
 
 
 def serve_prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +271,16 @@ def recommend_ann_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_changing_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from a catalog and index that followed all product changes; written and read back."""
+    base, index = new_table_path(spark, "changing-catalog"), _index(spark, data_dir)
+    source, file_glob = stream_source(spark, data_dir, "product_changes")
+    changing_catalog.follow(spark, source, index, base, file_glob=file_glob)
+    _, current = changing_catalog.store_current(_catalog(spark, data_dir), index, base, f"{base}/current")
+    answers = changing_catalog.recommend_by_vector(read_table(spark, data_dir, "query_vectors"), current)
+    return write_and_read_back(spark, answers, f"{base}/answers")
+
+
 def latency_summary_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_table_path(spark, "latency-stream")
     source, file_glob = stream_source(spark, data_dir, "request_log")
