@@ -34,23 +34,26 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PLAIN).split()
 
 
-def _runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
-    size = min(RUN, len(words))
-    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
+def _runs(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 def split_item(text: str | None) -> tuple[list[bytes], list[bytes]]:
     """Words of the question and of the answer: the last line or else the last sentence.
 
-    An item of one sentence is cut in the middle.
+    An item of one sentence is cut in the middle.  A part of fewer than
+    ``RUN`` words takes some of the other's, so that a short answer is looked
+    for where it follows its question.
     """
     text = (text or "").strip()
+    words = _words(text)
+    at = len(words) // 2
     for mark in ("\n", ". ", "? ", "! "):
         question, _, answer = text.rpartition(mark)
-        if len(_words(question)) >= RUN and len(_words(answer)) >= RUN:
-            return _words(question), _words(answer)
-    words = _words(text)
-    return words[: len(words) // 2], words[len(words) // 2 :]
+        if _words(question) and _words(answer):
+            at = len(_words(question))
+            break
+    return words[: max(at, RUN)], words[min(at, max(0, len(words) - RUN)) :]
 
 
 def _cut(words: list[bytes]) -> list[tuple[int, int]]:
@@ -65,7 +68,7 @@ class _Index:
     def __init__(self, items: list[tuple[int, str | None]]):
         items = [(i, t) for i, t in items if _words(t)]
         self.ids = [i for i, _ in items]
-        self.halves = [tuple(map(_runs, split_item(t))) for _, t in items]
+        self.halves = [tuple(_runs(half, min(RUN, len(half))) for half in split_item(t)) for _, t in items]
         texts = [_words(t) for _, t in items]
         self.sizes = [len(words) for words in texts]
         #: Item, first and last border of each part.
@@ -132,7 +135,7 @@ def benchmark_leaks(
     against itself: a part cut by a passage border still has half its words on
     one side.  Then the text around the passage, wide enough for the whole item,
     must hold ``least_overlap`` of the three-word runs of both the question and
-    the answer.  Case and punctuation don't count.  An item found in several
+    the answer; an item of one or two words must stand there as a whole.  Case and punctuation don't count.  An item found in several
     passages gives one row, with its best overlaps; the score of a long item is
     the mean over its parts.
 
@@ -153,8 +156,8 @@ def benchmark_leaks(
                     item, lo, hi = index.parts[piece]
                     before, after = max(PASSAGE, hi), max(PASSAGE, index.sizes[item] - lo)
                     words = text[max(0, passage * PASSAGE - before) : (passage + 1) * PASSAGE + after]
-                    runs = _runs(words) | (set(map(tuple, zip(words))) if len(words) < RUN else set())
-                    question, answer = (len(p & runs) / len(p) if p else 1.0 for p in index.halves[item])
+                    runs = _runs(words, min(RUN, index.sizes[item]))
+                    question, answer = (len(p & runs) / len(p) for p in index.halves[item])
                     if min(question, answer) >= least_overlap:
                         if index.sizes[item] > PASSAGE:
                             scores = joined.setdefault((doc, item), {})
