@@ -41,10 +41,12 @@ MAIN_WORDS = re.compile(r"(?<![a-z])(article|content|entry|main|post|story)(?![a
 #: Elements whose end also ends what was left open inside them; others can't close these.
 HOLDERS = ASIDE_TAGS | MAIN_TAGS | {"div", "section", "body", "html", "table", "ul", "ol"}
 
+#: Attributes of a tag. One that is not closed ends before the next tag.
+_ATTRIBUTES = r"""(?:[^<>"']+|"[^"]*"|'[^']*'|["'])*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    r"|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:/>|(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:(?<=[\s\"']/)>|>.*?(?:</(?P=hidden)\s*>|\Z)))"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})\b(?:/>|{_ATTRIBUTES}(?:(?<=[\s\"']/)>|>.*?(?:</(?P=hidden)\s*>|\Z)))"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*)(?P<rest>{_ATTRIBUTES})(?:>|(?=<)|\Z)|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -59,6 +61,9 @@ class Block:
     #: 0: none, 1: side matter, 2: side matter that may hold articles of its own.
     aside: int
     label: bool
+    #: Numbers of the elements around it whose names alone speak of main text, and of side matter.
+    named_main: tuple[int, ...] = ()
+    named_aside: tuple[int, ...] = ()
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -67,9 +72,11 @@ def blocks(page: str | None) -> list[Block]:
     A wrapper marked as side matter may hold the whole page, so an ``article``
     or ``main`` inside it is none.  Only after the first such element are
     articles among comments, related pages and the like taken for what they are.
+    Names are only hints, which :func:`weighed` checks against the words that
+    the elements hold.
     """
     found, parts, link_parts = [], [], []
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    stack: list[tuple] = [("", 0, 0, False, (), ())]
     link, at, page, begun = 0, 0, page or "", False
 
     def close() -> None:
@@ -106,18 +113,46 @@ def blocks(page: str | None) -> list[Block]:
                 if stack[k][0] in HOLDERS and tag not in HOLDERS:
                     break
         elif tag in HOLDERS:
-            _, main, aside, label = stack[-1]
+            _, main, aside, label, named_main, named_aside = stack[-1]
             names = " ".join(_NAMES.findall(m["rest"]))
             if tag in MAIN_TAGS:
-                aside = aside if aside == 2 and begun and tag != "main" else 0
-                begun = True
-            if tag in ASIDE_TAGS or tag not in ("body", "html") and ASIDE_WORDS.search(names):
+                if aside < 2 or not begun or tag == "main":
+                    aside, named_aside = 0, ()
+                begun, main = True, main + 1
+            elif tag not in ("body", "html") and MAIN_WORDS.search(names):
+                named_main += (at,)
+            if tag in ASIDE_TAGS or tag not in ("body", "html") and OTHERS_WORDS.search(names):
                 aside = max(aside, 2 if tag in OTHERS_TAGS or OTHERS_WORDS.search(names) else 1)
-            main += tag in MAIN_TAGS or bool(tag not in ("body", "html") and MAIN_WORDS.search(names))
-            stack.append((tag, main, aside, "data-main" in m["rest"] or label and "data-side" not in m["rest"]))
+            elif tag not in ("body", "html") and ASIDE_WORDS.search(names):
+                named_aside += (at,)
+            label = "data-main" in m["rest"] or label and "data-side" not in m["rest"]
+            stack.append((tag, main, aside, label, named_main, named_aside))
         link = 0
     add(page[at:])
     close()
+    return weighed(found)
+
+
+def weighed(found: list[Block]) -> list[Block]:
+    """The blocks with ``main`` and ``aside`` settled by the names of elements too, where their size allows.
+
+    An element with most of the unlinked words of a page is no side matter,
+    whatever its name, and names for main text that leave most of these words
+    out tell nothing.
+    """
+    free = [0.0 if b.aside else b.words * (1 - b.links) for b in found]
+    held: dict[int, float] = {}
+    for b, words in zip(found, free, strict=True):
+        for element in b.named_aside:
+            held[element] = held.get(element, 0.0) + words
+    for b in found:
+        if any(2 * held[element] <= sum(free) for element in b.named_aside):
+            b.aside = max(b.aside, 1)
+    open_words = [(b, words) for b, words in zip(found, free, strict=True) if not b.aside]
+    named = sum(words for b, words in open_words if b.named_main)
+    if 3 * named > sum(words for _, words in open_words):
+        for b in found:
+            b.main += len(b.named_main)
     return found
 
 
