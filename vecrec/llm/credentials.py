@@ -33,6 +33,10 @@ CANDIDATE = re.compile(
 )
 #: Documents that ordinary words are learned from, and credentials of a kind that its format is learned from, at most.
 SAMPLE_DOCS, SAMPLE_VALUES = 20_000, 400
+#: Characters of the longest value that a format is learned from, which bounds what the driver holds. Longer ones are found all the same.
+LONGEST_EXAMPLE = 500
+#: Values that a format takes at least: fewer say too little about their kind.
+LEAST_VALUES = 14
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -108,6 +112,15 @@ class FormatAutomaton:
                     self.next[fixed[at]][char] = same
                     self._fold(same, child)
             at += 1
+        # Only the states that can still be reached travel to the tasks.
+        number, left = {0: 0}, [0]
+        for state in left:
+            for child in self.next[state].values():
+                if child not in number:
+                    number[child] = len(left)
+                    left.append(child)
+        self.next = [{char: number[child] for char, child in self.next[state].items()} for state in left]
+        self.count = [self.count[state] for state in left]
 
     def likelihood(self, text: str) -> float:
         """Mean natural logarithm of the probability of each character; unseen ones count as rare."""
@@ -126,7 +139,7 @@ class CredentialFormats:
         self.known = []
         for kind, found in sorted(values.items()):
             held, rest = found[::4], [v for i, v in enumerate(found) if i % 4]
-            if len(rest) >= 10:
+            if len(found) >= LEAST_VALUES:
                 automaton = FormatAutomaton(rest)
                 scores = sorted(automaton.likelihood(v) for v in held)
                 self.known.append((kind, automaton, scores[len(scores) // 20] - 0.1))
@@ -146,7 +159,9 @@ def learn_formats(docs: DataFrame) -> CredentialFormats:
     """Learn formats from the pattern matches in all documents, however rare they are.
 
     The pattern that finds a value is its label.  The driver gets at most
-    ``SAMPLE_VALUES`` values of a kind, chosen by hash.  Ordinary words are in
+    ``SAMPLE_VALUES`` values of a kind, chosen by hash among those of up to
+    ``LONGEST_EXAMPLE`` characters.  A kind with fewer than ``LEAST_VALUES``
+    values teaches no format.  Ordinary words are in
     every text, so a sample of about ``SAMPLE_DOCS`` documents gives enough.
     """
 
@@ -169,7 +184,7 @@ def learn_formats(docs: DataFrame) -> CredentialFormats:
 
     values: dict[str, list[str]] = defaultdict(list)
     rows = _with_sample(docs).mapInArrow(examples, "kind string, value string")
-    rows = stored(rows.where("length(value) <= 200").distinct(), "credential-samples")
+    rows = stored(rows.where(F.length("value") <= LONGEST_EXAMPLE).distinct(), "credential-samples")
     for kind in ["", *PATTERNS]:
         part = rows.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(SAMPLE_VALUES)
         values[kind] = [r["value"] for r in part.collect()]
