@@ -254,8 +254,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
        their key hold no repeat, and their text is left where it is.
     2. Of equal pieces in a batch of documents, only the earliest goes on, so a
        passage that a third of all documents share is one piece per batch.
-    3. Pieces are gathered by key into groups of bounded size.  The index of a
-       group tells which windows start nowhere earlier.
+    3. Pieces are gathered by key into groups of bounded size.  The index of
+       those that share a key tells which windows start nowhere earlier.
     4. In each document, the other windows of repeated keys are removed.
     """
     if not ANCHOR <= length <= PIECE:
@@ -285,43 +285,52 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     salt = F.when(F.col("key") < 0, F.xxhash64("doc", "at")).otherwise(0)
     found = docs.select("doc", "mark", "text").mapInArrow(ranges, RANGE)
     found = found.repartition("key", salt).sortWithinPartitions("key").mapInArrow(_recurring, RANGE)
-    found = stored(found.drop("again"), "repeated-ranges")
+    found = stored(found, "repeated-ranges")
     buckets = found.agg(F.sum(F.col("n") + length)).first()[0] or 0
     buckets = max(shuffle_partitions(spark), buckets // BUCKET)
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+            first: dict[tuple[int, bool, bytes], tuple[int, int, int]] = {}
             for doc, mark, text, wanted in zip(*(batch[c] for c in ("doc", "mark", "text", "ranges")), strict=True):
                 doc, mark, data = doc.as_py(), mark.as_py(), text.as_py()
                 for r in wanted.as_py():
-                    piece, place = (r["key"] % buckets, data[r["at"] : r["at"] + r["n"] + length - 1]), (doc, mark, r["at"])
+                    piece = (r["key"], r["again"], data[r["at"] : r["at"] + r["n"] + length - 1])
+                    place = (doc, mark, r["at"])
                     first[piece] = min(first.get(piece, place), place)
-            columns = [*zip(*first, strict=True), *zip(*first.values(), strict=True)] if first else [[]] * 5
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+            columns = [*zip(*first, strict=True), *zip(*first.values(), strict=True)] if first else [[]] * 6
+            kinds = (pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
             columns = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
-            yield pa.record_batch(columns, ["bucket", "piece", "doc", "mark", "at"])
+            yield pa.record_batch(columns, ["key", "again", "piece", "doc", "mark", "at"])
 
-    per_doc = found.groupBy("doc", "mark").agg(F.collect_set(F.struct("key", "at", "n")).alias("ranges"))
+    per_doc = found.groupBy("doc", "mark").agg(F.collect_set(F.struct("key", "at", "n", "again")).alias("ranges"))
     # Takes all columns of the documents, so that both joins can use one shuffle of them.
-    pieces = docs.join(per_doc, ["doc", "mark"]).mapInArrow(cut_out, "bucket long, piece binary, doc long, mark long, at long")
+    pieces = docs.join(per_doc, ["doc", "mark"]).mapInArrow(
+        cut_out, "key long, again boolean, piece binary, doc long, mark long, at long"
+    )
 
     def kept(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("mark", "ascending"), ("at", "ascending")])
         places: dict[bytes, int] = {}
         for i, piece in enumerate(table["piece"].to_pylist()):
             places.setdefault(piece, i)
-        table, texts = table.take(pa.array(places.values(), pa.int64())), list(places)
+        table = table.take(pa.array(places.values(), pa.int64()))
+        # A piece that is alone with its anchor, which it holds once, repeats nothing.
+        _, group, counts = np.unique(table["key"].to_numpy(), return_inverse=True, return_counts=True)
+        alone = (counts[group] == 1) & ~table["again"].to_numpy()
+        single, table = table.filter(pa.array(alone)), table.filter(pa.array(~alone))
+        texts = table["piece"].to_pylist()
         first = np.concatenate([[False], first_windows(texts, length), [False]])
         edges = np.flatnonzero(first[1:] != first[:-1])
         starts, n = edges[::2], edges[1::2] - edges[::2]  # no window starts in the last bytes of a piece
-        ends = np.cumsum([len(t) for t in texts])
-        owner = np.searchsorted(ends, starts, "right")
-        at = table["at"].to_numpy()[owner] + starts - np.concatenate([[0], ends])[owner]
-        doc, mark = (table[c].to_numpy()[owner] for c in ("doc", "mark"))
-        return pa.table({"doc": doc, "mark": mark, "at": at, "n": n.astype(np.int32)})
-
-    firsts = pieces.groupBy("bucket").applyInArrow(kept, "doc long, mark long, at long, n int")
+        ends = np.cumsum([0, *map(len, texts)])
+        owner = np.searchsorted(ends, starts, "right") - 1
+        columns = {c: np.concatenate([single[c].to_numpy(), table[c].to_numpy()[owner]]) for c in ("doc", "mark", "at")}
+        columns["at"][len(single) :] += starts - ends[owner]
+        whole = np.array([len(p) - length + 1 for p in single["piece"].to_pylist()], np.int64)
+        return pa.table(columns | {"n": np.concatenate([whole, n]).astype(np.int32)})
+
+    firsts = pieces.groupBy(F.pmod("key", F.lit(buckets)).alias("bucket")).applyInArrow(kept, "doc long, mark long, at long, n int")
     marks = found.select("doc", "mark", "at", "n", F.lit(1).alias("sign")).union(firsts.withColumn("sign", F.lit(-1)))
     marks = marks.groupBy("doc", "mark").agg(F.collect_set(F.struct("at", "n", "sign")).alias("marks"))
 
