@@ -1,15 +1,14 @@
 """Finding benchmark items in training text.
 
-The items form an inverted index with BM25 weights, long ones in parts of
-passage length.  Every passage of the corpus is a query against it; upper
-bounds per block of parts rule out nearly all of them, and what is retrieved is
-verified on the words themselves, over a span as long as the item.
+The items form an inverted index with BM25 weights.  Every passage of the
+corpus is a query against it; upper bounds per block of items rule out nearly
+all of them, and what is retrieved is verified on the words themselves, over a
+span as long as the item.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -20,9 +19,11 @@ from pyspark.sql import functions as F
 
 K1, B = 1.2, 0.75
 #: Items, or parts of long ones, in one index. A larger benchmark is searched index by index, so what a task holds is bounded.
-INDEX_ITEMS = 5000
+INDEX_ITEMS = 100_000
 #: Parts that share one upper bound per term.
-BLOCK_ITEMS = 16
+BLOCK_PARTS = 4
+#: Pairs of passage and block whose bounds are held at once, and those scored exactly at once.
+CELLS, NEAR = 1 << 20, 1 << 12
 #: Words in a passage, and text bytes that a task looks at together.
 PASSAGE, SLICE_BYTES = 64, 2 << 20
 #: Words in the runs whose overlap is verified.
@@ -62,58 +63,99 @@ def _cut(words: list[bytes]) -> list[tuple[int, int]]:
     return [(len(words) * k // parts, len(words) * (k + 1) // parts) for k in range(parts)]
 
 
-class _Index:
-    """BM25 weights of each term in each part of an item, as a share of the part's score against itself."""
+def _entries(starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a table grouped by key: for each entry of the given ``keys``, the place of its key and its own."""
+    counts = starts[keys + 1] - starts[keys]
+    row = np.repeat(np.arange(len(keys)), counts)
+    return row, np.arange(len(row)) + np.repeat(starts[keys] - np.cumsum(counts) + counts, counts)
 
-    def __init__(self, items: list[tuple[int, str | None]]):
-        items = [(i, t) for i, t in items if _words(t)]
-        self.ids = [i for i, _ in items]
-        self.halves = [tuple(_runs(half, min(RUN, len(half))) for half in split_item(t)) for _, t in items]
-        texts = [_words(t) for _, t in items]
-        self.sizes = [len(words) for words in texts]
+
+class ItemIndex:
+    """Inverted index of benchmark items, long ones cut into parts of passage length, with BM25 weights.
+
+    A weight is the term's share of the part's score against itself, so one
+    threshold holds for all parts.  Parts of like length form blocks, and a
+    posting holds the largest weight of a term in a block.  The commonest terms
+    of a block have no postings as long as their weights add up to less than
+    half the threshold: a passage without any other term of the block is
+    never looked at, and for the others they count in full in the upper bound.
+    Blocks whose bound reaches the threshold are scored exactly, so nothing is lost.
+    """
+
+    def __init__(self, items: list[tuple[int, str | None]], threshold: float):
+        self.items = [(i, t) for i, t in items if _words(t)]
+        self.threshold, self.terms, self.sizes, found = threshold, {}, [], []
+        for k, (_, text) in enumerate(self.items):
+            words = _words(text)
+            self.sizes.append(len(words))
+            numbers = np.array([self.terms.setdefault(w, len(self.terms)) for w in words])
+            found += [(k, lo, hi, numbers[lo:hi]) for lo, hi in _cut(words)]
+        found.sort(key=lambda part: part[2] - part[1])
         #: Item, first and last border of each part.
-        self.parts = [(k, *borders) for k, words in enumerate(texts) for borders in _cut(words)]
-        self.parts.sort(key=lambda part: part[2] - part[1])  # like lengths share a block, which keeps its bounds tight
-        counts = [Counter(texts[k][lo:hi]) for k, lo, hi in self.parts]
-        spread = Counter(w for c in counts for w in c)
-        mean = sum(sum(c.values()) for c in counts) / max(1, len(counts))
-        self.terms = {w: k for k, w in enumerate(spread)}
-        blocks = math.ceil(len(counts) / BLOCK_ITEMS)
-        self.weights = np.zeros((len(self.terms) + 1, blocks * BLOCK_ITEMS), np.float32)
-        for at, found in enumerate(counts):
-            size = K1 * (1 - B + B * sum(found.values()) / mean)
-            own = {
-                w: math.log(1 + (len(counts) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + size)
-                for w, n in found.items()
-            }
-            for w, score in own.items():
-                self.weights[self.terms[w], at] = score / sum(own.values())
-        self.most = self.weights.reshape(len(self.weights), blocks, BLOCK_ITEMS).max(axis=2)
-
-    def search(self, texts: list[str | None], threshold: float) -> Iterator[tuple[int, int, int, float]]:
-        """Every (text, passage, part, score) with a score of ``threshold`` or more."""
+        self.parts = [part[:3] for part in found]
+        if not found:
+            return
+        width, lengths = len(self.terms), np.array([hi - lo for _, lo, hi in self.parts])
+        keys = np.repeat(np.arange(len(found)), lengths) * width + np.concatenate([part[3] for part in found])
+        keys, times = np.unique(keys, return_counts=True)
+        part, self.term = np.divmod(keys, width)
+        spread = np.bincount(self.term)
+        rarity = np.log(1 + (len(found) - spread + 0.5) / (spread + 0.5))[self.term]
+        score = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / lengths.mean())[part])
+        self.weight = score / np.bincount(part, score)[part]
+        self.starts = np.searchsorted(part, np.arange(len(found) + 1))
+
+        keys, at = np.unique(part // BLOCK_PARTS * width + self.term, return_inverse=True)
+        most = np.zeros(len(keys))
+        np.maximum.at(most, at, self.weight)
+        block, term = np.divmod(keys, width)
+        order = np.lexsort((-spread[term], block))
+        block, term, most = block[order], term[order], most[order]
+        sums = np.cumsum(most)
+        common = sums - (sums - most)[np.searchsorted(block, block)] < threshold / 2
+        self.common = np.bincount(block, most * common)
+        order = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
+        self.block, self.most = block[order], most[order]
+        self.postings = np.searchsorted(term[order], np.arange(width + 1))
+
+    def halves(self, item: int) -> tuple[set[tuple[bytes, ...]], ...]:
+        """Word runs of the question and of the answer."""
+        return tuple(_runs(half, min(RUN, len(half))) for half in split_item(self.items[item][1]))
+
+    def search(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, float]]:
+        """Every (text, passage, part, score) whose score reaches the threshold."""
         docs = [_words(t) for t in texts]
         passages = np.cumsum([0, *(math.ceil(len(d) / PASSAGE) for d in docs)])
-        missing, get = len(self.terms), self.terms.get
-        terms = np.fromiter((get(w, missing) for d in docs for w in d), np.int64, sum(map(len, docs)))
-        owner = np.concatenate(
-            [first + np.arange(len(d)) // PASSAGE for first, d in zip(passages, docs, strict=False)] or [terms]
-        )
-        known = terms < missing
-        pairs = np.unique(owner[known] * missing + terms[known])
-        if not len(pairs):
+        width, get = len(self.terms), self.terms.get
+        terms = np.fromiter((get(w, width) for d in docs for w in d), np.int64, sum(map(len, docs)))
+        known = np.flatnonzero(terms < width)
+        if not len(known):
             return
-        owner, terms = np.divmod(pairs, missing)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        ends = np.append(starts[1:], len(owner))
-        bounds = np.add.reduceat(self.most[terms], starts, axis=0)
-        for at, block in np.argwhere(bounds >= threshold).tolist():
-            items = slice(block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS)
-            scores = self.weights[terms[starts[at] : ends[at]], items].sum(axis=0)
-            passage = int(owner[starts[at]])
-            doc = int(np.searchsorted(passages, passage, "right")) - 1
-            for k in np.flatnonzero(scores >= threshold).tolist():
-                yield doc, passage - int(passages[doc]), items.start + k, float(scores[k])
+        sizes = np.array([len(d) for d in docs])
+        doc = np.repeat(np.arange(len(docs)), sizes)[known]
+        owner = passages[doc] + (known - (np.cumsum(sizes) - sizes)[doc]) // PASSAGE
+        pairs = np.unique(owner * width + terms[known])
+        owner, terms = np.divmod(pairs, width)
+        blocks = len(self.common)
+        step = max(1, CELLS // blocks)
+        for first in range(0, int(passages[-1]), step):
+            rows = slice(*np.searchsorted(owner, [first, first + step]))
+            row, at = _entries(self.postings, terms[rows])
+            height = min(step, int(passages[-1]) - first)
+            bounds = np.bincount((owner[rows][row] - first) * blocks + self.block[at], self.most[at], height * blocks)
+            near = np.argwhere(bounds.reshape(height, blocks) + self.common >= self.threshold - 1e-9)
+            for lo in range(0, len(near), NEAR):
+                passage, block = near[lo : lo + NEAR].T
+                part = (block[:, None] * BLOCK_PARTS + np.arange(BLOCK_PARTS)).ravel()
+                passage = np.repeat(passage + first, BLOCK_PARTS)[part < len(self.parts)]
+                part = part[part < len(self.parts)]
+                row, at = _entries(self.starts, part)
+                wanted = passage[row] * width + self.term[at]
+                held = pairs[np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)] == wanted
+                scores = np.bincount(row, self.weight[at] * held, len(part))
+                for k in np.flatnonzero(scores >= self.threshold).tolist():
+                    text = int(np.searchsorted(passages, passage[k], "right")) - 1
+                    yield text, int(passage[k] - passages[text]), int(part[k]), float(scores[k])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -146,18 +188,18 @@ def benchmark_leaks(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
-    def finder(index: _Index):
+    def finder(index: ItemIndex):
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (p for batch in batches for p in _slices(batch)):
                 held, found, joined, at, text = part.column("text").to_pylist(), {}, {}, -1, []
-                for doc, passage, piece, score in index.search(held, threshold):
+                for doc, passage, piece, score in index.search(held):
                     if doc != at:
                         at, text = doc, _words(held[doc])
                     item, lo, hi = index.parts[piece]
                     before, after = max(PASSAGE, hi), max(PASSAGE, index.sizes[item] - lo)
                     words = text[max(0, passage * PASSAGE - before) : (passage + 1) * PASSAGE + after]
                     runs = _runs(words, min(RUN, index.sizes[item]))
-                    question, answer = (len(p & runs) / len(p) for p in index.halves[item])
+                    question, answer = (len(p & runs) / len(p) for p in index.halves(item))
                     if min(question, answer) >= least_overlap:
                         if index.sizes[item] > PASSAGE:
                             scores = joined.setdefault((doc, item), {})
@@ -166,7 +208,7 @@ def benchmark_leaks(
                         new = (question + answer, score, question, answer)
                         found[doc, item] = max(found.get((doc, item), new), new)
                 ids = part.column("doc_id")
-                rows = [(ids[d].as_py(), index.ids[i], *found[d, i][1:]) for d, i in sorted(found)]
+                rows = [(ids[d].as_py(), index.items[i][0], *found[d, i][1:]) for d, i in sorted(found)]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
                 arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
@@ -180,5 +222,5 @@ def benchmark_leaks(
     results = []
     for k in range(indexes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == k).select("item_id", "text")
-        results.append(texts.mapInArrow(finder(_Index([tuple(r) for r in part.collect()])), schema))
+        results.append(texts.mapInArrow(finder(ItemIndex([tuple(r) for r in part.collect()], threshold)), schema))
     return reduce(DataFrame.union, results)
