@@ -39,6 +39,22 @@ def test_recommend_stream_survives_restart(spark, sf001, tmp_path):
     assert_match(got, want, ("query_id", "rank"), tie_col="similarity")
 
 
+def test_redelivered_queries_are_answered_once(spark, sf001, tmp_path):
+    """The same queries arrive again in later files, across restarts; no batch answers them twice or stores its ids."""
+    queries = read_table(spark, sf001, "search_queries").where("query IS NOT NULL").limit(40).cache()
+    catalog, base = read_table(spark, sf001, "product_catalog"), tmp_path / "out"
+    landing = str(tmp_path / "landing")
+    for part in (queries.where("query_id % 2 = 0"), queries, queries.union(queries)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+        recommend_stream.start(spark, landing, catalog, str(base)).awaitTermination()
+    batches = [spark.read.parquet(str(f)).count() for f in sorted((base / "results").glob("batch_id=*"))]
+    got = recommend_stream.results(spark, str(base)).toPandas()
+    assert len(batches) == 3 and batches[2] == 0 < batches[1]
+    assert_match(got, recommend_exact(queries, catalog).toPandas(), ("query_id", "rank"), tie_col="similarity")
+    assert not (base / "seen").exists()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_latency_stream_counts_copies_once(spark, sf001, tmp_path):
     log = read_table(spark, sf001, "request_log")
     _split(log, str(tmp_path / "stage"), 3)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,6 +42,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, so it may outgrow the executors' memory."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def _filesystem(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -42,16 +42,18 @@ SUMMARY = (
 def _latest_snapshot(
     spark: SparkSession, base: str, before: int | None = None, name: str = "summary", schema: str = SUMMARY
 ) -> DataFrame | None:
+    """The stored table ``name`` of the last batch, or of the last one ``before`` a given batch."""
     folder = f"{base}/{name}"
-    ids = sorted(
-        int(d.split("=", 1)[1])
-        for d in child_names(spark, folder)
-        if d.startswith("batch_id=") and exists(spark, f"{folder}/{d}/_SUCCESS")
-    )
-    ids = [i for i in ids if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.schema(schema).parquet(f"{folder}/batch_id={ids[-1]}")
+
+    def complete(batch_id: int) -> bool:
+        return exists(spark, f"{folder}/batch_id={batch_id}/_SUCCESS")
+
+    found = before - 1 if before else None  # every batch writes, so a batch finds its predecessor without a listing
+    if found is None or not complete(found):
+        ids = (int(d.split("=", 1)[1]) for d in child_names(spark, folder) if d.startswith("batch_id="))
+        ids = sorted((i for i in ids if before is None or i < before), reverse=True)
+        found = next(filter(complete, ids), None)
+    return None if found is None else spark.read.schema(schema).parquet(f"{folder}/batch_id={found}")
 
 
 def _level(latency: Column) -> Column:

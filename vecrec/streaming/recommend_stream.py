@@ -2,17 +2,17 @@
 
 The catalog side is prepared before the stream starts and stored in the
 shared folder: the valid products for exact search, or the cell index for
-approximate search.  Each micro-batch then:
+approximate search.  Then:
 
-1. drops query ids already answered by earlier batches (an anti-join against
-   the ids recorded by those batches, so redeliveries are answered once
-   however late they come);
-2. answers the new queries with the batch search;
-3. overwrites ``results/batch_id=N`` and ``seen/batch_id=N``.
+1. the stream's state store holds the query ids answered so far and lets each
+   id through once, however late a redelivery comes.  A batch looks up only its
+   own ids, so it costs the same after a million batches as after one;
+2. each micro-batch answers its new queries with the batch search and
+   overwrites ``results/batch_id=N``.
 
-Writes are keyed by batch id and the stream's checkpoint records progress,
-so a restart neither loses nor repeats a batch, and a replayed batch
-replaces its own output.
+Writes are keyed by batch id, and the stream's checkpoint records progress
+together with the state, so a restart neither loses nor repeats a batch, and a
+replayed batch replaces its own output.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from vecrec.functions.embedding import DEFAULT_DIM
 from vecrec.operators import ann
 from vecrec.operators.products import valid_rows
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, recommend_exact
-from vecrec.session import exists
+from vecrec.session import exists, state_on_disk
 from vecrec.sources.tables import read_stream, write_parquet, written_once
 
-SEEN = "query_id long, batch_id int"
 ANSWERS = (
     "query_id long, rank int, row_id long, product_id string, name string, "
     "category string, price double, similarity double"
@@ -46,18 +45,12 @@ def answer_batch(prepared, base: str, approximate: bool, dim: int = DEFAULT_DIM)
     """The ``foreachBatch`` function writing each batch's new answers."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         queries = distinct_queries(batch)
-        if exists(spark, f"{base}/seen"):
-            # a declared schema: after a stop during the first write the folder exists without data files
-            seen = spark.read.schema(SEEN).parquet(f"{base}/seen").where(F.col("batch_id") < batch_id)
-            queries = queries.join(seen.select("query_id"), "query_id", "left_anti")
         if approximate:
             res = ann.recommend_ann(queries, None, index=prepared, dim=dim)
         else:
             res = recommend_exact(queries, prepared, dim=dim)
         write_parquet(res.select(*RESULT_COLUMNS), f"{base}/results/batch_id={batch_id}", replace=True)
-        write_parquet(queries.select("query_id"), f"{base}/seen/batch_id={batch_id}", replace=True)
 
     return run
 
@@ -83,12 +76,14 @@ def start(
         catalog, f"{base}/catalog", approximate, dim
     )
     stream = read_stream(spark, source, "search_queries", max_files, file_glob)
+    new = stream.where(F.col("query").isNotNull()).select("query_id", "query").dropDuplicates(["query_id"])
     writer = (
-        stream.writeStream.foreachBatch(answer_batch(prepared, base, approximate, dim))
+        new.writeStream.foreachBatch(answer_batch(prepared, base, approximate, dim))
         .option("checkpointLocation", f"{base}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def results(spark: SparkSession, base: str) -> DataFrame:
