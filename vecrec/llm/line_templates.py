@@ -15,6 +15,8 @@ PARTS, LEAST_TOKENS = 3, 9
 SHORT_DEPTH = 2
 #: Unrelated documents that must share a template.
 MIN_DOCS = 10
+#: Lines of fewer than LEAST_TOKENS tokens also recur by chance: this share of all documents must have their template.
+SHORT_LINE_SHARE = 1 / 2000
 
 
 def _tokens(line: Column) -> Column:
@@ -45,9 +47,15 @@ def _templates(tokens: Column) -> Column:
     return F.struct(F.struct(count.alias("count"), head, tail).alias("ends"), found.alias("keys"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, min_docs: int = MIN_DOCS, short_line_share: float = SHORT_LINE_SHARE
+) -> DataFrame:
     """Remove lines whose template recurs in ``min_docs`` or more unrelated documents.
 
+    Short lines such as ``return None`` or a word of dialogue are common without
+    being boilerplate, the more so the larger the corpus.  Theirs must recur in
+    ``short_line_share`` of all documents as well.
+
     Lines are parsed by a tree of fixed depth: token count, then the leading
     tokens.  Fields with digits are wildcards, and one third of the remaining
     tokens may vary, in short lines one token, so ``Posted by Anna`` and
@@ -70,13 +78,15 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     second = F.array_max(F.filter("lines.ends", lambda ends: ends != F.col("longest")))
     found = found.select("doc_id", "longest", second.alias("second"), F.posexplode("lines").alias("at", "line"))
     other = F.when(F.col("line.ends") == F.col("longest"), F.col("second")).otherwise(F.col("longest"))
-    found = found.select("doc_id", other.alias("other"), "at", F.explode("line.keys").alias("key"))
-    found = found.select("doc_id", "other.head", "other.tail", "at", "key")
+    short = (F.col("line.ends.count") < LEAST_TOKENS).alias("short")
+    found = found.select("doc_id", other.alias("other"), "at", short, F.explode("line.keys").alias("key"))
+    found = found.select("doc_id", "other.head", "other.tail", "at", "short", "key")
     found = stored(found, "line-templates")
 
-    kinds = found.groupBy("key", "head").agg(F.min("tail").alias("tail"))
-    total = kinds.groupBy("key").agg(F.count_distinct("tail").alias("kinds"))
-    recurring = total.where(F.col("kinds") >= min_docs).select("key")
+    kinds = found.groupBy("key", "short", "head").agg(F.min("tail").alias("tail"))
+    total = kinds.groupBy("key", "short").agg(F.count_distinct("tail").alias("kinds"))
+    least = F.when(F.col("short"), max(min_docs, docs.count() * short_line_share)).otherwise(min_docs)
+    recurring = total.where(F.col("kinds") >= least).select("key")
     drops = found.join(recurring, "key").groupBy("doc_id").agg(F.collect_set("at").alias("_drops"))
 
     joined = docs.drop("n_lines", "n_dropped").join(drops, "doc_id", "left")
