@@ -23,6 +23,14 @@ def test_near_words_equal_all_pairs(spark):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == {(a, b) for a in words for b in words if _near(a, b)}
 
 
+def test_vocabularies_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([("colour", 9), ("color", 1)], "word string, n long")
+    near_words(frame).explain()
+    spelling_variants(frame).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_words_are_counted_over_whole_texts(spark, monkeypatch):
     monkeypatch.setattr(spelling, "PIECE", 10)
     monkeypatch.setattr(spelling, "COUNTED", 3)

@@ -126,13 +126,16 @@ def near_words(words: DataFrame) -> DataFrame:
     are generated and joined with the reduced vocabulary, and the words behind
     each match are compared as they are.  A missing symbol need be tried on the
     longer word only; the shorter one finds the pair through it.
+
+    Stored vocabularies are small in bytes but have many rows, so all joins
+    here are merge joins: a broadcast would hold such a table in one process.
     """
     keyed = stored(_hashed(words, False), "reduced-words")
-    reduced = keyed.select("reduced").distinct()
+    reduced = keyed.select("reduced").distinct().hint("merge")
     hits = _hashed(words, True).join(reduced, "reduced").distinct()
     left = keyed.select(F.col("word").alias("a"), F.col("reduced").alias("source"))
     right = keyed.select(F.col("word").alias("b"), "reduced")
-    pairs = hits.join(left, "source").join(right, "reduced")
+    pairs = hits.join(left.hint("merge"), "source").join(right.hint("merge"), "reduced")
     pairs = pairs.where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1)).select("a", "b")
     return pairs.union(pairs.select("b", "a")).distinct().toDF("word", "near")
 
@@ -151,8 +154,8 @@ def spelling_variants(words: DataFrame, factor: int = 5) -> DataFrame:
     words = stored(words.select("word", "n"), "words")
     counts = words.toDF("near", "near_n")
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), F.col("near").alias("form"))).alias("best")
-    near = near_words(words).join(counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
-    joined = words.join(near, "word", "left")
+    near = near_words(words).join(counts.hint("merge"), "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
+    joined = words.join(near.hint("merge"), "word", "left")
     form_n = -F.col("best.minus")
     fits = form_n >= factor * F.col("n")
     found = joined.select(
@@ -171,7 +174,7 @@ def spelling_variants(words: DataFrame, factor: int = 5) -> DataFrame:
     for _ in range(math.ceil(math.log2(links)) if links > 1 else 0):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         roots = stored(
-            roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots"
+            roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "word-roots"
         )
-    out = found.join(roots, "word", "left")
+    out = found.join(roots.hint("merge"), "word", "left")
     return out.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
