@@ -119,3 +119,10 @@ def test_latency_stream_on_a_made_up_log(spark, tmp_path):
     assert seen[2]["a"] == (5, 0.4, 0.2, 3.0)
     last = next(r for r in summary if r.endpoint == "a")
     assert last.mean_latency == pytest.approx(1.0) and last.throughput == pytest.approx(1.0)
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, sf001, tmp_path):
+    landing, base = str(tmp_path / "landing"), tmp_path / "out"
+    read_table(spark, sf001, "search_queries").limit(60).repartition(6).write.parquet(landing)
+    recommend_stream.start(spark, landing, read_table(spark, sf001, "product_catalog"), str(base)).awaitTermination()
+    assert [f.name for f in (base / "results").glob("batch_id=*")] == ["batch_id=0"]

@@ -53,7 +53,7 @@ def append_segment(index: CellIndex, base: str):
 
 
 def follow(
-    spark: SparkSession, source: str, index: CellIndex, base: str, max_files: int = 1, file_glob: str | None = None
+    spark: SparkSession, source: str, index: CellIndex, base: str, max_files: int | None = None, file_glob: str | None = None
 ) -> None:
     """Take in all changes that have arrived in ``source`` since the last call with the same ``base``."""
     stream = read_stream(spark, source, "product_changes", max_files, file_glob)

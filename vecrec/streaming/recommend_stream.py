@@ -63,7 +63,7 @@ def start(
     approximate: bool = False,
     dim: int = DEFAULT_DIM,
     available_now: bool = True,
-    max_files: int = 1,
+    max_files: int | None = None,
     file_glob: str | None = None,
     index=None,
 ):
