@@ -126,3 +126,10 @@ def test_a_backlog_of_small_files_is_one_batch(spark, sf001, tmp_path):
     read_table(spark, sf001, "search_queries").limit(60).repartition(6).write.parquet(landing)
     recommend_stream.start(spark, landing, read_table(spark, sf001, "product_catalog"), str(base)).awaitTermination()
     assert [f.name for f in (base / "results").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def test_a_backlog_of_small_log_files_is_one_batch(spark, sf001, tmp_path):
+    landing, base = str(tmp_path / "landing"), tmp_path / "out"
+    read_table(spark, sf001, "request_log").limit(600).repartition(6).write.parquet(landing)
+    latency_stream.start(spark, landing, str(base)).awaitTermination()
+    assert [f.name for f in (base / "summary").glob("batch_id=*")] == ["batch_id=0"]
