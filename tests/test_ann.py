@@ -1,5 +1,7 @@
 """Cell-index search: recall, k-means laws, and equality with exact search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,13 @@ def test_in_place_and_blocked_probing_agree(tables, index):
     b = {(r["query"], r["rank"]): (r["row_id"], r["similarity"]) for r in blocked.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k][1] - b[k][1]) < 1e-12 for k in a)
+
+
+def test_grouped_probing_brings_back_few_candidates(tables, index, monkeypatch):
+    """A query's best products are chosen among all its cells of a group, not in each cell."""
+    queries, _ = tables
+    vecs = embed_text_set(queries.where("query IS NOT NULL").select("query").distinct())
+    monkeypatch.setattr(ann, "top_k", lambda found, *_: found)
+    found = ann.search_cells(replace(index, zeros=index.zeros.limit(0)), vecs, 15, ("query",), block_rows=50)
+    assert len(index.members) > 1
+    assert found.groupBy("query").count().agg({"count": "max"}).first()[0] == 15

@@ -3,9 +3,8 @@
 The catalog's unit vectors are partitioned into cells by spherical
 k-means (Jegou, Douze and Schmid's inverted file).  A query scores the
 centroids and probes cells in order of similarity until their members reach
-a candidate budget; only those cells' products are scored exactly, through
-the same cogrouped Arrow kernel as exact search.  Returned similarities are
-always the true cosine values.
+a candidate budget; only those cells' products are scored exactly.  Returned
+similarities are always the true cosine values.
 
 An index has about as many cells as the square root of its products, so both
 the centroids and the members of a cell grow slowly.  Its cells are learned in
@@ -15,7 +14,10 @@ Scale properties:
 
 * the centroid table has at most ``MAX_CELLS`` rows, so it is the one thing
   shipped to every task;
-* a cell larger than ``slice_rows`` is split into sub-slices by a hash of
+* many queries meet the products in groups of neighbouring cells.  A query goes
+  to the few groups that it probes and brings its best products back from each,
+  so what is moved does not grow with the number of cells;
+* a group much larger than ``slice_rows`` is split into sub-slices by a hash of
   row_id, and queries probing it are copied to each sub-slice, so a cell
   holding a third of the catalog still spreads over many tasks;
 * zero vectors have similarity 0 with every query, so they are kept out of
@@ -50,7 +52,8 @@ from vecrec.operators.kernels import (
     assign_cells,
     attach_cells,
     cell_partial_sums,
-    probe_cells,
+    probe_group_kernel,
+    probe_groups,
     probe_mask,
     probe_scan_kernel,
     to_matrix,
@@ -59,13 +62,14 @@ from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, price_passes, valid
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, fan_out, text_counts
 from vecrec.operators.search import (
     BLOCK_ROWS,
+    CELL_QUERIES,
     SLICE_ROWS,
-    cogroup_score,
     exact_top_k,
     first_k_passing,
+    plan_blocks,
     top_k,
 )
-from vecrec.session import complete_folder
+from vecrec.session import complete_folder, default_parallelism
 
 CELLS = 64
 MAX_ITER = 1000
@@ -391,7 +395,7 @@ def search_cells(
     if n_queries <= block_rows:
         cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
     else:
-        cands = _probe_blocked(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows, block_rows, n_queries)
+        cands = _probe_grouped(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows)
     # At most n zero vectors can rank: they tie at 0 and the largest row_ids win.
     zeros = index.zeros.orderBy(F.desc("row_id")).limit(n).select("row_id", *payload).collect()
     if zeros:
@@ -406,6 +410,14 @@ def search_cells(
     return top_k(cands, n, [key])
 
 
+def _hit_schemas(index: CellIndex, query_vecs: DataFrame, key: str, payload: list) -> tuple[StructType, pa.Schema]:
+    schema = StructType(
+        [query_vecs.schema[key], StructField("row_id", LongType()), StructField("similarity", DoubleType())]
+        + [index.products.schema[c] for c in payload]
+    )
+    return schema, pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+
+
 def _probe_in_place(
     index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: Budget, min_probe: int, block_rows: int
 ) -> DataFrame:
@@ -419,44 +431,52 @@ def _probe_in_place(
     probe = probe_mask(qv, index.centroids, index.members, budget, min_probe)
     probed = [int(c) for c in np.nonzero(probe.any(axis=0))[0]]
     shared = spark.sparkContext.broadcast((block.select([key]), qv, probe))
-    schema = StructType(
-        [query_vecs.schema[key], StructField("row_id", LongType()), StructField("similarity", DoubleType())]
-        + [index.products.schema[c] for c in payload]
-    )
-    arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    schema, arrow_schema = _hit_schemas(index, query_vecs, key, payload)
     products = index.products.where(F.col("cell").isin(probed)).select("row_id", "embedding", "cell", *payload)
     return products.mapInArrow(probe_scan_kernel(n, index.dim, shared, payload, arrow_schema), schema)
 
 
-def _probe_blocked(
-    index: CellIndex,
-    query_vecs: DataFrame,
-    n: int,
-    key: str,
-    payload: list,
-    budget: Budget,
-    min_probe: int,
-    slice_rows: int,
-    block_rows: int,
-    n_queries: int,
+def _probe_grouped(
+    index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: Budget, min_probe: int, slice_rows: int
 ) -> DataFrame:
-    """Many queries: (query, probed cell) pairs meet the cell's products in
-    cogrouped (cell, sub-slice, query block) groups."""
+    """Many queries: each meets the products of its probed cells in cogrouped
+    (group of cells, sub-slice, query block) groups.
+
+    Cells that follow each other lie near each other, so a query's cells are in few groups.
+    """
+    total = int(index.members.sum())
+    slices, _ = plan_blocks(total, 1, default_parallelism(query_vecs.sparkSession), slice_rows)
+    rows = max(1, math.ceil(total / slices))
+    group = (np.maximum(np.cumsum(index.members), 1) - 1) // rows
     probes = query_vecs.select(key, "query_embedding").mapInArrow(
-        probe_cells(index.centroids, index.members, budget, min_probe, key, index.dim),
-        StructType([query_vecs.schema[key], StructField("cell", IntegerType())]),
+        probe_groups(index.centroids, index.members, group, budget, min_probe, key, index.dim),
+        StructType([query_vecs.schema[key], *StructType.fromDDL("group int, cells array<int>").fields]),
+    )
+    asking = dict(probes.groupBy("group").count().collect())
+    sizes = np.bincount(group, weights=index.members)
+    n_sub = _looked_up([max(1, math.ceil(size / (2 * rows))) for size in sizes], "group")
+    n_blk = _looked_up([max(1, math.ceil(asking.get(g, 0) / CELL_QUERIES)) for g in range(len(sizes))], "group")
+
+    cell_group = ["group", "_sub", "_blk"]
+    prods = (
+        index.products.select("row_id", "embedding", "cell", *payload)
+        .withColumn("group", _looked_up(group, "cell"))
+        .withColumn("_sub", F.pmod(F.xxhash64("row_id"), n_sub).cast("int"))
+        .withColumn("_blk", F.explode(F.sequence(F.lit(0), n_blk - 1)))
     )
-    subs = [max(1, math.ceil(int(m) / slice_rows)) for m in index.members]
-    n_sub = F.element_at(F.array(*[F.lit(s) for s in subs]), F.col("cell") + 1)
-    blocks = max(1, math.ceil(n_queries / block_rows))
-    prods = index.products.withColumn("_sub", F.pmod(F.xxhash64("row_id"), n_sub).cast("int"))
-    prods = prods.withColumn("_blk", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))) if blocks > 1 else F.lit(0))
     qs = (
         probes.join(query_vecs.select(key, "query_embedding"), key)
         .withColumn("_sub", F.explode(F.sequence(F.lit(0), n_sub - 1)))
-        .withColumn("_blk", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0))
+        .withColumn("_blk", F.pmod(F.xxhash64(key), n_blk).cast("int"))
     )
-    return cogroup_score(qs, prods, ["cell", "_sub", "_blk"], n, [key], payload, index.dim)
+    schema, arrow_schema = _hit_schemas(index, query_vecs, key, payload)
+    kernel = probe_group_kernel(n, index.dim, key, payload, arrow_schema)
+    return prods.groupBy(*cell_group).cogroup(qs.groupBy(*cell_group)).applyInArrow(kernel, schema)
+
+
+def _looked_up(values, column: str):
+    """The entry of ``values`` at the position that ``column`` holds."""
+    return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(column) + 1)
 
 
 def ann_neighbours(

@@ -197,9 +197,14 @@ class Budget(NamedTuple):
     near_similarity: float
 
 
-def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: Budget, min_probe: int, key: str, dim: int):
-    """``mapInArrow`` function: one ``(key, cell)`` row per cell a query probes
-    (see :func:`probe_mask`)."""
+def probe_groups(
+    centroids: np.ndarray, members: np.ndarray, group: np.ndarray, budget: Budget, min_probe: int, key: str, dim: int
+):
+    """``mapInArrow`` function: one ``(key, group, cells)`` row per group of cells
+    that a query probes, with the cells of it (see :func:`probe_mask`).
+
+    ``group`` holds each cell's group and never falls from one cell to the next.
+    """
 
     def run(batches):
         for batch in batches:
@@ -207,14 +212,49 @@ def probe_cells(centroids: np.ndarray, members: np.ndarray, budget: Budget, min_
                 continue
             q = to_matrix(batch.column("query_embedding"), dim)
             rows, cells = np.nonzero(probe_mask(q, centroids, members, budget, min_probe))
+            groups = group[cells]
+            first = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(groups, prepend=-1))
+            edges = np.append(first, len(rows)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key).take(pa.array(rows)), pa.array(cells.astype(np.int32))],
-                names=[key, "cell"],
+                [
+                    batch.column(key).take(pa.array(rows[first])),
+                    pa.array(groups[first].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(edges), pa.array(cells.astype(np.int32))),
+                ],
+                names=[key, "group", "cells"],
             )
 
     return run
 
 
+def probe_group_kernel(k: int, dim: int, key: str, payload: Sequence[str], out_schema: pa.Schema):
+    """Cogrouped ``applyInArrow`` function over one group of cells: each query's
+    best ``k`` products among the ``cells`` that it probes."""
+
+    def run(products: pa.Table, queries: pa.Table) -> pa.Table:
+        if products.num_rows == 0 or queries.num_rows == 0:
+            return out_schema.empty_table()
+        rid, first = np.unique(products.column("row_id").to_numpy(), return_index=True)
+        if len(first) < products.num_rows:
+            products = products.take(pa.array(first))
+        else:
+            rid = products.column("row_id").to_numpy()
+        top = RunningTopK(to_matrix(queries.column("query_embedding"), dim), k)
+        top.add_table(products.select(list(payload)))
+        vecs, cells = to_matrix(products.column("embedding"), dim), products.column("cell").to_numpy()
+        probed = queries.column("cells").combine_chunks()
+        asking = np.repeat(np.arange(len(probed)), probed.value_lengths().to_numpy())
+        probed = probed.flatten().to_numpy()
+        for cell in np.unique(cells):
+            rows = asking[probed == cell]
+            if len(rows):
+                sel = np.flatnonzero(cells == cell)
+                top.score(vecs[sel], rid[sel], sel, rows)
+        return top.result(queries.select([key]), out_schema)
+
+    return run
+
+
 class RunningTopK:
     """Best ``k`` products per query over the products scored so far.
 
@@ -240,15 +280,18 @@ class RunningTopK:
 
     def score(self, vecs: np.ndarray, rid: np.ndarray, positions: np.ndarray, rows=None, chunk: int = PRODUCT_CHUNK) -> None:
         """Score products (``positions`` index the kept payload) for query ``rows``."""
-        rows = slice(None) if rows is None else rows
-        q = self.q[rows]
+        every = np.arange(len(self.q)) if rows is None else rows
+        q = self.q if rows is None else self.q[rows]
         norms = np.sqrt(np.einsum("ij,ij->i", vecs, vecs))
         inv = np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0)
-        m = q.shape[0]
+        chunk = max(1, min(chunk, MAX_SCORES // max(1, len(q))))
         for start in range(0, len(rid), chunk):
             stop = min(len(rid), start + chunk)
             sims = (q @ vecs[start:stop].T) * inv[start:stop]
-            width = stop - start
+            # Only queries that gain a product, or tie with their last one, are ranked anew.
+            gains = sims.max(axis=1) >= self.sims[every, -1]
+            rows, sims = every[gains], sims[gains]
+            m, width = len(rows), stop - start
             kk = min(self.k, width)
             if width > kk:
                 pick = np.argpartition(-sims, kk - 1, axis=1)[:, :kk]
@@ -323,6 +366,9 @@ def probe_mask(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, budget
     reach ``budget`` candidates (and at least ``min_probe`` cells).
     """
     c = centroids.shape[0]
+    if len(q) > (step := max(1, MAX_SCORES // c)):
+        parts = (q[at : at + step] for at in range(0, len(q), step))
+        return np.concatenate([probe_mask(part, centroids, members, budget, min_probe) for part in parts])
     sims = q @ centroids.T
     order = np.argsort(-sims, axis=1, kind="stable")
     reach = np.cumsum(members[order], axis=1)
