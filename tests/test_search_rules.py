@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vecrec.operators import search
 from vecrec.operators.products import price_passes, valid_rows
 from vecrec.operators.recommend import recommend_exact, recommend_text
 from vecrec.operators.search import exact_top_k, first_k_passing
@@ -170,3 +171,29 @@ def test_default_query_moves_no_vectors(spark, sf001):
     plan = recommend_text(read_table(spark, sf001, "product_catalog"))._jdf.queryExecution().executedPlan().toString()
     moved = [line for line in plan.splitlines() if "Exchange" in line and "embedding" in line]
     assert "FlatMapCoGroups" not in plan and not moved
+
+
+def test_a_rare_value_lies_in_one_slice(spark, monkeypatch):
+    """Searching apart by a column, each slice answers for its own values; a common one is spread over several."""
+    rng = np.random.default_rng(3)
+    values = ["common"] * 300 + [f"rare {i % 10}" for i in range(100)]
+    rows = [(i, rng.standard_normal(4).tolist(), v) for i, v in enumerate(values)]
+    products = spark.createDataFrame(rows, "row_id long, embedding array<double>, category string")
+    queries = spark.createDataFrame([(str(i), rng.standard_normal(4).tolist()) for i in range(5)], "query string, query_embedding array<double>")
+    settings = dict(k=2, payload=["category"], dim=4, blocks=1, per="category")
+
+    def found(slices):
+        return sorted(map(tuple, search.exact_top_k(queries, products, slices=slices, **settings).select("query", "category", "rank", "row_id").collect()))
+
+    assert found(4) == found(1)
+    monkeypatch.setattr(search, "top_k", lambda found, *_: found)
+    counts = search.exact_top_k(queries, products, slices=4, **settings).groupBy("query", "category").count().collect()
+    assert {r["count"] for r in counts if r.category != "common"} == {2}
+    assert all(r["count"] > 2 for r in counts if r.category == "common")
+
+
+def test_thousands_of_texts_leave_the_vectors_in_place(spark, capsys):
+    queries = spark.range(3000).selectExpr("string(id) query", "array(1D, double(id)) query_embedding")
+    products = spark.range(20).selectExpr("id row_id", "array(double(id), 1D) embedding")
+    search.exact_top_k(queries, products, 2, dim=2).explain()
+    assert "CoGroup" not in capsys.readouterr().out

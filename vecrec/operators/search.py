@@ -3,7 +3,7 @@
 Exact search compares every query with every product.  Two plans, chosen by
 a count of the query vectors:
 
-**One block of queries** (at most ``BLOCK_ROWS``, about 6 MB of vectors): the
+**One block of queries** (at most ``BLOCK_ROWS``, about 50 MB of vectors): the
 block is broadcast and every product partition is scored where it is
 stored, keeping its best ``k`` per query.  The catalog's vectors never move.
 
@@ -42,9 +42,9 @@ from vecrec.operators.kernels import cell_kernel, per_value, scan_kernel, to_mat
 from vecrec.session import default_parallelism
 
 #: Query vectors that one broadcast may hold.
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 16_384
 #: Products and query vectors that meet in one task.
-SLICE_ROWS = CELL_QUERIES = 16_384
+SLICE_ROWS = CELL_QUERIES = 32_768
 #: The same where every pair is returned, so that a task returns at most a million rows at once.
 PAIR_SLICE_ROWS = PAIR_CELL_QUERIES = 1_024
 
@@ -65,17 +65,35 @@ def plan_blocks(
 ) -> tuple[int, int]:
     """Choose ``(slices, blocks)`` so every cell fits task memory.
 
-    Slices are at least the number of task slots (while each keeps a few
+    There are several cells per task slot (while each slice keeps a few
     hundred products) so small catalogs still use every core.
     """
+    blocks = max(1, math.ceil(n_queries / block_rows))
     slices = max(1, math.ceil(n_products / slice_rows))
-    # Several slices per task slot keep every core busy when cells hash
+    # Several cells per task slot keep every core busy when cells hash
     # unevenly onto shuffle partitions; each slice keeps >= 256 products.
-    slices = max(slices, min(4 * parallelism, max(1, n_products // 256)))
-    blocks = max(1, math.ceil(n_queries / block_rows))
+    slices = max(slices, min(math.ceil(4 * parallelism / blocks), max(1, n_products // 256)))
     return slices, blocks
 
 
+def _slice_of(products: DataFrame, slices: int, n_products: int, per: str | None):
+    """The slice of each product, the same for all its copies.
+
+    With ``per``, products that share its value lie in as few slices as hold
+    them: each slice returns ``k`` products per query for every value in it.
+    """
+    if per is None or slices == 1:
+        return F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")
+    rows = max(1, n_products // slices)
+    place, start = F.pmod(F.xxhash64(per), F.lit(slices)), 0
+    # Values with more products than a slice holds; there are at most as many as slices.
+    for value, n in products.groupBy(per).count().where(F.col("count") > rows).collect():
+        parts = min(slices, math.ceil(n / rows))
+        spread = F.pmod(F.lit(start) + F.pmod(F.xxhash64("row_id"), F.lit(parts)), F.lit(slices))
+        place, start = F.when(F.col(per).eqNullSafe(F.lit(value)), spread).otherwise(place), start + parts
+    return place.cast("int")
+
+
 def score_cells(
     query_vecs: DataFrame,
     products: DataFrame,
@@ -104,14 +122,15 @@ def score_cells(
         if n_query <= BLOCK_ROWS:
             return broadcast_score(query_vecs, products, k, key_cols, payload, dim)
     if slices is None or blocks is None:
-        n_prod = n_products if n_products is not None else products.count()
+        n_prod = n_products = n_products if n_products is not None else products.count()
         n_query = 1 if blocks is not None else query_vecs.count()
         sizes = (PAIR_SLICE_ROWS, PAIR_CELL_QUERIES) if k is None else (SLICE_ROWS, CELL_QUERIES)
         s, b = plan_blocks(n_prod, n_query, default_parallelism(products.sparkSession), *sizes)
         slices, blocks = slices or s, blocks or b
-    prods = products.select("row_id", "embedding", *payload).withColumn(
-        "_slc", F.pmod(F.xxhash64("row_id"), F.lit(slices)).cast("int")
-    )
+    if per is not None and n_products is None:
+        n_products = products.count()
+    prods = products.select("row_id", "embedding", *payload)
+    prods = prods.withColumn("_slc", _slice_of(prods, slices, n_products, per))
     prods = prods.withColumn("_blk", _spread(blocks))
     qs = query_vecs.select(*key_cols, "query_embedding").withColumn(
         "_blk", F.pmod(F.xxhash64(*key_cols), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0)
