@@ -1,11 +1,13 @@
 """Streams answer every delivered row once, across restarts, like the batch job."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_match
 from vecrec.operators.latency import latency_summary
 from vecrec.operators.recommend import recommend_exact
 from vecrec.plans import jobs
+from vecrec.sources.generate import generate_catalog
 from vecrec.sources.tables import read_table
 from vecrec.streaming import latency_stream, recommend_stream
 
@@ -133,3 +135,20 @@ def test_a_backlog_of_small_log_files_is_one_batch(spark, sf001, tmp_path):
     read_table(spark, sf001, "request_log").limit(600).repartition(6).write.parquet(landing)
     latency_stream.start(spark, landing, str(base)).awaitTermination()
     assert [f.name for f in (base / "summary").glob("batch_id=*")] == ["batch_id=0"]
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_a_batch_is_read_once(spark, tmp_path, approximate):
+    """Every pass over a batch goes through the state store, so a batch must not be read again for each step."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(query_id):
+        read.add(1)
+        return query_id
+
+    ids = spark.range(30).select(F.udf(count, "long").asNondeterministic()("id").alias("query_id"))
+    batch = ids.withColumn("query", F.concat(F.lit("made-up text "), F.col("query_id") % 7))
+    prepared = recommend_stream.prepare_catalog(generate_catalog(spark, 50, dim=8, seed=1), str(tmp_path / "catalog"), approximate, 8)
+    recommend_stream.answer_batch(prepared, str(tmp_path), approximate, 8)(batch, 0)
+    assert read.value == 30
+    assert recommend_stream.results(spark, str(tmp_path)).select("query_id").distinct().count() == 30

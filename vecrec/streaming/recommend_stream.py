@@ -7,8 +7,9 @@ approximate search.  Then:
 1. the stream's state store holds the query ids answered so far and lets each
    id through once, however late a redelivery comes.  A batch looks up only its
    own ids, so it costs the same after a million batches as after one;
-2. each micro-batch answers its new queries with the batch search and
-   overwrites ``results/batch_id=N``.
+2. each micro-batch stores its new queries once in ``queries/batch_id=N``, as every
+   further pass over the batch would go through the state store again. It answers
+   them with the batch search and overwrites ``results/batch_id=N``.
 
 Writes are keyed by batch id, and the stream's checkpoint records progress
 together with the state, so a restart neither loses nor repeats a batch, and a
@@ -44,8 +45,13 @@ def prepare_catalog(catalog: DataFrame, path: str, approximate: bool = False, di
 def answer_batch(prepared, base: str, approximate: bool, dim: int = DEFAULT_DIM):
     """The ``foreachBatch`` function writing each batch's new answers."""
 
+    # Not the session of the batches: streams with state run without adaptive execution.
+    spark = (prepared.products if approximate else prepared).sparkSession
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        queries = distinct_queries(batch)
+        path = f"{base}/queries/batch_id={batch_id}"
+        write_parquet(distinct_queries(batch), path, replace=True)
+        queries = spark.read.schema("query_id long, query string").parquet(path)
         if approximate:
             res = ann.recommend_ann(queries, None, index=prepared, dim=dim)
         else:
