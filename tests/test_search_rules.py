@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecrec.operators import search
+from vecrec.operators import recommend, search
 from vecrec.operators.products import price_passes, valid_rows
 from vecrec.operators.recommend import recommend_exact, recommend_text
 from vecrec.operators.search import exact_top_k, first_k_passing
+from vecrec.sources.generate import generate_catalog
 from vecrec.sources.tables import read_table
 
 # row_id, embedding, price; similarity to the query [1, 0] in the comment.
@@ -197,3 +198,17 @@ def test_thousands_of_texts_leave_the_vectors_in_place(spark, capsys):
     products = spark.range(20).selectExpr("id row_id", "array(double(id), 1D) embedding")
     search.exact_top_k(queries, products, 2, dim=2).explain()
     assert "CoGroup" not in capsys.readouterr().out
+
+
+def test_full_matrix_is_scored_where_products_are(spark, monkeypatch):
+    """Neither vectors nor pairs are copied to blocks while the queries fit one broadcast."""
+    products = generate_catalog(spark, 60, dim=8, seed=2)
+    queries = spark.range(40).selectExpr("id AS query_id", "concat('made-up text ', id % 7) AS query")
+    queries = queries.unionAll(queries.limit(5))
+    found = recommend.score_matrix(queries, products.unionAll(products.limit(9)), dim=8)
+    assert "CoGroup" not in found._jdf.queryExecution().toString()
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 0)
+    blocked = recommend.score_matrix(queries, products, dim=8)
+    got, want = ({(r[0], r[1]): r[2] for r in df.collect()} for df in (found, blocked))
+    assert found.count() == len(want) == 40 * 60 and got.keys() == want.keys()
+    assert all(abs(got[pair] - want[pair]) < 1e-12 for pair in want)
