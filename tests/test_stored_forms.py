@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from vecrec.operators import responses
 from vecrec.operators.responses import response_documents
 from vecrec.sources import ingest
 from vecrec.sources.tables import write_parquet, written_once
@@ -39,3 +40,14 @@ def test_tables_are_kept_and_never_overwritten(spark, tmp_path):
     write_parquet(spark.range(1), str(tmp_path / "mine"))
     with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
         write_parquet(spark.range(2), str(tmp_path / "mine"))
+
+
+def test_documents_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    """Equal results take little room once stored, yet their documents are not one task's work."""
+    monkeypatch.setattr(responses, "DOCUMENT_ROWS", 100)
+    item = "named_struct('product_id', 'p', 'name', 'made up', 'category', 'books', 'price', 30D, 'similarity', 1D)"
+    columns = ("id AS query_id", "'/route' AS route", "'a' AS query", "1 AS num_results", "'v2' AS optimization", f"array({item}) AS results")
+    stored = responses.write_documents(spark.range(1000).selectExpr(*columns), str(tmp_path / "out"))
+    written = list((tmp_path / "out" / "documents").glob("route=*/part-*"))
+    assert stored.count() == sum(len(f.read_text().splitlines()) for f in written) == 1000
+    assert max(len(f.read_text().splitlines()) for f in written) < 300

@@ -10,6 +10,8 @@ those ranked candidates.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from vecrec.operators import ann
 from vecrec.operators.products import ATTRIBUTES
 from vecrec.operators.recommend import distinct_queries, fan_out, text_counts, text_hits
 
+#: Responses whose documents one task sorts by route and writes.
+DOCUMENT_ROWS = 50_000
+
+
 def _service_rows(services: DataFrame, approximate: bool) -> list:
     cond = F.col("index_params").isNotNull() if approximate else F.col("index_params").isNull()
     return services.where(cond).select("route", "optimization", "top_k", "min_price", "overfetch").collect()
@@ -126,12 +132,14 @@ def write_documents(responses: DataFrame, path: str) -> DataFrame:
     """Store the responses, then their JSON documents; return the stored responses.
 
     The responses are computed once: the documents are derived from the
-    stored table rather than by running the search a second time.
+    stored table rather than by running the search a second time.  Equal
+    results make that table small, so its documents are spread by their number.
     """
     from vecrec.sources.tables import write_and_read_back
 
     stored = write_and_read_back(responses.sparkSession, responses, f"{path}/responses")
-    documents = response_documents(stored).select("route", "document")
+    parts = max(1, math.ceil(stored.count() / DOCUMENT_ROWS))
+    documents = response_documents(stored.repartition(parts, "query_id")).select("route", "document")
     documents.write.partitionBy("route").text(f"{path}/documents")
     return stored
 
