@@ -212,3 +212,17 @@ def test_full_matrix_is_scored_where_products_are(spark, monkeypatch):
     got, want = ({(r[0], r[1]): r[2] for r in df.collect()} for df in (found, blocked))
     assert found.count() == len(want) == 40 * 60 and got.keys() == want.keys()
     assert all(abs(got[pair] - want[pair]) < 1e-12 for pair in want)
+
+
+def test_candidates_do_not_grow_with_the_files_of_a_catalog(spark, one_query):
+    rows = [(i, [1.0, float(i)]) for i in range(2_000)]
+    products = spark.createDataFrame(rows, "row_id long, embedding array<double>").repartition(200)
+    candidates = search.broadcast_score(one_query, products, 5, ["query"], dim=2).count()
+    assert candidates <= 5 * search.scan_tasks(products) < 5 * 200
+
+
+def test_candidates_are_ranked_in_tasks_by_their_number(spark):
+    alike = spark.range(100).selectExpr("CAST(id % 7 AS string) AS query", "id AS row_id", "0.5D AS similarity")
+    ranked = search.top_k(alike, 1, rows=4 * search.RANK_ROWS)
+    assert ranked.rdd.getNumPartitions() == 4
+    assert sorted(r["row_id"] for r in ranked.collect()) == list(range(93, 100))

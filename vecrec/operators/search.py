@@ -49,6 +49,10 @@ BLOCK_KEYS = 1 << 22
 SLICE_ROWS = CELL_QUERIES = 32_768
 #: The same where every pair is returned, so that a task returns at most a million rows at once.
 PAIR_SLICE_ROWS = PAIR_CELL_QUERIES = 1_024
+#: Candidates that one task ranks.
+RANK_ROWS = 1 << 17
+#: Tasks per task slot that score products in place.
+SCAN_WAVES = 2
 
 
 def _out_schema(query_vecs: DataFrame, products: DataFrame, key_cols, payload) -> StructType:
@@ -118,16 +122,25 @@ def score_cells(
     raw catalog's row count, which Parquet answers from metadata).
     ``per`` names a payload column: ``k`` then counts for each of its values.
     """
-    key_cols, payload = list(key_cols), list(payload)
+    return _scored(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products, per)[0]
+
+
+def _scored(
+    query_vecs: DataFrame, products: DataFrame, k, key_cols, payload, dim: int, slices, blocks, n_products, per
+) -> tuple[DataFrame, int | None]:
+    """The candidates of :func:`score_cells`, and how many there are at most, if that is known."""
+    key_cols, payload, rows = list(key_cols), list(payload), None
     if k is not None and slices is None and blocks is None and per is None:
         n_query = query_vecs.count()
         if n_query <= BLOCK_ROWS:
-            return broadcast_score(query_vecs, products, k, key_cols, payload, dim)
+            rows = scan_tasks(products) * n_query * k
+            return broadcast_score(query_vecs, products, k, key_cols, payload, dim), rows
     if slices is None or blocks is None:
         n_prod = n_products = n_products if n_products is not None else products.count()
         n_query = 1 if blocks is not None else query_vecs.count()
         sizes = (PAIR_SLICE_ROWS, PAIR_CELL_QUERIES) if k is None else (SLICE_ROWS, CELL_QUERIES)
         s, b = plan_blocks(n_prod, n_query, default_parallelism(products.sparkSession), *sizes)
+        rows = s * n_query * k if k is not None and per is None and slices is None and blocks is None else None
         slices, blocks = slices or s, blocks or b
     if per is not None and n_products is None:
         n_products = products.count()
@@ -138,7 +151,12 @@ def score_cells(
         "_blk", F.pmod(F.xxhash64(*key_cols), F.lit(blocks)).cast("int") if blocks > 1 else F.lit(0)
     )
     qs = qs.withColumn("_slc", _spread(slices))
-    return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim, per)
+    return cogroup_score(qs, prods, ["_blk", "_slc"], k, key_cols, payload, dim, per), rows
+
+
+def scan_tasks(products: DataFrame) -> int:
+    """How many tasks score products in place, at most."""
+    return SCAN_WAVES * default_parallelism(products.sparkSession)
 
 
 def broadcast_score(
@@ -154,7 +172,8 @@ def broadcast_score(
 
     Only call with at most ``BLOCK_ROWS`` queries (callers check the count);
     the broadcast is then at most ``BLOCK_ROWS * dim * 8`` bytes.  Each
-    partition returns its best ``k`` per query.  Copies of a product in
+    task returns its best ``k`` per query, so there are no more tasks than keep all
+    slots busy, and candidates do not grow with the products.  Copies of a product in
     different partitions give identical candidates, which :func:`top_k`
     collapses.
     """
@@ -168,7 +187,7 @@ def broadcast_score(
     shared = spark.sparkContext.broadcast((keys, vectors))
     schema = _out_schema(query_vecs, products, key_cols, payload)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    return products.select("row_id", "embedding", *payload).mapInArrow(
+    return products.select("row_id", "embedding", *payload).coalesce(scan_tasks(products)).mapInArrow(
         scan_kernel(k, dim, shared, payload, arrow_schema), schema
     )
 
@@ -219,16 +238,19 @@ def rank_window(key_cols: Sequence[str]) -> Window:
     return Window.partitionBy(*key_cols).orderBy(F.desc("similarity"), F.desc("row_id"))
 
 
-def top_k(scored: DataFrame, k: int, key_cols: Sequence[str] = ("query",)) -> DataFrame:
+def top_k(scored: DataFrame, k: int, key_cols: Sequence[str] = ("query",), rows: int | None = None) -> DataFrame:
     """Keep each key's ``k`` best rows with their ``rank`` 1..k.
 
     A product found through several copies counts once, with its highest
     similarity: copies scored in different batches can differ in the last bit.
-    Both windows use one shuffle by key.
+    Both windows use one shuffle by key.  Candidates are so alike that their size
+    in a shuffle says little about the memory it takes to rank them, so they are
+    spread by their number where ``rows`` tells how many there are at most.
     """
     key_cols = list(key_cols)
+    parts = [] if rows is None else [max(1, math.ceil(rows / RANK_ROWS))]
     copies = Window.partitionBy(*key_cols, "row_id").orderBy(F.desc("similarity"))
-    once = scored.repartition(*key_cols).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    once = scored.repartition(*parts, *key_cols).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
     ranked = once.drop("_copy").withColumn("rank", F.row_number().over(rank_window(key_cols)))
     return ranked.where(F.col("rank") <= k)
 
@@ -253,8 +275,8 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    cands = score_cells(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products, per)
-    return top_k(cands, k, [*key_cols, per] if per else key_cols)
+    cands, rows = _scored(query_vecs, products, k, key_cols, payload, dim, slices, blocks, n_products, per)
+    return top_k(cands, k, [*key_cols, per] if per else key_cols, rows)
 
 
 def score_all(
