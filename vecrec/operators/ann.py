@@ -67,6 +67,7 @@ from vecrec.operators.search import (
     exact_top_k,
     first_k_passing,
     plan_blocks,
+    scan_tasks,
     top_k,
 )
 from vecrec.session import complete_folder, default_parallelism
@@ -394,9 +395,17 @@ def search_cells(
     n_queries = query_vecs.count()
     if n_queries <= block_rows:
         cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
+        rows = scan_tasks(index.products) * n_queries * n
     else:
-        cands = _probe_grouped(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows)
-    # At most n zero vectors can rank: they tie at 0 and the largest row_ids win.
+        cands, rows = _probe_grouped(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows)
+    return top_k(_with_zeros(cands, index, query_vecs, n, key, list(payload)), n, [key], rows)
+
+
+def _with_zeros(cands: DataFrame, index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list) -> DataFrame:
+    """The candidates and, for every query, the zero vectors that can rank.
+
+    These are at most ``n``: they tie at 0 and the largest row_ids win.
+    """
     zeros = index.zeros.orderBy(F.desc("row_id")).limit(n).select("row_id", *payload).collect()
     if zeros:
         fields = ["row_id", *payload]
@@ -406,8 +415,8 @@ def search_cells(
         zero_cands = query_vecs.select(key, F.explode(lits).alias("_z")).select(
             key, "_z.row_id", F.lit(0.0).alias("similarity"), *[f"_z.{f}" for f in payload]
         )
-        cands = cands.unionByName(zero_cands.select(*cands.columns))
-    return top_k(cands, n, [key])
+        cands = cands.unionByName(zero_cands)
+    return cands
 
 
 def _hit_schemas(index: CellIndex, query_vecs: DataFrame, key: str, payload: list) -> tuple[StructType, pa.Schema]:
@@ -433,14 +442,15 @@ def _probe_in_place(
     shared = spark.sparkContext.broadcast((block.select([key]), qv, probe))
     schema, arrow_schema = _hit_schemas(index, query_vecs, key, payload)
     products = index.products.where(F.col("cell").isin(probed)).select("row_id", "embedding", "cell", *payload)
-    return products.mapInArrow(probe_scan_kernel(n, index.dim, shared, payload, arrow_schema), schema)
+    return products.coalesce(scan_tasks(products)).mapInArrow(probe_scan_kernel(n, index.dim, shared, payload, arrow_schema), schema)
 
 
 def _probe_grouped(
     index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: Budget, min_probe: int, slice_rows: int
-) -> DataFrame:
+) -> tuple[DataFrame, int]:
     """Many queries: each meets the products of its probed cells in cogrouped
-    (group of cells, sub-slice, query block) groups.
+    (group of cells, sub-slice, query block) groups.  Also returns how many
+    candidates there are at most.
 
     Cells that follow each other lie near each other, so a query's cells are in few groups.
     """
@@ -454,7 +464,8 @@ def _probe_grouped(
     )
     asking = dict(probes.groupBy("group").count().collect())
     sizes = np.bincount(group, weights=index.members)
-    n_sub = _looked_up([max(1, math.ceil(size / (2 * rows))) for size in sizes], "group")
+    subs = [max(1, math.ceil(size / (2 * rows))) for size in sizes]
+    n_sub = _looked_up(subs, "group")
     n_blk = _looked_up([max(1, math.ceil(asking.get(g, 0) / CELL_QUERIES)) for g in range(len(sizes))], "group")
 
     cell_group = ["group", "_sub", "_blk"]
@@ -471,7 +482,8 @@ def _probe_grouped(
     )
     schema, arrow_schema = _hit_schemas(index, query_vecs, key, payload)
     kernel = probe_group_kernel(n, index.dim, key, payload, arrow_schema)
-    return prods.groupBy(*cell_group).cogroup(qs.groupBy(*cell_group)).applyInArrow(kernel, schema)
+    cands = prods.groupBy(*cell_group).cogroup(qs.groupBy(*cell_group)).applyInArrow(kernel, schema)
+    return cands, n * sum(subs[g] * asked for g, asked in asking.items())
 
 
 def _looked_up(values, column: str):
