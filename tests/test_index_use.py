@@ -87,6 +87,27 @@ def test_recall_holds_without_clusters(spark):
     assert found.join(exact, ["query", "row_id"]).count() >= 0.9 * 20 * 200
 
 
+@pytest.fixture(scope="module")
+def small_index(spark):
+    return ann.build_cell_index(generate_catalog(spark, 3000, dim=48, seed=3), c=16, dim=48)
+
+
+@pytest.fixture(scope="module")
+def directions(spark):
+    vectors = np.random.default_rng(6).standard_normal((60, 48))
+    rows = [(str(i), (v / np.linalg.norm(v)).tolist()) for i, v in enumerate(vectors)]
+    return spark.createDataFrame(rows, "query string, query_embedding array<double>")
+
+
+@pytest.mark.parametrize("block_rows", [60, 10])
+def test_one_pass_finds_what_a_search_with_each_effort_finds(spark, small_index, directions, block_rows):
+    efforts = [25, 400, 1600, 3200]
+    found = ann.search_efforts(small_index, directions, 5, efforts, block_rows=block_rows).collect()
+    got = sorted((r["effort"], r["query"], r["rank"], r["row_id"]) for r in found)
+    each = [(e, ann.search_cells(small_index, directions, 5, candidates=e).collect()) for e in efforts]
+    assert got == sorted((e, r["query"], r["rank"], r["row_id"]) for e, rows in each for r in rows)
+
+
 def test_no_services(spark, sf001):
     queries, catalog = read_table(spark, sf001, "search_queries"), read_table(spark, sf001, "product_catalog")
     services = read_table(spark, sf001, "services").limit(0)

@@ -35,6 +35,7 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,8 @@ from vecrec.operators.kernels import (
     assign_cells,
     attach_cells,
     cell_partial_sums,
+    effort_scan_kernel,
+    first_efforts,
     probe_group_kernel,
     probe_groups,
     probe_mask,
@@ -401,6 +404,36 @@ def search_cells(
     return top_k(_with_zeros(cands, index, query_vecs, n, key, list(payload)), n, [key], rows)
 
 
+def search_efforts(
+    index: CellIndex, query_vecs: DataFrame, n: int, efforts: list[int], key: str = "query", block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """What :func:`search_cells` finds with each number of candidates: ``key, effort, rank, row_id, similarity``.
+
+    ``efforts`` ascend.  A larger one probes all cells that a smaller one does, so
+    one pass over the index serves them all, unless the queries exceed one broadcast block.
+    """
+    columns = [key, "effort", "rank", "row_id", "similarity"]
+    n_queries = query_vecs.count()
+    if n_queries > block_rows:
+        each = [search_cells(index, query_vecs, n, (key,), candidates=e).withColumn("effort", F.lit(e).cast("long")) for e in efforts]
+        return reduce(DataFrame.unionByName, each).select(columns)
+    block = query_vecs.select(key, "query_embedding").toArrow()
+    qv = to_matrix(block.column("query_embedding"), index.dim) if block.num_rows else np.empty((0, index.dim))
+    first = first_efforts(qv, index.centroids, index.members, efforts)
+    shared = query_vecs.sparkSession.sparkContext.broadcast((block.select([key]), qv, first))
+    schema, _ = _hit_schemas(index, query_vecs, key, [])
+    schema = StructType([*schema.fields, StructField("first", IntegerType())])
+    arrow_schema = pa.schema([pa.field(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    tasks = scan_tasks(index.products)
+    scanned = index.products.select("row_id", "embedding", "cell").coalesce(tasks)
+    cands = scanned.mapInArrow(effort_scan_kernel(n, index.dim, shared, len(efforts), arrow_schema), schema)
+    zeros = _with_zeros(cands.drop("first").limit(0), index, query_vecs, n, key, []).withColumn("first", F.lit(0))
+    rows = n_queries * n * len(efforts)
+    once = top_k(cands.unionByName(zeros), n, [key, "first"], tasks * rows).drop("rank")
+    later = F.slice(F.array(*[F.lit(e).cast("long") for e in efforts]), F.col("first") + 1, len(efforts))
+    return top_k(once.withColumn("effort", F.explode(later)), n, [key, "effort"], rows * len(efforts) // 2).select(columns)
+
+
 def _with_zeros(cands: DataFrame, index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list) -> DataFrame:
     """The candidates and, for every query, the zero vectors that can rank.
 

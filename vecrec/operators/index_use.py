@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecrec.functions.vectors import with_unit_vector
-from vecrec.operators.ann import TRIALS, CellIndex, recommend_ann, search_cells, sufficient_candidates
+from vecrec.operators.ann import TRIALS, CellIndex, recommend_ann, search_cells, search_efforts, sufficient_candidates
 from vecrec.operators.recommend import RESULT_COLUMNS, recommend_exact
 from vecrec.operators.search import exact_top_k
 
@@ -57,10 +57,7 @@ def effort_report(texts: DataFrame, index: CellIndex, n: int = 20, recall: float
     exact = exact_top_k(vectors, products, n, dim=index.dim).groupBy("query").agg(
         (F.min("similarity") - 1e-12).alias("least"), F.count("*").alias("wanted")
     )
-    found = reduce(
-        DataFrame.unionByName,
-        [search_cells(index, vectors, n, candidates=e).withColumn("effort", F.lit(e).cast("long")) for e in efforts],
-    )
+    found = search_efforts(index, vectors, n, efforts)
     per_text = (
         found.join(exact.join(texts.select("query", "_n"), "query"), "query")
         .groupBy("effort", "query", "_n", "wanted")

@@ -424,6 +424,53 @@ def probe_mask(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, budget
     return mask
 
 
+def first_efforts(q: np.ndarray, centroids: np.ndarray, members: np.ndarray, efforts: Sequence[int]) -> np.ndarray:
+    """``(queries, cells)`` numbers: the position in ``efforts`` of the first one that probes the cell.
+
+    ``efforts`` are ascending numbers of candidates.  Each probes the cells that :func:`probe_mask`
+    gives for it, which a larger one probes too.
+    """
+    if len(q) > (step := max(1, MAX_SCORES // centroids.shape[0])):
+        parts = (q[at : at + step] for at in range(0, len(q), step))
+        return np.concatenate([first_efforts(part, centroids, members, efforts) for part in parts])
+    order = np.argsort(-(q @ centroids.T), axis=1, kind="stable")
+    before = np.cumsum(members[order], axis=1) - members[order]
+    first = np.empty(order.shape, dtype=np.int16)
+    np.put_along_axis(first, order, np.searchsorted(efforts, before, side="right").astype(np.int16), axis=1)
+    first[np.arange(len(q)), order[:, 0]] = 0
+    return first
+
+
+def effort_scan_kernel(k: int, dim: int, shared, n_efforts: int, out_schema: pa.Schema):
+    """``mapInArrow`` function over indexed products: what each query can find with each effort.
+
+    ``shared`` is a broadcast of ``(keys, vectors, first)``, ``first`` being :func:`first_efforts`'s
+    matrix.  A product is scored once and returned with the ``first`` effort that finds it, if it is
+    among the best ``k`` of its partition for that effort.
+    """
+
+    def run(batches):
+        keys, qv, first = shared.value
+        tops = [RunningTopK(qv, k) for _ in range(n_efforts)]
+        for batch in batches:
+            cells, rid = batch.column("cell").to_numpy(), batch.column("row_id").to_numpy()
+            vecs = to_matrix(batch.column("embedding"), dim)
+            for cell in np.unique(cells):
+                sel = np.flatnonzero(cells == cell)
+                for effort in np.unique(first[:, cell][first[:, cell] < n_efforts]):
+                    tops[effort].score(vecs[sel], rid[sel], sel, np.flatnonzero(first[:, cell] == effort))
+        best = np.full((len(qv), k), -np.inf)
+        for effort, top in enumerate(tops):
+            rows, places = np.nonzero((top.idx >= 0) & (top.sims >= best[:, -1:]))
+            best = -np.sort(-np.hstack([best, top.sims]), axis=1)[:, :k]
+            found = [pa.array(top.rids[rows, places]), pa.array(top.sims[rows, places])]
+            found += [pa.array(np.full(len(rows), effort, dtype=np.int32))]
+            table = pa.Table.from_arrays([keys.column(0).take(pa.array(rows)), *found], schema=out_schema)
+            yield from table.to_batches()
+
+    return run
+
+
 def probe_scan_kernel(k: int, dim: int, shared, payload: Sequence[str], out_schema: pa.Schema):
     """``mapInArrow`` function over indexed products (with ``cell``): each
     partition's best ``k`` products per query among the cells it probes.
