@@ -108,6 +108,22 @@ def test_one_pass_finds_what_a_search_with_each_effort_finds(spark, small_index,
     assert got == sorted((e, r["query"], r["rank"], r["row_id"]) for e, rows in each for r in rows)
 
 
+def test_queries_beyond_one_block_find_the_same(small_index, directions):
+    def found(**sizes):
+        hits = ann.search_cells(small_index, directions, 5, **sizes).collect()
+        return sorted((r["query"], r["rank"], r["row_id"]) for r in hits)
+
+    assert found(block_rows=10, slice_rows=300) == found(block_rows=10) == found()
+
+
+@pytest.mark.parametrize(("products", "queries"), [(120_400, 40_000), (722_400, 240_000), (100, 1_000_000), (1_000_000, 1), (0, 0)])
+def test_groups_move_few_vectors(products, queries):
+    groups, blocks = ann.group_plan(products, queries, 24)
+    assert groups >= 1 and blocks >= 1
+    assert products <= groups * ann.GROUP_ROWS and queries <= blocks * ann.GROUP_ROWS
+    assert products * blocks + queries * groups <= products + 48 * queries + 24 * ann.GROUP_ROWS
+
+
 def test_no_services(spark, sf001):
     queries, catalog = read_table(spark, sf001, "search_queries"), read_table(spark, sf001, "product_catalog")
     services = read_table(spark, sf001, "services").limit(0)

@@ -61,12 +61,11 @@ from vecrec.operators.kernels import (
     probe_scan_kernel,
     to_matrix,
 )
-from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, price_passes, valid_products
+from vecrec.operators.products import ATTRIBUTES, MIN_PRICE, distinct_products, price_passes, valid_products, valid_rows
 from vecrec.operators.recommend import RESULT_COLUMNS, distinct_queries, fan_out, text_counts
 from vecrec.operators.search import (
     BLOCK_ROWS,
-    CELL_QUERIES,
-    SLICE_ROWS,
+    SCAN_WAVES,
     exact_top_k,
     first_k_passing,
     plan_blocks,
@@ -92,6 +91,11 @@ SAMPLE_PASSES = 10
 RECALL_GOAL = 0.95
 TRIALS = 64
 TRIAL_DEPTH = 20
+#: Products that one task places in their cells.
+PLACED_ROWS = 8_192
+#: Products, and query vectors, that meet in one task where the queries exceed a broadcast block.
+GROUP_ROWS = 65_536
+LEAST_GROUP = 256
 
 
 @dataclass
@@ -104,7 +108,8 @@ class CellIndex:
     ``probe_fraction``: share of the products that a search looks at by default;
     ``near_fraction``: the same for queries whose similarity to the best centroid
     is ``near_similarity`` or more; ``effort``: products that a search looks at
-    instead, once that has been measured on real queries.
+    instead, once that has been measured on real queries; ``kept``: what a new index
+    keeps on the executors' disks until it is saved.
     """
 
     centroids: np.ndarray
@@ -116,6 +121,7 @@ class CellIndex:
     near_fraction: float = 1.0
     near_similarity: float = float("inf")
     effort: int | None = None
+    kept: DataFrame | None = None
 
     def cells_table(self) -> DataFrame:
         spark = self.products.sparkSession
@@ -275,7 +281,9 @@ def build_cell_index(
     """Learn about ``c`` cells (default: the square root of the products) and attach each valid product's cell."""
     spark, rows = catalog.sparkSession, max(1, catalog.count())
     c = c or min(MAX_CELLS, max(1, math.isqrt(rows)))
-    prods = valid_products(catalog, dim).select("row_id", "embedding", *payload)
+    parts, _ = plan_blocks(rows, 1, default_parallelism(spark), PLACED_ROWS)
+    dealt = valid_rows(catalog, dim).select("row_id", "embedding", *payload).repartition(parts, "row_id")
+    prods = distinct_products(dealt)
     zero = is_zero_vector(F.col("embedding"))
     chosen = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(rows)) < SAMPLE_PER_CELL * c
     points = with_unit_vector(prods.where(~zero & chosen), "embedding", "unit_embedding")
@@ -285,11 +293,13 @@ def build_cell_index(
     if not len(centroids):  # no product of the sample has a direction
         centroids = np.eye(1, dim)
     schema = StructType([*prods.schema.fields, StructField("cell", IntegerType())])
-    indexed = prods.where(~zero).mapInArrow(attach_cells(centroids, dim), schema)
+    # Every step below reads all vectors; without a copy, each would bring repeated rows together anew.
+    kept = prods.mapInArrow(attach_cells(centroids, dim), schema).persist(StorageLevel.DISK_ONLY)
+    indexed = kept.where(~zero)
     members = np.zeros(len(centroids), dtype=np.int64)
     for cell, n in indexed.groupBy("cell").count().collect():
         members[cell] = n
-    index = CellIndex(centroids, members, indexed, prods.where(zero), dim)
+    index = CellIndex(centroids, members, indexed, kept.where(zero).drop("cell"), dim, kept=kept)
 
     rng = np.random.default_rng(seed)
     own = sample[rng.permutation(len(sample))[:TRIALS]].astype(np.float64)
@@ -347,6 +357,8 @@ def save_cell_index(index: CellIndex, path: str) -> CellIndex:
     products.write.partitionBy("cell").parquet(f"{path}/products")
     index.zeros.write.parquet(f"{path}/zeros")
     index.cells_table().write.parquet(f"{path}/cells")
+    if index.kept is not None:
+        index.kept.unpersist()
     return load_cell_index(spark, path, index.dim)
 
 
@@ -376,7 +388,7 @@ def search_cells(
     candidates: int | None = None,
     probe_fraction: float | None = None,
     min_probe: int = 1,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int = GROUP_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """About the ``n`` nearest products per query: ``keys, rank, row_id, similarity, payload``.
@@ -400,7 +412,7 @@ def search_cells(
         cands = _probe_in_place(index, query_vecs, n, key, list(payload), budget, min_probe, block_rows)
         rows = scan_tasks(index.products) * n_queries * n
     else:
-        cands, rows = _probe_grouped(index, query_vecs, n, key, list(payload), budget, min_probe, slice_rows)
+        cands, rows = _probe_grouped(index, query_vecs, n_queries, n, key, list(payload), budget, min_probe, slice_rows)
     return top_k(_with_zeros(cands, index, query_vecs, n, key, list(payload)), n, [key], rows)
 
 
@@ -478,8 +490,30 @@ def _probe_in_place(
     return products.coalesce(scan_tasks(products)).mapInArrow(probe_scan_kernel(n, index.dim, shared, payload, arrow_schema), schema)
 
 
+def group_plan(products: int, queries: int, tasks: int, most: int = GROUP_ROWS) -> tuple[int, int]:
+    """Groups of products, and blocks of the queries that meet each, that move the fewest vectors.
+
+    Every product is copied to each block and every query to each group.  No
+    task gets more than ``most`` of either, and there are about ``tasks`` or more.
+    A catalog is not split into groups of fewer than ``LEAST_GROUP`` products.
+    """
+    least, blocks = max(1, math.ceil(products / most)), max(1, math.ceil(queries / most))
+    tasks = max(tasks, least * blocks)
+    groups = min(round(math.sqrt(tasks * products / max(1, queries))), tasks // blocks, products // LEAST_GROUP)
+    groups = max(least, groups)
+    return groups, max(blocks, tasks // groups)
+
+
 def _probe_grouped(
-    index: CellIndex, query_vecs: DataFrame, n: int, key: str, payload: list, budget: Budget, min_probe: int, slice_rows: int
+    index: CellIndex,
+    query_vecs: DataFrame,
+    n_queries: int,
+    n: int,
+    key: str,
+    payload: list,
+    budget: Budget,
+    min_probe: int,
+    slice_rows: int,
 ) -> tuple[DataFrame, int]:
     """Many queries: each meets the products of its probed cells in cogrouped
     (group of cells, sub-slice, query block) groups.  Also returns how many
@@ -488,7 +522,8 @@ def _probe_grouped(
     Cells that follow each other lie near each other, so a query's cells are in few groups.
     """
     total = int(index.members.sum())
-    slices, _ = plan_blocks(total, 1, default_parallelism(query_vecs.sparkSession), slice_rows)
+    asked = math.ceil(n_queries * min(1.0, budget.far / max(1, total)))
+    slices, blocks = group_plan(total, asked, SCAN_WAVES * default_parallelism(query_vecs.sparkSession), slice_rows)
     rows = max(1, math.ceil(total / slices))
     group = (np.maximum(np.cumsum(index.members), 1) - 1) // rows
     probes = query_vecs.select(key, "query_embedding").mapInArrow(
@@ -499,7 +534,8 @@ def _probe_grouped(
     sizes = np.bincount(group, weights=index.members)
     subs = [max(1, math.ceil(size / (2 * rows))) for size in sizes]
     n_sub = _looked_up(subs, "group")
-    n_blk = _looked_up([max(1, math.ceil(asking.get(g, 0) / CELL_QUERIES)) for g in range(len(sizes))], "group")
+    askers = [asking.get(g, 0) for g in range(len(sizes))]
+    n_blk = _looked_up([max(1, min(some, max(blocks, math.ceil(some / GROUP_ROWS)))) for some in askers], "group")
 
     cell_group = ["group", "_sub", "_blk"]
     prods = (
