@@ -96,3 +96,14 @@ def test_grouped_probing_brings_back_few_candidates(tables, index, monkeypatch):
     found = ann.search_cells(replace(index, zeros=index.zeros.limit(0)), vecs, 15, ("query",), block_rows=50)
     assert len(index.members) > 1
     assert found.groupBy("query").count().agg({"count": "max"}).first()[0] == 15
+
+
+def test_recall_report_compares_answers_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ann, "COMPARED_ROWS", 100)
+    exact = spark.range(500).selectExpr("id AS query_id", "explode(sequence(0L, id % 4)) AS row_id").where("query_id != 3")
+    approx = spark.range(500).selectExpr("id AS query_id", "explode(sequence(1L, 2L)) AS row_id")
+    report = ann.recall_report(approx, exact, rows=1250)
+    want = {i: (i % 4 + 1, 2, min(i % 4, 2), min(i % 4, 2) / (i % 4 + 1)) for i in range(500)} | {3: (0, 2, 0, None)}
+    assert {r[0]: tuple(r[1:]) for r in report.collect()} == want
+    tasks = report.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and max(r["count"] for r in tasks) < 100

@@ -96,6 +96,8 @@ PLACED_ROWS = 8_192
 #: Products, and query vectors, that meet in one task where the queries exceed a broadcast block.
 GROUP_ROWS = 65_536
 LEAST_GROUP = 256
+#: Rows of each of two answers that one task compares.
+COMPARED_ROWS = 1 << 18
 
 
 @dataclass
@@ -605,18 +607,25 @@ def recommend_ann(
     return fan_out(q, kept, counts).select(*RESULT_COLUMNS)
 
 
-def recall_report(approx: DataFrame, exact: DataFrame) -> DataFrame:
+def recall_report(approx: DataFrame, exact: DataFrame, rows: int | None = None) -> DataFrame:
     """Per query id: how many of the exact answer's products the approximate one found.
 
     Both inputs hold ``query_id, row_id``; ``recall`` is found / exact (NULL
-    when the exact answer is empty).
+    when the exact answer is empty).  Answers repeat so much that their size in a
+    shuffle says little about the memory it takes to compare them, so they are
+    spread by their number where ``rows`` tells how many each input holds at most.
     """
-    ex = exact.select("query_id", "row_id").withColumn("_e", F.lit(1))
-    ap = approx.select("query_id", "row_id").withColumn("_a", F.lit(1))
-    both = ex.join(ap, ["query_id", "row_id"], "full")
-    out = both.groupBy("query_id").agg(
-        F.count("_e").alias("exact_results"),
-        F.count("_a").alias("approx_results"),
-        F.count(F.when(F.col("_e").isNotNull() & F.col("_a").isNotNull(), 1)).alias("found"),
+    parts = [] if rows is None else [max(1, math.ceil(rows / COMPARED_ROWS))]
+    ex = exact.select("query_id", "row_id", F.lit(1).alias("_e"), F.lit(0).alias("_a"))
+    ap = approx.select("query_id", "row_id", F.lit(0).alias("_e"), F.lit(1).alias("_a"))
+    both = ex.union(ap).repartition(*parts, "query_id").groupBy("query_id", "row_id")
+    known = F.col("query_id").isNotNull() & F.col("row_id").isNotNull()
+    pairs = both.agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a")).withColumn(
+        "_both", F.when(known, F.col("_e") * F.col("_a")).otherwise(0)
+    )
+    out = pairs.groupBy("query_id").agg(
+        F.sum(F.greatest("_e", "_both")).alias("exact_results"),
+        F.sum(F.greatest("_a", "_both")).alias("approx_results"),
+        F.sum("_both").alias("found"),
     )
     return out.withColumn("recall", F.try_divide(F.col("found").cast("double"), F.col("exact_results")))
