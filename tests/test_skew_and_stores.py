@@ -1,5 +1,8 @@
 """Hot-key splitting and stored tables round-trip."""
 
+from pyspark.sql import functions as F
+
+from vecrec.operators import recommend
 from vecrec.operators.catalog_reports import category_index, write_category_index
 from vecrec.operators.products import unit_vectors
 from vecrec.operators.skew import join_split_hot_keys
@@ -21,6 +24,27 @@ def test_split_join_equals_plain_join(spark):
     assert split.count() == 200 * 2 + 9
 
 
+def _most_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_answers_to_a_popular_text_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "FAN_OUT_ROWS", 50)
+    queries = spark.range(1000).selectExpr("id AS query_id", "if(id % 10 = 0, concat('rare ', id), 'popular') AS query")
+    answers = queries.select("query", F.explode(F.array(F.lit(1), F.lit(2))).alias("rank")).distinct()
+    got = recommend.fan_out(queries, answers, recommend.text_counts(queries))
+    assert sorted(map(tuple, got.select("query_id", "rank").collect())) == [(i, r) for i in range(1000) for r in (1, 2)]
+    assert _most_in_a_task(got) < 1000
+
+
+def test_redelivered_queries_are_collapsed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "DISTINCT_ROWS", 100)
+    once = spark.range(1000).selectExpr("id AS query_id", "if(id = 7, NULL, 'lamp') AS query")
+    got = recommend.distinct_queries(once.union(once), 2000)
+    assert sorted(r["query_id"] for r in got.collect()) == [i for i in range(1000) if i != 7]
+    assert _most_in_a_task(got) < 200
+
+
 def test_category_index_store(spark, sf001, tmp_path):
     catalog = read_table(spark, sf001, "product_catalog")
     path = str(tmp_path / "categories")

@@ -576,7 +576,7 @@ def ann_neighbours(
     ``candidates`` is the search effort: products scored per query.
     """
     index = index or build_cell_index(catalog, c, dim)
-    q = distinct_queries(queries)
+    q = distinct_queries(queries, queries.count())
     counts = text_counts(q)
     vecs = embed_text_set(counts, dim)
     hits = search_cells(index, vecs, n, ("query",), candidates=candidates).select("query", "rank", "row_id", "similarity")
@@ -599,7 +599,7 @@ def recommend_ann(
     ``candidates`` is the search effort: products scored per query.
     """
     index = index or build_cell_index(catalog, c, dim)
-    q = distinct_queries(queries)
+    q = distinct_queries(queries, queries.count())
     counts = text_counts(q)
     vecs = embed_text_set(counts, dim)
     hits = search_cells(index, vecs, overfetch * k, ("query",), ATTRIBUTES, candidates)

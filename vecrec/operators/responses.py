@@ -109,7 +109,7 @@ def ann_responses(
     rows = _service_rows(services, approximate=True)
     fetch = max([r["top_k"] * (r["overfetch"] or 1) for r in rows] or [1])
     index = index or ann.build_cell_index(catalog, dim=dim)
-    q = distinct_queries(queries)
+    q = distinct_queries(queries, queries.count())
     counts = text_counts(q)
     vecs = embed_text_set(counts, dim)
     hits = ann.search_cells(index, vecs, fetch, ("query",), ATTRIBUTES)
